@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hotcube.specs import GridSpec, TimeSpec
 
 
-def _d(v: float) -> Column:
-    return F.lit(float(v))
+def _d(v) -> Column:
+    # Settings arrive as Python numbers (folded to literals) or as columns (one per run).
+    return v if isinstance(v, Column) else F.lit(float(v))
 
 
 def in_range(value: Column, lo: float, hi: float) -> Column:
@@ -70,6 +71,12 @@ def slice_start_millis(t: Column, time: TimeSpec) -> Column:
     return F.lit(time.origin_ms) + t * F.lit(time.step_ms)
 
 
+def floor_div(a: Column, b: Column | int) -> Column:
+    """BIGINT division rounded toward negative infinity."""
+    d = b if isinstance(b, Column) else F.lit(int(b))
+    return trunc_div(a - F.pmod(a, d), d)
+
+
 def slice_start(t: Column, time: TimeSpec) -> Column:
     """The nominal start instant of slice ``t``: ``origin + t * step``."""
     return F.timestamp_millis(slice_start_millis(t, time))

@@ -41,6 +41,11 @@ def parse_points(
     return lines.select("*", F.inline(F.array(parsed)))
 
 
+def parse_time(lines: DataFrame, column: str, name: str = "ts") -> DataFrame:
+    """Add one UTC timestamp parsed from a text column (through a generator, as in :func:`parse_points`)."""
+    return lines.select("*", F.inline(F.array(F.struct(parse_utc_timestamp(F.col(column)).alias(name)))))
+
+
 def distinct_trips(lines: DataFrame, key: str = "trip_id") -> DataFrame:
     """One row per trip id.  Repeated feed lines are exact copies, so any copy will do.
 
@@ -118,3 +123,24 @@ def reject_reason(grid: GridSpec, ts: str = "ts", lat: str = "lat", lon: str = "
         .when(lat_c.isNull() | lon_c.isNull(), F.lit(BAD_COORDINATES))
         .when(~in_box(lat_c, lon_c, grid), F.lit(OUTSIDE_BOX))
     )
+
+
+def validated_trips(
+    lines: DataFrame,
+    grid: GridSpec,
+    columns: tuple[str, str, str] = DROPOFF_COLUMNS,
+    carry: tuple[str, ...] = ("file_id", "ingested_at"),
+) -> DataFrame:
+    """One row per distinct trip id with its parsed point and the first reject ``reason`` (NULL if usable).
+
+    Columns: ``trip_id, carry..., dropoff_time, lat, lon, reason, raw_time, raw_lat, raw_lon``.
+    Repeated lines are exact copies, so de-duplicating before or after parsing gives
+    the same rows; it is done first, on the narrow projection.
+    """
+    time_col, lat_col, lon_col = columns
+    narrow = lines.select(
+        "trip_id", *carry,
+        F.col(time_col).alias("raw_time"), F.col(lat_col).alias("raw_lat"), F.col(lon_col).alias("raw_lon"),
+    )
+    parsed = parse_points(distinct_trips(narrow), ("raw_time", "raw_lat", "raw_lon"), ("dropoff_time", "lat", "lon"))
+    return parsed.withColumn("reason", reject_reason(grid, ts="dropoff_time"))

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.normal import normal_tails as tails
-from hotcube.operators.cube import population_moments, sample_moments, space_time_cube
+from hotcube.operators.cube import population_moments, sample_moments
 from hotcube.operators.gistar import POPULATION, gi_star as score_cells
 from hotcube.operators.neighbours import clipped_bounds, neighbour_pairs
 from hotcube.operators.points import distinct_trips
-from hotcube.operators.results import format_result, significance_filter, sort_by_zscore, top_k
+from hotcube.operators.results import sort_by_zscore, top_k
 from hotcube.plans import core
+from hotcube.sources.csv import read_result_csv, write_csv
 from hotcube.sources.tables import trip_records
+from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME, LEGACY_FILTER_LAT_MIN, PICKUP_COLUMNS
 
 
@@ -126,3 +128,17 @@ def cell_export_rows(cube: DataFrame) -> DataFrame:
         F.lit(0.0).alias("zscore"),
         F.lit(0.0).alias("pvalue"),
     )
+
+
+def cell_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the occupied cells with zero scores as CSV to a fresh folder; return them read back."""
+    path = fresh_path(spark, "cell_export")
+    write_csv(cell_export_rows(_cube(spark, folder)), path)
+    return read_result_csv(spark, path)
+
+
+def hotspots_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ordered hot-spot result as CSV parts to a fresh folder; return it read back, in order."""
+    path = fresh_path(spark, "hotspots_csv")
+    write_csv(hotspots(spark, folder), path)
+    return sort_by_zscore(read_result_csv(spark, path))
