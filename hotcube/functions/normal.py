@@ -3,12 +3,12 @@
 Spark has no ``erf``.  The upper tail ``Q(a) = 1 - Phi(a)`` for ``a >= 0`` is built from
 two published forms, both evaluated with Horner's rule:
 
-* ``a < 3``: Hart's (1968) rational approximation, in the form given by West (2005),
+* ``a < 4``: Hart's (1968) rational approximation, in the form given by West (2005),
   "Better approximations to cumulative normal functions";
-* ``a >= 3``: the continued fraction of Mills' ratio,
+* ``a >= 4``: the continued fraction of Mills' ratio,
   ``Q(a) = phi(a) / (a + 1/(a + 2/(a + 3/(a + ...))))``, cut after ``CF_TERMS`` terms.
 
-Together they keep about 1e-14 relative accuracy until ``exp(-a^2/2)`` underflows
+Together they keep better than 3e-13 relative accuracy until ``exp(-a^2/2)`` underflows
 (``a`` near 38, tails below 1e-300).
 """
 
@@ -29,8 +29,8 @@ HART_DENOMINATOR = (
     296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
 )
 # Where the continued fraction takes over, and how many of its terms are kept.
-CF_FROM = 3.0
-CF_TERMS = 60
+CF_FROM = 4.0
+CF_TERMS = 40
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 

@@ -40,6 +40,15 @@ def z_score(w_len: Column, w_sum: Column, n_cells: Column, mean: Column, varianc
     return F.when(defined, F.try_divide(numerator, denominator))
 
 
+def with_p(scored: DataFrame, z: str = "z") -> DataFrame:
+    """Add the two-sided ``p`` of ``z``, computed once per row.
+
+    ``p`` comes out of a one-row generator, so later filters on it (or on its rounded
+    value) read the column instead of repeating the long tail expression.
+    """
+    return scored.select("*", F.inline(F.array(F.struct(two_sided_p(F.col(z)).alias("p")))))
+
+
 def _attach(scores: DataFrame, moments: DataFrame, by: tuple[str, ...]) -> DataFrame:
     if by:
         return scores.join(moments, list(by), "inner")
@@ -67,9 +76,7 @@ def gi_star(cube: DataFrame, variance: str = SAMPLE, by: tuple[str, ...] = ()) -
     scored = _attach(sums, moments, by).withColumn(
         "z", z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
     )
-    return scored.select(
-        *by, "x", "y", "t", "n", "w_len", "w_sum", "w_sum_sq", "z", two_sided_p(F.col("z")).alias("p")
-    )
+    return with_p(scored.select(*by, "x", "y", "t", "n", "w_len", "w_sum", "w_sum_sq", "z"))
 
 
 def domain_cells(spark, max_x: int, max_y: int, max_t: int) -> DataFrame:
@@ -117,7 +124,7 @@ def gi_star_dense(spark, cube: DataFrame, max_x: int, max_y: int, max_t: int) ->
     scored = scored.withColumn(
         "z", z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
     )
-    return scored.select("x", "y", "t", "n", "w_len", "w_sum", "z", two_sided_p(F.col("z")).alias("p"))
+    return with_p(scored.select("x", "y", "t", "n", "w_len", "w_sum", "z"))
 
 
 def _dense_moments(inside: DataFrame, n_domain: int, by: tuple[str, ...] = ()) -> DataFrame:
@@ -187,18 +194,16 @@ def gi_star_dense_significant(
 
     Returns ``x, y, t, n, w_len, w_sum, zscore, pvalue``.
     """
-    from hotcube.functions.normal import two_sided_p as p_of
-
     inside = cube.filter(inside_extent(max_x, max_y, max_t))
     n_domain = (max_x + 1) * (max_y + 1) * (max_t + 1)
     moments = _dense_moments(inside, n_domain)
 
     def rounded(df: DataFrame) -> DataFrame:
         z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
-        scored = df.crossJoin(F.broadcast(moments)).withColumn("z", z)
+        scored = with_p(df.crossJoin(F.broadcast(moments)).withColumn("z", z))
         out = scored.select(
             "x", "y", "t", "n", "w_len", "w_sum",
-            F.round("z", 4).alias("zscore"), F.round(p_of(F.col("z")), 4).alias("pvalue"),
+            F.round("z", 4).alias("zscore"), F.round("p", 4).alias("pvalue"),
         )
         keep = F.col("zscore").isNotNull() & (F.col("pvalue") <= F.lit(float(alpha)))
         if drop_zero_p:

@@ -1,10 +1,16 @@
 """Neighbourhoods of occupied cells in linear work.
 
 A neighbourhood is the 3 x 3 x 3 block of cells around a cell, the cell included, with
-all weights 1.  Instead of a band self-join (which Spark can only plan as a nested
-loop), every cell sends its count to the 27 keys around it and the receivers are
-grouped by key.  That is 27 rows per cell and one shuffle; no key receives more than
-27 rows, so a busy cell causes no skew.
+all weights 1.  Spark can only plan the band self-join as a nested loop, so two
+linear plans are used instead:
+
+* occupied cells only: every cell sends its count to the 9 places around it in the
+  same slice; per receiving place, a window ordered by slice with a frame of one
+  slice either side totals the 27-cell block.  That is 9 rows per cell, one shuffle
+  and a sort.  A window group holds at most 9 rows per slice of the time axis,
+  whatever the number of lines behind the cells, so a busy place causes no skew.
+* empty cells as well (dense rasters): every cell sends its count to the 27 keys
+  around it and the receivers are grouped by key; no key receives more than 27 rows.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 OFFSETS = tuple(product((-1, 0, 1), repeat=3))
 
@@ -54,6 +61,8 @@ def neighbourhood_sums(
     occupied one.  ``by`` names columns that split the cube into independent cubes
     (one per run or month, say); neighbours never cross them.
     """
+    if not keep_empty:
+        return _occupied_sums(cube, value, by)
     v = F.col(value)
     sums = scatter(cube, value, by).groupBy(*by, "tx", "ty", "tt").agg(
         F.count(F.lit(1)).alias("w_len"),
@@ -69,6 +78,34 @@ def neighbourhood_sums(
     )
 
 
+def _occupied_sums(cube: DataFrame, value: str, by: tuple[str, ...]) -> DataFrame:
+    places = F.explode(F.array(*[
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)
+    ])).alias("o")
+    # The key test sits inside the self flag: a filter on the keys themselves would be
+    # pushed below the cube's aggregate and stop Spark from reusing its shuffle.
+    keyed = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("t").isNotNull()
+    sent = cube.select(*by, "x", "y", "t", value, places).select(
+        *by,
+        (F.col("x") + F.col("o.dx")).alias("tx"),
+        (F.col("y") + F.col("o.dy")).alias("ty"),
+        "t",
+        ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & keyed).alias("is_self"),
+        value,
+    )
+    v = F.col(value)
+    block = Window.partitionBy(*by, "tx", "ty").orderBy("t").rangeBetween(-1, 1)
+    totals = sent.select(
+        *by, "tx", "ty", "t", "is_self", value,
+        F.count(F.lit(1)).over(block).alias("w_len"),
+        F.sum(v).over(block).alias("w_sum"),
+        F.sum(v * v).over(block).alias("w_sum_sq"),
+    )
+    return totals.filter(F.col("is_self")).select(
+        *by, F.col("tx").alias("x"), F.col("ty").alias("y"), "t", value, "w_len", "w_sum", "w_sum_sq"
+    )
+
+
 def neighbour_pairs(cube: DataFrame, value: str = "n") -> DataFrame:
     """Every ordered pair of occupied cells within one step on all three axes, self pairs included.
 

@@ -102,3 +102,147 @@ HOTSPOTS_LEGACY_BOX_SQL = _result(_scored(_cube("40.0e0", null_south=True)).repl
 HOTSPOTS_POPULATION_VARIANCE_SQL = _result(
     _scored(_cube(), "sum(n * n) / count(*) - avg(n) * avg(n)")
 )
+
+
+# One row per trip: the parsed drop-off point.
+TRIP_POINTS_SQL = f"""
+SELECT trip_id, file_id, ts AS dropoff_time, lat, lon FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY file_id) AS k FROM ({POINT_LINES}) p
+) d WHERE k = 1
+"""
+
+BOX = "lat BETWEEN 40.477399e0 AND 40.917577e0 AND lon BETWEEN -74.25909e0 AND -73.70009e0"
+
+BBOX_FILTER_SQL = f"""
+SELECT trip_id, lat, lon FROM ({TRIP_POINTS_SQL}) p
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND {BOX}
+"""
+
+POINT_TO_CELL_SQL = f"""
+SELECT trip_id,
+  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL AND {BOX}
+       THEN CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) END AS y,
+  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL AND {BOX}
+       THEN CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) END AS x
+FROM ({TRIP_POINTS_SQL}) p
+"""
+
+AXIS_CELLS_SQL = f"""
+SELECT trip_id,
+  CASE WHEN lat BETWEEN 40.477399e0 AND 40.917577e0
+       THEN CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) END AS y,
+  CASE WHEN lon BETWEEN -74.25909e0 AND -73.70009e0
+       THEN CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) END AS x
+FROM ({TRIP_POINTS_SQL}) p
+"""
+
+TRIP_TIME_SLICES_SQL = f"""
+SELECT trip_id, dropoff_time, t,
+       make_timestamp(({ORIGIN_MS} + t * 7200000) * 1000) AS slice_start
+FROM (
+  SELECT trip_id, dropoff_time,
+         CAST((epoch_ms(dropoff_time) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t
+  FROM ({TRIP_POINTS_SQL}) p WHERE dropoff_time IS NOT NULL
+) s
+"""
+
+_VALIDATED = f"""
+SELECT d.trip_id, d.file_id, d.ingested_at, d.dropoff_time, d.lat, d.lon,
+       r.tpep_dropoff_datetime AS raw_time, r.dropoff_latitude AS raw_lat, r.dropoff_longitude AS raw_lon,
+       CASE WHEN d.dropoff_time IS NULL THEN 'bad_time'
+            WHEN d.lat IS NULL OR d.lon IS NULL THEN 'bad_coordinates'
+            WHEN NOT ({BOX.replace("lat", "d.lat").replace("lon", "d.lon")}) THEN 'outside_box' END AS reason
+FROM (
+  SELECT trip_id, file_id, ingested_at, ts AS dropoff_time, lat, lon,
+         row_number() OVER (PARTITION BY trip_id ORDER BY file_id) AS k
+  FROM ({POINT_LINES}) p
+) d
+JOIN (SELECT DISTINCT trip_id, tpep_dropoff_datetime, dropoff_latitude, dropoff_longitude FROM trip_records) r
+  ON r.trip_id = d.trip_id
+WHERE d.k = 1
+"""
+
+TRIP_POINTS_LOAD_SQL = f"""
+SELECT trip_id, file_id, ingested_at, dropoff_time, lat, lon FROM ({_VALIDATED}) v WHERE reason IS NULL
+"""
+
+TRIP_QUARANTINE_SQL = f"""
+SELECT trip_id, file_id, reason, raw_time, raw_lat, raw_lon FROM ({_VALIDATED}) v WHERE reason IS NOT NULL
+"""
+
+FILE_RECONCILIATION_SQL = """
+SELECT f.file_id, f.file_name, f.declared_rows, coalesce(a.n, 0) AS actual_lines,
+       coalesce(a.n, 0) - f.declared_rows AS difference,
+       CASE WHEN f.declared_rows IS NULL THEN 'undeclared'
+            WHEN coalesce(a.n, 0) = f.declared_rows THEN 'match'
+            WHEN coalesce(a.n, 0) < f.declared_rows THEN 'short' ELSE 'over' END AS status,
+       suffix(f.file_name, '.csv') AS is_trip_file
+FROM trip_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM trip_records GROUP BY file_id) a USING (file_id)
+"""
+
+TRIP_QUALITY_BY_FILE_SQL = f"""
+SELECT f.file_id, f.file_name, coalesce(l.lines, 0) AS lines, coalesce(v.trips, 0) AS distinct_trips,
+       coalesce(l.lines, 0) - coalesce(v.trips, 0) AS repeated_lines,
+       coalesce(v.bad_time, 0) AS bad_time, coalesce(v.bad_coordinates, 0) AS bad_coordinates,
+       coalesce(v.outside_box, 0) AS outside_box, coalesce(v.usable, 0) AS usable
+FROM trip_files f
+LEFT JOIN (SELECT file_id, count(*) AS lines FROM trip_records GROUP BY file_id) l USING (file_id)
+LEFT JOIN (
+  SELECT file_id, count(*) AS trips,
+         count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+         count(*) FILTER (WHERE reason = 'bad_coordinates') AS bad_coordinates,
+         count(*) FILTER (WHERE reason = 'outside_box') AS outside_box,
+         count(*) FILTER (WHERE reason IS NULL) AS usable
+  FROM ({_VALIDATED}) x GROUP BY file_id
+) v USING (file_id)
+"""
+
+CUBE_SAMPLE_MOMENTS_SQL = f"""
+SELECT count(*) AS n_cells, avg(n) AS mean, var_samp(n) AS variance FROM ({SPACE_TIME_CUBE_SQL}) c
+"""
+
+CUBE_POPULATION_MOMENTS_SQL = f"""
+SELECT count(*) AS n_cells, CAST(coalesce(sum(n), 0) AS BIGINT) AS total,
+       CASE WHEN count(*) > 0 THEN sum(n) / count(*) END AS mean,
+       CAST(coalesce(sum(n * n), 0) AS BIGINT) AS sum_sq,
+       CASE WHEN count(*) > 0 THEN sum(n * n) / count(*) - (sum(n) / count(*)) * (sum(n) / count(*)) END AS variance
+FROM ({SPACE_TIME_CUBE_SQL}) c
+"""
+
+NEIGHBOUR_JOIN_SQL = f"""
+WITH cube AS ({SPACE_TIME_CUBE_SQL})
+SELECT a.x, a.y, a.t, a.n, b.x AS nb_x, b.y AS nb_y, b.t AS nb_t, b.n AS nb_n
+FROM cube a JOIN cube b
+  ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+"""
+
+NEIGHBOURHOOD_BOUNDS_SQL = f"""
+SELECT x, y, t, x_lo, x_hi, y_lo, y_hi, t_lo, t_hi,
+       (x_hi - x_lo + 1) * (y_hi - y_lo + 1) * (t_hi - t_lo + 1) AS w_len
+FROM (
+  SELECT x, y, t, greatest(x - 1, 0) AS x_lo, least(x + 1, 558) AS x_hi,
+         greatest(y - 1, 0) AS y_lo, least(y + 1, 440) AS y_hi,
+         greatest(t - 1, 0) AS t_lo, least(t + 1, 4379) AS t_hi
+  FROM ({SPACE_TIME_CUBE_SQL}) c WHERE t BETWEEN 0 AND 4379
+) b
+"""
+
+SCORED_CELLS_SQL = f"""
+SELECT x AS cell_x, y AS cell_y, t AS time_step,
+       round(z, 4) + 0e0 AS zscore, round(p, 4) + 0e0 AS pvalue, n
+FROM ({GI_STAR_SQL}) s
+"""
+
+COLD_SPOTS_SQL = f"""
+SELECT * FROM ({HOTSPOTS_SQL}) h WHERE zscore < 0 ORDER BY zscore, cell_x, cell_y, time_step
+"""
+
+TOP_HOTSPOTS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY zscore DESC, cell_x, cell_y, time_step) AS INTEGER) AS rank
+FROM ({HOTSPOTS_SQL}) h
+ORDER BY zscore DESC, cell_x, cell_y, time_step LIMIT 50
+"""
+
+CELL_EXPORT_SQL = f"""
+SELECT x AS cell_x, y AS cell_y, t AS time_step, 0.0e0 AS zscore, 0.0e0 AS pvalue FROM ({SPACE_TIME_CUBE_SQL}) c
+"""
