@@ -32,19 +32,25 @@ def _p(z: str) -> str:
     return f"(2.0e0 * {sql_upper_tail_abs(f'abs({z})')})"
 
 
-# Drop-off points parsed from every line (repeats kept).
-POINT_LINES = f"""
-SELECT trip_id, file_id, ingested_at,
-       {_ts('tpep_dropoff_datetime')} AS ts,
-       {_num('dropoff_latitude')} AS lat,
-       {_num('dropoff_longitude')} AS lon
-FROM trip_records
+def _point_lines(time_col: str = "tpep_dropoff_datetime", lat_col: str = "dropoff_latitude",
+                 lon_col: str = "dropoff_longitude", source: str = "trip_records") -> str:
+    return f"""
+SELECT trip_id, file_id, ingested_at, {time_col} AS raw_time,
+       {_ts(time_col)} AS ts,
+       {_num(lat_col)} AS lat,
+       {_num(lon_col)} AS lon
+FROM {source}
 """
 
+
+# Drop-off points parsed from every line (repeats kept).
+POINT_LINES = _point_lines()
+DEDUP_LINES = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id) AS k FROM trip_records) r WHERE k = 1)"
+
 ORIGIN_MS = 1420070400000
 
 
-def _cube(lat_lo: str = "40.477399e0", null_south: bool = False) -> str:
+def _cube(lat_lo: str = "40.477399e0", null_south: bool = False, points: str = POINT_LINES) -> str:
     y = "CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT)"
     if null_south:
         y = f"CASE WHEN lat >= 40.477399e0 THEN {y} END"
@@ -53,7 +59,7 @@ SELECT CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) AS x,
        {y} AS y,
        CAST((epoch_ms(ts) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t,
        count(*) AS n
-FROM ({POINT_LINES}) p
+FROM ({points}) p
 WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
   AND lat BETWEEN {lat_lo} AND 40.917577e0 AND lon BETWEEN -74.25909e0 AND -73.70009e0
 GROUP BY ALL
@@ -246,3 +252,229 @@ ORDER BY zscore DESC, cell_x, cell_y, time_step LIMIT 50
 CELL_EXPORT_SQL = f"""
 SELECT x AS cell_x, y AS cell_y, t AS time_step, 0.0e0 AS zscore, 0.0e0 AS pvalue FROM ({SPACE_TIME_CUBE_SQL}) c
 """
+
+PICKUP_HOTSPOTS_SQL = _result(_scored(_cube(points=_point_lines(
+    "tpep_pickup_datetime", "pickup_latitude", "pickup_longitude"))))
+HOTSPOTS_DEDUP_SQL = _result(_scored(_cube(points=_point_lines(source=DEDUP_LINES))))
+
+TRIP_LINES_DEDUP_SQL = f"SELECT * EXCLUDE (k) FROM {DEDUP_LINES} d"
+
+NORMAL_TAILS_SQL = f"""
+SELECT x, y, t, z,
+       CASE WHEN z < 0 THEN {sql_upper_tail_abs('abs(z)')} ELSE 1.0e0 - {sql_upper_tail_abs('abs(z)')} END AS p_below,
+       CASE WHEN z < 0 THEN 1.0e0 - {sql_upper_tail_abs('abs(z)')} ELSE {sql_upper_tail_abs('abs(z)')} END AS p_above
+FROM ({GI_STAR_SQL}) s
+"""
+
+HOTSPOTS_WITH_PLACES_SQL = f"""
+SELECT cell_x, cell_y, time_step, zscore, pvalue,
+       40.477399e0 + cell_y * 0.001e0 + 0.001e0 / 2.0e0 AS center_lat,
+       -74.25909e0 + cell_x * 0.001e0 + 0.001e0 / 2.0e0 AS center_lon,
+       40.477399e0 + cell_y * 0.001e0 AS south_lat,
+       -74.25909e0 + cell_x * 0.001e0 AS west_lon,
+       make_timestamp(({ORIGIN_MS} + time_step * 7200000) * 1000) AS slice_start,
+       make_timestamp(({ORIGIN_MS} + (time_step + 1) * 7200000) * 1000) AS slice_end
+FROM ({HOTSPOTS_SQL}) h
+ORDER BY zscore DESC, cell_x, cell_y, time_step
+"""
+
+SLICE_ACTIVITY_SQL = f"""
+WITH cube AS ({SPACE_TIME_CUBE_SQL}), h AS ({HOTSPOTS_SQL})
+SELECT c.t, make_timestamp(({ORIGIN_MS} + c.t * 7200000) * 1000) AS slice_start,
+       CAST(c.lines AS BIGINT) AS lines, c.cells,
+       coalesce(s.hot, 0) AS hot_cells, coalesce(s.cold, 0) AS cold_cells, c.busiest_n
+FROM (SELECT t, sum(n) AS lines, count(*) AS cells, max(n) AS busiest_n FROM cube GROUP BY t) c
+LEFT JOIN (SELECT time_step AS t, count(*) FILTER (WHERE zscore > 0) AS hot,
+                  count(*) FILTER (WHERE zscore < 0) AS cold FROM h GROUP BY time_step) s USING (t)
+"""
+
+HOTSPOT_PERSISTENCE_SQL = f"""
+WITH cube AS ({SPACE_TIME_CUBE_SQL}), h AS ({HOTSPOTS_SQL}),
+hot AS (SELECT cell_x AS x, cell_y AS y, time_step,
+               time_step - row_number() OVER (PARTITION BY cell_x, cell_y ORDER BY time_step) AS island
+        FROM h WHERE zscore > 0),
+runs AS (SELECT x, y, max(k) AS longest FROM (SELECT x, y, island, count(*) AS k FROM hot GROUP BY ALL) r GROUP BY x, y)
+SELECT o.x, o.y, o.occupied_steps,
+       coalesce(s.hot_steps, 0) AS hot_steps, coalesce(s.cold_steps, 0) AS cold_steps,
+       s.first_hot_step, s.last_hot_step, coalesce(r.longest, 0) AS longest_hot_run
+FROM (SELECT x, y, count(*) AS occupied_steps FROM cube GROUP BY x, y) o
+LEFT JOIN (SELECT cell_x AS x, cell_y AS y,
+                  count(*) FILTER (WHERE zscore > 0) AS hot_steps, count(*) FILTER (WHERE zscore < 0) AS cold_steps,
+                  min(time_step) FILTER (WHERE zscore > 0) AS first_hot_step,
+                  max(time_step) FILTER (WHERE zscore > 0) AS last_hot_step
+           FROM h GROUP BY cell_x, cell_y) s USING (x, y)
+LEFT JOIN runs r USING (x, y)
+"""
+
+STAND_MOMENTS_SQL = """
+SELECT count(*) AS n, avg(wait_anomaly) AS mean, sum(wait_anomaly * wait_anomaly) AS sum_sq,
+       sum(wait_anomaly * wait_anomaly) / count(*) - avg(wait_anomaly) * avg(wait_anomaly) AS variance
+FROM taxi_stands WHERE wait_anomaly IS NOT NULL
+"""
+
+GI_STAR_SITES_SQL = """
+WITH sites AS (SELECT stand_id AS id, wait_anomaly AS v FROM taxi_stands WHERE wait_anomaly IS NOT NULL),
+m AS (SELECT count(*) AS nc, avg(v) AS mean, sum(v * v) / count(*) - avg(v) * avg(v) AS var FROM sites),
+links AS (SELECT DISTINCT band, stand_id, neighbour_id FROM stand_links WHERE stand_id IN (SELECT id FROM sites)),
+w AS (SELECT l.band, l.stand_id, count(s.v) AS w_len, sum(s.v) AS w_sum
+      FROM links l LEFT JOIN sites s ON s.id = l.neighbour_id GROUP BY l.band, l.stand_id)
+SELECT w.band, w.stand_id, w.w_len, w.w_sum,
+       CASE WHEN m.nc >= 2 AND m.var > 0 AND w.w_len > 0 AND w.w_len <> m.nc
+            THEN (coalesce(w.w_sum, 0) - m.mean * w.w_len) / sqrt(w.w_len * (m.nc - w.w_len) * m.var / (m.nc - 1.0e0))
+       END AS z
+FROM w, m
+"""
+
+STAND_HOTSPOTS_SQL = f"""
+SELECT * FROM (
+  SELECT g.band, g.stand_id, t.stand_name, round(g.z, 4) + 0e0 AS zscore, round({_p('g.z')}, 4) + 0e0 AS pvalue
+  FROM ({GI_STAR_SITES_SQL}) g JOIN taxi_stands t USING (stand_id) WHERE g.z IS NOT NULL
+) s WHERE pvalue > 0 AND pvalue <= 0.05e0
+ORDER BY band, zscore DESC, stand_id
+"""
+
+STAND_LINK_AUDIT_SQL = """
+WITH known AS (SELECT stand_id FROM taxi_stands),
+pairs AS (SELECT DISTINCT stand_id, band, neighbour_id FROM stand_links)
+SELECT c.stand_id, c.band, c.links, c.distinct_neighbours, c.links - c.distinct_neighbours AS repeated_links,
+       c.has_self, coalesce(d.dangling, 0) AS dangling, coalesce(o.one_way, 0) AS one_way,
+       c.stand_id IN (SELECT stand_id FROM known) AS known_stand
+FROM (SELECT stand_id, band, count(*) AS links, count(DISTINCT neighbour_id) AS distinct_neighbours,
+             bool_or(neighbour_id = stand_id) AS has_self FROM stand_links GROUP BY stand_id, band) c
+LEFT JOIN (SELECT stand_id, band, count(*) AS dangling FROM pairs
+           WHERE neighbour_id NOT IN (SELECT stand_id FROM known) GROUP BY ALL) d USING (stand_id, band)
+LEFT JOIN (SELECT p.stand_id, p.band, count(*) AS one_way FROM pairs p
+           WHERE p.neighbour_id <> p.stand_id AND p.neighbour_id IN (SELECT stand_id FROM known)
+             AND NOT EXISTS (SELECT 1 FROM pairs b WHERE b.stand_id = p.neighbour_id AND b.band = p.band
+                             AND b.neighbour_id = p.stand_id)
+           GROUP BY ALL) o USING (stand_id, band)
+"""
+
+_RUN_TIMES = f"""
+SELECT *, {_ts('time_origin')} AS o_ts, {_ts('time_end')} AS e_ts FROM grid_runs
+"""
+
+RUN_VALIDATION_SQL = f"""
+SELECT run_id, label, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN CAST(floor(abs(lat_min - lat_max) / cell_size_deg) AS BIGINT) + 1 END AS n_y,
+       CASE WHEN reason IS NULL THEN CAST(floor(abs(lon_min - lon_max) / cell_size_deg) AS BIGINT) + 1 END AS n_x,
+       CASE WHEN reason IS NULL THEN CAST((epoch_ms(e_ts) - epoch_ms(o_ts)) // step_ms AS BIGINT) + 1 END AS n_t,
+       CASE WHEN reason IS NULL THEN (CAST(floor(abs(lat_min - lat_max) / cell_size_deg) AS BIGINT) + 1)
+            * (CAST(floor(abs(lon_min - lon_max) / cell_size_deg) AS BIGINT) + 1)
+            * (CAST((epoch_ms(e_ts) - epoch_ms(o_ts)) // step_ms AS BIGINT) + 1) END AS domain_cells
+FROM (
+  SELECT *, CASE WHEN cell_size_deg IS NULL OR cell_size_deg <= 0 THEN 'cell_size'
+                 WHEN step_ms IS NULL OR step_ms <= 0 THEN 'step'
+                 WHEN lat_min IS NULL OR lat_max IS NULL OR lon_min IS NULL OR lon_max IS NULL
+                      OR lat_min >= lat_max OR lon_min >= lon_max THEN 'box'
+                 WHEN o_ts IS NULL OR e_ts IS NULL OR e_ts < o_ts THEN 'time' END AS reason
+  FROM ({_RUN_TIMES}) r
+) v
+"""
+
+TIME_AXIS_SQL = f"""
+SELECT v.run_id, s.t,
+       make_timestamp((epoch_ms(r.o_ts) + s.t * r.step_ms) * 1000) AS slice_start,
+       make_timestamp((epoch_ms(r.o_ts) + (s.t + 1) * r.step_ms) * 1000) AS slice_end
+FROM ({RUN_VALIDATION_SQL}) v JOIN ({_RUN_TIMES}) r USING (run_id),
+     LATERAL (SELECT CAST(range AS BIGINT) AS t FROM range(v.n_t)) s
+WHERE v.valid
+"""
+
+HOTSPOTS_PER_RUN_SQL = f"""
+WITH runs AS (SELECT r.*, epoch_ms(r.o_ts) AS origin_ms FROM ({_RUN_TIMES}) r
+              JOIN ({RUN_VALIDATION_SQL}) v USING (run_id) WHERE v.valid),
+pts AS ({POINT_LINES}),
+cube AS (
+  SELECT r.run_id, CAST(floor(abs(r.lon_min - p.lon) / r.cell_size_deg) AS BIGINT) AS x,
+         CAST(floor(abs(r.lat_min - p.lat) / r.cell_size_deg) AS BIGINT) AS y,
+         CAST((epoch_ms(p.ts) - r.origin_ms) // r.step_ms AS BIGINT) AS t, count(*) AS n
+  FROM pts p JOIN runs r ON p.lat BETWEEN r.lat_min AND r.lat_max AND p.lon BETWEEN r.lon_min AND r.lon_max
+  WHERE p.ts IS NOT NULL
+  GROUP BY ALL
+),
+m AS (SELECT run_id, count(*) AS nc, avg(n) AS mean, var_samp(n) AS var FROM cube GROUP BY run_id),
+nb AS (
+  SELECT a.run_id, a.x, a.y, a.t, count(*) AS w_len, sum(b.n) AS w_sum
+  FROM cube a JOIN cube b ON b.run_id = a.run_id
+    AND b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+  GROUP BY ALL
+),
+z AS (
+  SELECT nb.*, CASE WHEN m.nc >= 2 AND m.var > 0 AND nb.w_len <> m.nc
+    THEN (nb.w_sum - m.mean * nb.w_len) / sqrt(nb.w_len * (m.nc - nb.w_len) * m.var / (m.nc - 1.0e0)) END AS z
+  FROM nb JOIN m USING (run_id)
+)
+SELECT * FROM (
+  SELECT z.run_id, x AS cell_x, y AS cell_y, t AS time_step,
+         round(z, 4) + 0e0 AS zscore, round({_p('z')}, 4) + 0e0 AS pvalue, r.alpha
+  FROM z JOIN runs r USING (run_id) WHERE z IS NOT NULL
+) s WHERE pvalue > 0 AND pvalue <= alpha
+"""
+HOTSPOTS_PER_RUN_SQL = f"SELECT run_id, cell_x, cell_y, time_step, zscore, pvalue FROM ({HOTSPOTS_PER_RUN_SQL}) q"
+
+MONTHLY_HOTSPOTS_SQL = f"""
+WITH pts AS (SELECT *, substr(trim(raw_time, {WS}), 1, 7) AS month FROM ({POINT_LINES}) p),
+cube AS (
+  SELECT month, CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) AS x,
+         CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) AS y,
+         CAST((epoch_ms(ts) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t, count(*) AS n
+  FROM pts WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {BOX} AND month LIKE '2015-%'
+  GROUP BY ALL
+),
+m AS (SELECT month, count(*) AS nc, avg(n) AS mean, var_samp(n) AS var FROM cube GROUP BY month),
+nb AS (
+  SELECT a.month, a.x, a.y, a.t, count(*) AS w_len, sum(b.n) AS w_sum
+  FROM cube a JOIN cube b ON b.month = a.month
+    AND b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+  GROUP BY ALL
+),
+z AS (
+  SELECT nb.*, CASE WHEN m.nc >= 2 AND m.var > 0 AND nb.w_len <> m.nc
+    THEN (nb.w_sum - m.mean * nb.w_len) / sqrt(nb.w_len * (m.nc - nb.w_len) * m.var / (m.nc - 1.0e0)) END AS z
+  FROM nb JOIN m USING (month)
+)
+SELECT * FROM (
+  SELECT month, x AS cell_x, y AS cell_y, t AS time_step,
+         round(z, 4) + 0e0 AS zscore, round({_p('z')}, 4) + 0e0 AS pvalue
+  FROM z WHERE z IS NOT NULL
+) s WHERE pvalue > 0 AND pvalue <= 0.05e0
+ORDER BY month, zscore DESC, cell_x, cell_y, time_step
+"""
+
+CUBE_LATE_CUTOFF_SQL = f"""
+SELECT CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) AS x,
+       CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) AS y,
+       CAST((epoch_ms(ts) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t,
+       count(*) FILTER (WHERE NOT (epoch_us(ingested_at) - epoch_us(ts) > 172800000000)) AS n_on_time,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 172800000000) AS n_late
+FROM ({POINT_LINES}) p
+WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {BOX}
+GROUP BY ALL
+"""
+
+TRIP_HOTSPOT_TAGS_SQL = f"""
+SELECT l.trip_id, c.x, c.y, c.t, g.z, g.p,
+       coalesce(g.z IS NOT NULL AND round(g.p, 4) > 0 AND round(g.p, 4) <= 0.05e0, false) AS significant,
+       coalesce(g.z IS NOT NULL AND round(g.p, 4) > 0 AND round(g.p, 4) <= 0.05e0 AND g.z > 0, false) AS hot
+FROM ({TRIP_POINTS_LOAD_SQL}) l,
+     LATERAL (SELECT CAST(floor(abs(-74.25909e0 - l.lon) / 0.001e0) AS BIGINT) AS x,
+                     CAST(floor(abs(40.477399e0 - l.lat) / 0.001e0) AS BIGINT) AS y,
+                     CAST((epoch_ms(l.dropoff_time) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t) c
+LEFT JOIN ({GI_STAR_SQL}) g ON g.x = c.x AND g.y = c.y AND g.t = c.t
+"""
+
+STAND_HOTSPOT_EXPOSURE_SQL = f"""
+WITH h AS ({HOTSPOTS_SQL}),
+s AS (SELECT stand_id,
+        CASE WHEN lat BETWEEN 40.477399e0 AND 40.917577e0 AND lon BETWEEN -74.25909e0 AND -73.70009e0
+             THEN CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) END AS x,
+        CASE WHEN lat BETWEEN 40.477399e0 AND 40.917577e0 AND lon BETWEEN -74.25909e0 AND -73.70009e0
+             THEN CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) END AS y
+      FROM taxi_stands)
+SELECT s.stand_id, s.x, s.y,
+       count(h.zscore) FILTER (WHERE h.zscore > 0) AS hot_slices,
+       count(h.zscore) FILTER (WHERE h.zscore < 0) AS cold_slices
+FROM s LEFT JOIN h ON h.cell_x = s.x AND h.cell_y = s.y
+GROUP BY s.stand_id, s.x, s.y
+"""

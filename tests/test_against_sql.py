@@ -6,7 +6,8 @@ import os
 import duckdb
 import pytest
 
-from hotcube.plans import hotspot_jobs, point_jobs, sql_checks
+from hotcube.plans import hotspot_jobs, incremental_jobs, point_jobs, report_jobs, run_jobs, sql_checks, stand_jobs
+from hotcube.streaming import stream_jobs
 
 TABLES = ("trip_records", "trip_files", "grid_runs", "taxi_stands", "stand_links")
 
@@ -33,6 +34,30 @@ CASES = [
     ("trip_quarantine", point_jobs.trip_quarantine, sql_checks.TRIP_QUARANTINE_SQL, False),
     ("trip_quality_by_file", point_jobs.trip_quality_by_file, sql_checks.TRIP_QUALITY_BY_FILE_SQL, False),
     ("file_reconciliation", point_jobs.file_reconciliation, sql_checks.FILE_RECONCILIATION_SQL, False),
+    ("pickup_hotspots", hotspot_jobs.pickup_hotspots, sql_checks.PICKUP_HOTSPOTS_SQL, True),
+    ("hotspots_dedup", hotspot_jobs.hotspots_dedup, sql_checks.HOTSPOTS_DEDUP_SQL, True),
+    ("trip_lines_dedup", point_jobs.trip_lines_dedup, sql_checks.TRIP_LINES_DEDUP_SQL, False),
+    ("normal_tails", hotspot_jobs.normal_tails, sql_checks.NORMAL_TAILS_SQL, False),
+    ("cold_spots", hotspot_jobs.cold_spots, sql_checks.COLD_SPOTS_SQL, True),
+    ("hotspots_with_places", report_jobs.hotspots_with_places, sql_checks.HOTSPOTS_WITH_PLACES_SQL, True),
+    ("slice_activity", report_jobs.slice_activity, sql_checks.SLICE_ACTIVITY_SQL, False),
+    ("hotspot_persistence", report_jobs.hotspot_persistence, sql_checks.HOTSPOT_PERSISTENCE_SQL, False),
+    ("monthly_hotspots", report_jobs.monthly_hotspots, sql_checks.MONTHLY_HOTSPOTS_SQL, True),
+    ("trip_hotspot_tags", report_jobs.trip_hotspot_tags, sql_checks.TRIP_HOTSPOT_TAGS_SQL, False),
+    ("stand_hotspot_exposure", report_jobs.stand_hotspot_exposure, sql_checks.STAND_HOTSPOT_EXPOSURE_SQL, False),
+    ("stand_moments", stand_jobs.stand_moments, sql_checks.STAND_MOMENTS_SQL, False),
+    ("gi_star_sites", stand_jobs.gi_star_sites, sql_checks.GI_STAR_SITES_SQL, False),
+    ("stand_hotspots", stand_jobs.stand_hotspots, sql_checks.STAND_HOTSPOTS_SQL, True),
+    ("stand_link_audit", stand_jobs.stand_link_audit, sql_checks.STAND_LINK_AUDIT_SQL, False),
+    ("run_validation", run_jobs.run_validation, sql_checks.RUN_VALIDATION_SQL, False),
+    ("time_axis", run_jobs.time_axis, sql_checks.TIME_AXIS_SQL, False),
+    ("hotspots_per_run", run_jobs.hotspots_per_run, sql_checks.HOTSPOTS_PER_RUN_SQL, False),
+    ("cube_late_cutoff", stream_jobs.cube_late_cutoff, sql_checks.CUBE_LATE_CUTOFF_SQL, False),
+    ("hotspots_stream", stream_jobs.hotspots_stream, sql_checks.HOTSPOTS_SQL, True),
+    ("trip_points_stream_load", stream_jobs.trip_points_stream_load, sql_checks.TRIP_POINTS_LOAD_SQL, False),
+    ("trip_points_merge", incremental_jobs.trip_points_merge, sql_checks.TRIP_POINTS_LOAD_SQL, False),
+    ("cell_export", hotspot_jobs.cell_export, sql_checks.CELL_EXPORT_SQL, False),
+    ("hotspots_csv_sink", hotspot_jobs.hotspots_csv_sink, sql_checks.HOTSPOTS_SQL, True),
 ]
 
 
