@@ -66,10 +66,13 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
     ``nodes`` has ``id``; ``edges`` has ``u, v`` (either direction).
     """
     current = _symmetric(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
-        current = nxt
+        nxt_size = nxt.count()
+        # Both are sets: equal sizes and one inclusion mean no edge changed.
+        changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()
+        current, size = nxt, nxt_size
         if not changed:
             break
     else:

@@ -162,7 +162,7 @@ def gi_star_sites(sites: DataFrame, edges: DataFrame, by: tuple[str, ...] = ())
     return scored.select(*by, "id", "w_len", "w_sum", z.alias("z"))
 
 
-def _far_classes(max_x: int, max_y: int, max_t: int) -> dict[int, int]:
+def far_volume_classes(max_x: int, max_y: int, max_t: int) -> dict[int, int]:
     """Neighbourhood volumes that occur in the raster, with how many cells have each."""
     def spans(m: int) -> dict[int, int]:
         counts: dict[int, int] = {}
@@ -219,7 +219,7 @@ def gi_star_dense_significant(
 
     # Score each volume class of the far cells once, from the one-row moments.
     classes = spark.createDataFrame(
-        [(v,) for v in sorted(_far_classes(max_x, max_y, max_t))], "w_len bigint"
+        [(v,) for v in sorted(far_volume_classes(max_x, max_y, max_t))], "w_len bigint"
     ).select(
         F.lit(None).cast("bigint").alias("x"), F.lit(None).cast("bigint").alias("y"),
         F.lit(None).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("n"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -125,13 +125,17 @@ def neighbour_pairs(cube: DataFrame, value: str = "n") -> DataFrame:
     return joined.select("x", "y", "t", value, "nb_x", "nb_y", "nb_t", "nb_" + value)
 
 
-def clipped_bounds(cells: DataFrame, max_x: int, max_y: int, max_t: int) -> DataFrame:
-    """Add the neighbourhood range clipped to ``0..max`` on each axis, and its volume ``w_len``."""
+def clipped_bounds(cells: DataFrame, max_x, max_y, max_t) -> DataFrame:
+    """Add the neighbourhood range clipped to ``0..max`` on each axis, and its volume ``w_len``.
+
+    The maxima are numbers or columns (one extent per run, say).
+    """
     cols = {}
     for axis, hi in (("x", max_x), ("y", max_y), ("t", max_t)):
         c = F.col(axis)
+        top = hi if isinstance(hi, Column) else F.lit(int(hi))
         cols[f"{axis}_lo"] = F.greatest(c - 1, F.lit(0).cast("bigint"))
-        cols[f"{axis}_hi"] = F.least(c + 1, F.lit(int(hi)).cast("bigint"))
+        cols[f"{axis}_hi"] = F.least(c + 1, top.cast("bigint"))
     out = cells.withColumns(cols)
     span = [(F.col(f"{a}_hi") - F.col(f"{a}_lo") + 1) for a in ("x", "y", "t")]
     return out.withColumn("w_len", (span[0] * span[1] * span[2]).cast("bigint"))

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.binning import cell_center
 from hotcube.functions.geo import cell_width_m, square_height_deg
-from hotcube.operators.cube import sample_moments, space_time_cube
-from hotcube.operators.gistar import gi_star, gi_star_dense as dense_scores, gi_star_dense_significant
+from hotcube.operators.cube import population_moments, sample_moments, space_time_cube
+from hotcube.operators.gistar import (
+    far_volume_classes, domain_cells, gi_star, gi_star_dense as dense_scores, with_p, z_score,
+)
+from hotcube.operators.neighbours import clipped_bounds, neighbourhood_sums
 from hotcube.operators.points import parse_points
 from hotcube.operators.results import format_result, significance_filter
 from hotcube.operators.runs import RunSpec, alpha_of_runs, bin_points_per_run, valid_runs, with_run_extent
@@ -157,20 +160,88 @@ def gi_star_dense(spark: SparkSession, folder: str) -> DataFrame:
     return dense_scores(spark, _run_cube(spark, folder, run), *run.extent)
 
 
+def _lookup(runs: list[RunSpec], value) -> Column:
+    """A per-run literal, chosen by the row's ``run_id``."""
+    expr = None
+    for run in runs:
+        cond = F.col("run_id") == F.lit(run.run_id)
+        v = F.lit(value(run))
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return expr
+
+
 def dense_hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense Gi* hot and cold cells (empty cells included) for every valid run, at the run's alpha."""
-    frames = []
-    for run in _runs(spark, folder):
-        scored = gi_star_dense_significant(spark, _run_cube(spark, folder, run), *run.extent, alpha=run.alpha)
-        frames.append(scored.select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"),
-            F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
-            "zscore", "pvalue", "n",
-        ))
+    """Dense Gi* hot and cold cells (empty cells included) for every valid run, at the run's alpha.
+
+    All runs share one scan: lines are binned under every run, cells next to an occupied
+    cell are scored from the scattered sums, and the cells with no occupied neighbour
+    (whose score depends only on their clipped volume) are scored per volume class from
+    the one-row moments of each run; only passing classes are generated, in parallel.
+    """
+    runs = _runs(spark, folder)
     empty = spark.createDataFrame(
         [], "run_id bigint, cell_x bigint, cell_y bigint, time_step bigint, zscore double, pvalue double, n bigint"
     )
-    return _union(frames, empty)
+    if not runs:
+        return empty
+    max_x = _lookup(runs, lambda r: r.grid.max_x).cast("bigint")
+    max_y = _lookup(runs, lambda r: r.grid.max_y).cast("bigint")
+    max_t = _lookup(runs, lambda r: r.time.max_t).cast("bigint")
+    size = _lookup(runs, lambda r: (r.grid.max_x + 1) * (r.grid.max_y + 1) * (r.time.max_t + 1)).cast("bigint")
+    alpha = _lookup(runs, lambda r: float(r.alpha))
+
+    def inside(df: DataFrame) -> DataFrame:
+        return df.filter(
+            F.col("x").between(F.lit(0), max_x) & F.col("y").between(F.lit(0), max_y)
+            & F.col("t").between(F.lit(0), max_t)
+        )
+
+    cube = space_time_cube(inside(_binned_per_run(spark, folder, runs)), keys=("run_id", "x", "y", "t"))
+    totals = population_moments(cube, by=("run_id",))
+    moments = totals.select(
+        "run_id", size.alias("n_cells"),
+        (F.col("total").cast("double") / size.cast("double")).alias("mean"),
+    ).join(totals.select("run_id", "sum_sq"), "run_id").select(
+        "run_id", "n_cells", "mean",
+        (F.col("sum_sq").cast("double") / F.col("n_cells").cast("double") - F.col("mean") * F.col("mean")).alias("variance"),
+    )
+
+    def kept(cells: DataFrame) -> DataFrame:
+        z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
+        scored = with_p(cells.join(moments, "run_id").withColumn("z", z))
+        out = scored.select(
+            "run_id", "x", "y", "t", "n", "w_len", F.round("z", 4).alias("zscore"), F.round("p", 4).alias("pvalue"),
+        )
+        return out.filter(F.col("zscore").isNotNull() & (F.col("pvalue") > 0) & (F.col("pvalue") <= alpha))
+
+    near = inside(neighbourhood_sums(cube, keep_empty=True, by=("run_id",)))
+    near = clipped_bounds(
+        near.select("run_id", "x", "y", "t", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "w_sum"),
+        max_x, max_y, max_t,
+    ).select("run_id", "x", "y", "t", "n", "w_len", "w_sum")
+    result = kept(near)
+
+    # Far cells: n = 0 and w_sum = 0, so each (run, volume class) has one score.
+    class_rows = [(r.run_id, v) for r in runs for v in sorted(far_volume_classes(*r.extent))]
+    classes = spark.createDataFrame(class_rows, "run_id bigint, w_len bigint").select(
+        "run_id", *(F.lit(None).cast("bigint").alias(c) for c in ("x", "y", "t")),
+        F.lit(0).cast("bigint").alias("n"), "w_len", F.lit(0).cast("bigint").alias("w_sum"),
+    )
+    passing = kept(classes).select("run_id", "w_len").collect()
+    for run in runs:
+        volumes = [int(p.w_len) for p in passing if p.run_id == run.run_id]
+        if not volumes:
+            continue
+        far = clipped_bounds(domain_cells(spark, *run.extent), *run.extent).filter(F.col("w_len").isin(volumes))
+        far = far.select(
+            F.lit(run.run_id).cast("bigint").alias("run_id"), "x", "y", "t",
+            F.lit(0).cast("bigint").alias("n"), "w_len", F.lit(0).cast("bigint").alias("w_sum"),
+        ).join(near.select("run_id", "x", "y", "t"), ["run_id", "x", "y", "t"], "left_anti")
+        result = result.unionByName(kept(far))
+    return result.select(
+        "run_id", F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
+        "zscore", "pvalue", "n",
+    )
 
 
 def cell_time_series(spark: SparkSession, folder: str) -> DataFrame:
