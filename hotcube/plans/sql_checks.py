@@ -478,3 +478,115 @@ SELECT s.stand_id, s.x, s.y,
 FROM s LEFT JOIN h ON h.cell_x = s.x AND h.cell_y = s.y
 GROUP BY s.stand_id, s.x, s.y
 """
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH d AS (SELECT * FROM ({_point_lines(source=DEDUP_LINES)}) p WHERE ts IS NOT NULL),
+t AS (SELECT substr(trim(raw_time, {WS}), 1, 7) AS month, epoch_us(ingested_at) - epoch_us(ts) AS us FROM d),
+s AS (SELECT month, CAST((us - (((us % 1000000) + 1000000) % 1000000)) // 1000000 AS BIGINT) AS lateness_s FROM t),
+r AS (SELECT month, lateness_s, row_number() OVER (PARTITION BY month ORDER BY lateness_s) AS rn,
+             count(*) OVER (PARTITION BY month) AS n FROM s)
+SELECT month, count(*) AS trips, count(*) FILTER (WHERE lateness_s > 86400) AS late_1d,
+       count(*) FILTER (WHERE lateness_s > 864000) AS late_10d, max(lateness_s) AS max_lateness_s,
+       min(lateness_s) FILTER (WHERE rn * 100 >= n * 99) AS p99_lateness_s
+FROM r GROUP BY month
+"""
+
+CUBE_UPSERT_BY_FILE_SQL = f"""
+WITH files AS (SELECT file_id, row_number() OVER (ORDER BY delivered_at, file_id) AS position FROM trip_files),
+pts AS (SELECT p.*, f.position FROM ({POINT_LINES}) p JOIN files f USING (file_id))
+SELECT CAST(floor(abs(-74.25909e0 - lon) / 0.001e0) AS BIGINT) AS x,
+       CAST(floor(abs(40.477399e0 - lat) / 0.001e0) AS BIGINT) AS y,
+       CAST((epoch_ms(ts) - {ORIGIN_MS}) // 7200000 AS BIGINT) AS t,
+       count(*) AS n, arg_max(file_id, position) AS last_file_id
+FROM pts WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {BOX}
+GROUP BY ALL
+"""
+
+_VALID_RUNS = f"""
+SELECT r.*, v.n_y, v.n_x, v.n_t, epoch_ms(r.o_ts) AS origin_ms
+FROM ({_RUN_TIMES}) r JOIN ({RUN_VALIDATION_SQL}) v USING (run_id) WHERE v.valid
+"""
+
+GRID_CELLS_SQL = f"""
+SELECT r.run_id, CAST(y.range AS BIGINT) AS y, CAST(x.range AS BIGINT) AS x,
+       r.lat_min + y.range * r.cell_size_deg + r.cell_size_deg / 2.0e0 AS center_lat,
+       r.lon_min + x.range * r.cell_size_deg + r.cell_size_deg / 2.0e0 AS center_lon
+FROM ({_VALID_RUNS}) r, LATERAL range(r.n_y) y, LATERAL range(r.n_x) x
+"""
+
+CELL_GROUND_SIZE_SQL = f"""
+SELECT run_id, y, center_lat, 111300.0e0 * cos(radians(center_lat)) * cell_size_deg AS width_m,
+       111300.0e0 * cos(radians(center_lat)) * cell_size_deg / 111300.0e0 AS square_height_deg
+FROM (
+  SELECT r.run_id, CAST(y.range AS BIGINT) AS y, r.cell_size_deg,
+         r.lat_min + y.range * r.cell_size_deg + r.cell_size_deg / 2.0e0 AS center_lat
+  FROM ({_VALID_RUNS}) r, LATERAL range(r.n_y) y
+) g
+"""
+
+
+def _run_cube(run_id: int) -> str:
+    return f"""
+SELECT CAST(floor(abs(r.lon_min - p.lon) / r.cell_size_deg) AS BIGINT) AS x,
+       CAST(floor(abs(r.lat_min - p.lat) / r.cell_size_deg) AS BIGINT) AS y,
+       CAST((epoch_ms(p.ts) - r.origin_ms) // r.step_ms AS BIGINT) AS t, count(*) AS n
+FROM ({POINT_LINES}) p JOIN ({_VALID_RUNS}) r
+  ON r.run_id = {run_id} AND p.lat BETWEEN r.lat_min AND r.lat_max AND p.lon BETWEEN r.lon_min AND r.lon_max
+WHERE p.ts IS NOT NULL
+GROUP BY ALL
+"""
+
+
+GI_STAR_DENSE_SQL = f"""
+WITH r AS (SELECT * FROM ({_VALID_RUNS}) v WHERE run_id = 106),
+dom AS (SELECT CAST(x.range AS BIGINT) AS x, CAST(y.range AS BIGINT) AS y, CAST(t.range AS BIGINT) AS t
+        FROM r, LATERAL range(r.n_x) x, LATERAL range(r.n_y) y, LATERAL range(r.n_t) t),
+c AS ({_run_cube(106)}),
+cells AS (SELECT d.x, d.y, d.t, coalesce(c.n, 0) AS n FROM dom d LEFT JOIN c USING (x, y, t)),
+m AS (SELECT count(*) AS nc, avg(n) AS mean, sum(n * n) / count(*) - avg(n) * avg(n) AS var FROM cells),
+nb AS (
+  SELECT a.x, a.y, a.t, a.n, count(*) AS w_len, CAST(sum(b.n) AS BIGINT) AS w_sum
+  FROM cells a JOIN cells b
+    ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+  GROUP BY a.x, a.y, a.t, a.n
+),
+z AS (
+  SELECT nb.*, CASE WHEN m.nc >= 2 AND m.var > 0 AND nb.w_len <> m.nc
+    THEN (nb.w_sum - m.mean * nb.w_len) / sqrt(nb.w_len * (m.nc - nb.w_len) * m.var / (m.nc - 1.0e0)) END AS z
+  FROM nb, m
+)
+SELECT x, y, t, n, w_len, w_sum, z, {_p('z')} AS p FROM z
+"""
+
+CELL_TIME_SERIES_SQL = f"""
+WITH r AS (SELECT * FROM ({_VALID_RUNS}) v WHERE run_id = 104),
+c AS (SELECT * FROM ({_run_cube(104)}) q WHERE t BETWEEN 0 AND (SELECT n_t - 1 FROM r)),
+places AS (SELECT DISTINCT x, y FROM c)
+SELECT p.x, p.y, CAST(s.range AS BIGINT) AS t, coalesce(c.n, 0) AS n
+FROM places p, r, LATERAL range(r.n_t) s
+LEFT JOIN c ON c.x = p.x AND c.y = p.y AND c.t = s.range
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH runs AS ({_VALID_RUNS}),
+cube AS (
+  SELECT r.run_id, CAST(floor(abs(r.lon_min - p.lon) / r.cell_size_deg) AS BIGINT) AS x,
+         CAST(floor(abs(r.lat_min - p.lat) / r.cell_size_deg) AS BIGINT) AS y,
+         CAST((epoch_ms(p.ts) - r.origin_ms) // r.step_ms AS BIGINT) AS t, count(*) AS n
+  FROM ({POINT_LINES}) p JOIN runs r ON p.lat BETWEEN r.lat_min AND r.lat_max AND p.lon BETWEEN r.lon_min AND r.lon_max
+  WHERE p.ts IS NOT NULL
+  GROUP BY ALL
+),
+m AS (SELECT run_id, CAST(sum(n) AS BIGINT) AS lines, count(*) AS occupied_cells, avg(n) AS mean,
+             var_samp(n) AS variance FROM cube GROUP BY run_id),
+h AS (SELECT run_id, count(*) FILTER (WHERE zscore > 0) AS hot_cells, count(*) FILTER (WHERE zscore < 0) AS cold_cells
+      FROM ({HOTSPOTS_PER_RUN_SQL}) q GROUP BY run_id)
+SELECT r.run_id, coalesce(m.lines, 0) AS lines, coalesce(m.occupied_cells, 0) AS occupied_cells, m.mean, m.variance,
+       coalesce(h.hot_cells, 0) AS hot_cells, coalesce(h.cold_cells, 0) AS cold_cells
+FROM runs r LEFT JOIN m USING (run_id) LEFT JOIN h USING (run_id)
+"""
+
+APPROX_HEAVY_PLACES_SQL = f"""
+WITH places AS (SELECT x, y, CAST(sum(n) AS BIGINT) AS est_lines FROM ({SPACE_TIME_CUBE_SQL}) c GROUP BY x, y)
+SELECT x, y, est_lines FROM places WHERE est_lines >= (SELECT sum(est_lines) FROM places) * 0.001e0
+"""

@@ -58,6 +58,14 @@ CASES = [
     ("trip_points_merge", incremental_jobs.trip_points_merge, sql_checks.TRIP_POINTS_LOAD_SQL, False),
     ("cell_export", hotspot_jobs.cell_export, sql_checks.CELL_EXPORT_SQL, False),
     ("hotspots_csv_sink", hotspot_jobs.hotspots_csv_sink, sql_checks.HOTSPOTS_SQL, True),
+    ("late_arrival_profile", point_jobs.late_arrival_profile, sql_checks.LATE_ARRIVAL_PROFILE_SQL, False),
+    ("cube_upsert_by_file", incremental_jobs.cube_upsert_by_file, sql_checks.CUBE_UPSERT_BY_FILE_SQL, False),
+    ("grid_cells", run_jobs.grid_cells, sql_checks.GRID_CELLS_SQL, False),
+    ("cell_ground_size", run_jobs.cell_ground_size, sql_checks.CELL_GROUND_SIZE_SQL, False),
+    ("gi_star_dense", run_jobs.gi_star_dense, sql_checks.GI_STAR_DENSE_SQL, False),
+    ("cell_time_series", run_jobs.cell_time_series, sql_checks.CELL_TIME_SERIES_SQL, False),
+    ("run_summary", run_jobs.run_summary, sql_checks.RUN_SUMMARY_SQL, False),
+    ("approx_heavy_places", report_jobs.approx_heavy_places, sql_checks.APPROX_HEAVY_PLACES_SQL, False),
 ]
 
 
