@@ -20,7 +20,8 @@ def cluster_hot_cells(result: DataFrame, nx: int, ny: int) -> DataFrame:
     hot = result.filter(F.col("zscore") > 0).select(
         F.col("cell_x").alias("x"), F.col("cell_y").alias("y"), F.col("time_step").alias("t")
     )
-    nodes = hot.withColumn("id", packed_id("x", "y", "t", nx, ny))
+    # The hot cells feed several rounds and joins: materialize them once.
+    nodes = hot.withColumn("id", packed_id("x", "y", "t", nx, ny)).checkpoint()
     labels = component_labels(nodes.select("id"), touching_edges(nodes))
     labelled = nodes.join(labels, "id")
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
