@@ -64,3 +64,39 @@ def hotspot_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("cell_y").alias("y_min"), F.max("cell_y").alias("y_max"),
         F.min("time_step").alias("t_min"), F.max("time_step").alias("t_max"),
     ).withColumn("duration_steps", F.col("t_max") - F.col("t_min") + 1)
+
+
+def cluster_tracks(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Follow each cluster through time: first, peak and last slice and the drift of its centre.
+
+    ``members`` is :func:`cluster_hot_cells` output and ``scores`` the hot-spot rows. The
+    centre of a slice is the mean cell of the cluster's members in that slice; the drift
+    is the move of that centre, in cells, from the first slice to the last.
+    """
+    rows = members.join(scores.select("cell_x", "cell_y", "time_step", "zscore"), ["cell_x", "cell_y", "time_step"])
+    label = ["cluster_x", "cluster_y", "cluster_t"]
+    per_slice = rows.groupBy(*label, "time_step").agg(
+        F.avg("cell_x").alias("cx"), F.avg("cell_y").alias("cy"), F.max("zscore").alias("slice_peak"),
+    )
+    ends = per_slice.groupBy(*label).agg(
+        F.min("time_step").alias("first_step"),
+        F.max("time_step").alias("last_step"),
+        F.max(F.struct("slice_peak", F.col("time_step"))).getField("time_step").alias("peak_step"),
+        F.min(F.struct("time_step", "cx", "cy")).alias("first"),
+        F.max(F.struct("time_step", "cx", "cy")).alias("last"),
+        F.count(F.lit(1)).alias("active_steps"),
+    )
+    dx = F.col("last.cx") - F.col("first.cx")
+    dy = F.col("last.cy") - F.col("first.cy")
+    return ends.select(
+        *label, "first_step", "peak_step", "last_step", "active_steps",
+        F.col("first.cx").alias("start_x"), F.col("first.cy").alias("start_y"),
+        F.col("last.cx").alias("end_x"), F.col("last.cy").alias("end_y"),
+        F.sqrt(dx * dx + dy * dy).alias("drift_cells"),
+    )
+
+
+def hotspot_cluster_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster of hot cells: when it starts, peaks and ends, and how far its centre moves."""
+    lines = trip_records(spark, folder)
+    return cluster_tracks(_clusters(spark, folder), core.hotspots(lines))

@@ -232,3 +232,17 @@ def test_touching_edges_of_a_pair(spark):
     cells = spark.createDataFrame([(0, 0, 0), (1, 1, 1), (3, 3, 3)], "x bigint, y bigint, t bigint")
     nodes = cells.withColumn("id", packed_id("x", "y", "t", 10, 10))
     assert sorted(tuple(r) for r in touching_edges(nodes).collect()) == [(0, 111), (111, 0)]
+
+
+def test_cluster_tracks_follow_a_moving_cluster(spark):
+    from hotcube.plans.cluster_jobs import cluster_tracks
+
+    # A made-up cluster moving one cell east per slice, peaking in slice 2, and a lone cell.
+    hot = [(x, 5, x, 3.0 + (1.0 if x == 2 else 0.0)) for x in range(5)] + [(20, 20, 0, 2.5)]
+    scores = spark.createDataFrame(hot, "cell_x bigint, cell_y bigint, time_step bigint, zscore double")
+    members = cluster_hot_cells(scores, 64, 64)
+    tracks = {r.cluster_x: r for r in cluster_tracks(members, scores).collect()}
+    moving = tracks[0]
+    assert (moving.first_step, moving.peak_step, moving.last_step, moving.active_steps) == (0, 2, 4, 5)
+    assert moving.drift_cells == pytest.approx(4.0)
+    assert tracks[20].drift_cells == 0.0
