@@ -21,7 +21,9 @@ from hotcube.sources.tables import trip_files, trip_records
 from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DEFAULT_GRID
 
-FILES_PER_STEP = 64
+# Files applied per step.  Each step rewrites the snapshot, so at scale a step should
+# cover many files; a restart repeats at most one unfinished step.
+FILES_PER_STEP = 1000
 
 
 def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
