@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hotcube.functions.binning import trunc_div
 from hotcube.functions.parse import parse_utc_timestamp
 from hotcube.operators.points import validated_trips
 from hotcube.plans import core
@@ -81,33 +82,51 @@ def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
 
 
-def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
+# Stored points are partitioned by groups of this many consecutive file ids.
+FILES_PER_GROUP = 1000
+# A batch touching more groups than this anti-joins the whole stored tables instead.
+MAX_PRUNED_GROUPS = 10_000
+
+
+def _stored_keys(spark: SparkSession, path: str, groups: list[int] | None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select("trip_id")
+        stored = spark.read.parquet(path)
     except AnalysisException:
         return None
+    if groups is not None:
+        stored = stored.filter(F.col("file_group").isin(groups))
+    return stored.select("trip_id")
 
 
 def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quarantine_path: str) -> None:
     """Split arriving lines into usable points and quarantined lines, each trip stored once.
 
-    Each batch is de-duplicated on ``trip_id`` and anti-joined with both stored tables
-    before appending, so a repeated line, or a batch replayed after a failure, adds
-    nothing twice.
+    Repeated lines are exact copies, so they share their file.  The stored tables are
+    partitioned by file group, and each batch is de-duplicated on ``trip_id`` and
+    anti-joined only with the stored partitions of the file groups it touches, so the
+    work per batch grows with the batch, not with everything stored so far.  A batch
+    replayed after a failure finds its own rows and adds nothing twice.
     """
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = validated_trips(batch, DEFAULT_GRID)
-        for path, keep, columns in (
-            (points_path, F.col("reason").isNull(), POINT_COLUMNS),
-            (quarantine_path, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
-        ):
-            rows = checked.filter(keep).select(*columns)
-            for stored_path in (points_path, quarantine_path):
-                stored = _stored_keys(spark, stored_path)
-                if stored is not None:
-                    rows = rows.join(stored, "trip_id", "left_anti")
-            rows.write.mode("append").parquet(path)
+        checked = validated_trips(batch, DEFAULT_GRID).withColumn(
+            "file_group", trunc_div(F.col("file_id"), F.lit(FILES_PER_GROUP))
+        ).persist()
+        try:
+            found = [r.file_group for r in checked.select("file_group").distinct().limit(MAX_PRUNED_GROUPS + 1).collect()]
+            groups = found if len(found) <= MAX_PRUNED_GROUPS else None
+            for path, keep, columns in (
+                (points_path, F.col("reason").isNull(), POINT_COLUMNS),
+                (quarantine_path, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
+            ):
+                rows = checked.filter(keep).select(*columns, "file_group")
+                for stored_path in (points_path, quarantine_path):
+                    stored = _stored_keys(spark, stored_path, groups)
+                    if stored is not None:
+                        rows = rows.join(stored, "trip_id", "left_anti")
+                rows.write.mode("append").partitionBy("file_group").parquet(path)
+        finally:
+            checked.unpersist()
 
     _run(lines.writeStream.foreachBatch(store_batch), checkpoint)
 

@@ -246,3 +246,25 @@ def test_cluster_tracks_follow_a_moving_cluster(spark):
     assert (moving.first_step, moving.peak_step, moving.last_step, moving.active_steps) == (0, 2, 4, 5)
     assert moving.drift_cells == pytest.approx(4.0)
     assert tracks[20].drift_cells == 0.0
+
+
+def test_streaming_points_load_stores_each_trip_once_across_restarts(spark, scratch):
+    from hotcube.sources.points_store import POINT_COLUMNS
+    from hotcube.streaming.stream_jobs import start_points_load
+
+    lines = make_lines(spark, count=1500, files=3)
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    ckpt, points, quarantine = (os.path.join(scratch, n) for n in ("ckpt", "points", "quarantine"))
+    for k in (1, 2, 3):
+        stage = os.path.join(scratch, f"stage{k}")
+        lines.filter(F.col("file_id") == k).coalesce(1).write.parquet(stage)
+        for name in os.listdir(stage):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(stage, name), os.path.join(feed, f"lines-{k}.parquet"))
+        start_points_load(trip_line_stream(spark, feed), ckpt, points, quarantine)
+    stored = spark.read.parquet(points).select(*POINT_COLUMNS)
+    rejected = spark.read.parquet(quarantine)
+    assert stored.count() == stored.select("trip_id").distinct().count()
+    assert stored.count() + rejected.count() == lines.select("trip_id").distinct().count()
+    assert stored.join(rejected, "trip_id").count() == 0
