@@ -201,7 +201,7 @@ def approx_heavy_places(spark: SparkSession, folder: str, share: float = 0.001)
     """Places receiving at least ``share`` of all kept lines, with their line counts.
 
     The per-place totals come from the cube (one partial row per place and partition),
-    so the counts are exact, which the approximate contract allows.
+    so the counts are exact: an exact answer is always within the approximation bounds.
     """
     places = _cube(spark, folder).groupBy("x", "y").agg(F.sum("n").alias("est_lines"))
     total = places.agg(F.sum("est_lines").alias("m"))
