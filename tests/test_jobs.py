@@ -268,3 +268,42 @@ def test_streaming_points_load_stores_each_trip_once_across_restarts(spark, scra
     assert stored.count() == stored.select("trip_id").distinct().count()
     assert stored.count() + rejected.count() == lines.select("trip_id").distinct().count()
     assert stored.join(rejected, "trip_id").count() == 0
+
+
+def test_csv_ingest_reads_each_new_file_once(spark, scratch):
+    from hotcube.sources.csv import TRIP_CSV_COLUMNS
+    from hotcube.streaming.csv_ingest import read_ingested, run_csv_ingest
+
+    header = list(TRIP_CSV_COLUMNS)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    ckpt, table = os.path.join(scratch, "ckpt"), os.path.join(scratch, "table")
+
+    def land(name, count, cols=header):
+        rows = [[f"{i}" if c == "passenger_count" else None for c in cols] for i in range(count)]
+        _write_csv_file(os.path.join(landing, name), cols, rows)
+
+    land("a.csv", 3)
+    land("skip.txt", 5)
+    run_csv_ingest(spark, landing, ckpt, table)
+    run_csv_ingest(spark, landing, ckpt, table)
+    land("b.csv", 2, list(reversed(header)))
+    run_csv_ingest(spark, landing, ckpt, table)
+    got = sorted((r.file_name, r.passenger_count) for r in read_ingested(spark, table).collect())
+    assert got == [("a.csv", "0"), ("a.csv", "1"), ("a.csv", "2"), ("b.csv", "0"), ("b.csv", "1")]
+
+
+def test_points_merge_resumes_after_a_stop(spark, scratch):
+    from hotcube.plans.incremental_jobs import merge_points, read_merged_points, read_merged_quarantine
+    from hotcube.operators.points import validated_trips
+
+    lines = make_lines(spark, files=4)
+    files = spark.createDataFrame([(f, ORIGIN + timedelta(days=f)) for f in range(1, 5)],
+                                  "file_id bigint, delivered_at timestamp")
+    store = os.path.join(scratch, "store")
+    merge_points(spark, lines, files, store, files_per_step=1, max_steps=2)
+    version = merge_points(spark, lines, files, store, files_per_step=1)
+    assert version == 4
+    expected = validated_trips(lines, DEFAULT_GRID)
+    assert read_merged_points(spark, store, version).count() == expected.filter("reason IS NULL").count()
+    assert read_merged_quarantine(spark, store, version).count() == expected.filter("reason IS NOT NULL").count()
