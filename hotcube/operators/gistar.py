@@ -49,11 +49,20 @@ def with_p(scored: DataFrame, z: str = "z") -> DataFrame:
     return scored.select("*", F.inline(F.array(F.struct(two_sided_p(F.col(z)).alias("p")))))
 
 
+def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row DataFrame (global moments, totals) to every row of ``df``.
+
+    The row is a scalar subquery: Spark runs it once and inlines the result, so no join
+    is planned at all.
+    """
+    value = row.select(F.struct(*row.columns).alias("r")).scalar()
+    return df.withColumns({c: value.getField(c) for c in row.columns})
+
+
 def _attach(scores: DataFrame, moments: DataFrame, by: tuple[str, ...]) -> DataFrame:
     if by:
         return scores.join(moments, list(by), "inner")
-    # A global moments row is one row: broadcasting it is always safe.
-    return scores.crossJoin(F.broadcast(moments))
+    return with_row(scores, moments)
 
 
 def gi_star(cube: DataFrame, variance: str = SAMPLE, by: tuple[str, ...] = ()) -> DataFrame:
@@ -114,7 +123,7 @@ def gi_star_dense(spark, cube: DataFrame, max_x: int, max_y: int, max_t: int) ->
     cells = domain.join(sums.select("x", "y", "t", "n", "w_sum"), ["x", "y", "t"], "left")
     cells = clipped_bounds(cells, max_x, max_y, max_t)
     moments = _dense_moments(inside, n_domain)
-    scored = cells.crossJoin(F.broadcast(moments)).select(
+    scored = with_row(cells, moments).select(
         "x", "y", "t",
         F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"),
         "w_len",
@@ -157,7 +166,7 @@ def gi_star_sites(sites: DataFrame, edges: DataFrame, by: tuple[str, ...] = ())
         F.count("nb_value").alias("w_len"),
         F.sum("nb_value").alias("w_sum"),
     )
-    scored = sums.crossJoin(F.broadcast(moments))
+    scored = with_row(sums, moments)
     z = z_score(F.col("w_len"), F.coalesce(F.col("w_sum"), F.lit(0.0)), F.col("n_cells"), F.col("mean"), F.col("variance"))
     return scored.select(*by, "id", "w_len", "w_sum", z.alias("z"))
 
@@ -200,7 +209,7 @@ def gi_star_dense_significant(
 
     def rounded(df: DataFrame) -> DataFrame:
         z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
-        scored = with_p(df.crossJoin(F.broadcast(moments)).withColumn("z", z))
+        scored = with_p(with_row(df, moments).withColumn("z", z))
         out = scored.select(
             "x", "y", "t", "n", "w_len", "w_sum",
             F.round("z", 4).alias("zscore"), F.round("p", 4).alias("pvalue"),

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from hotcube.functions.binning import cell_center, slice_index, slice_start
 from hotcube.functions.parse import strip_text
 from hotcube.operators.cube import space_time_cube
-from hotcube.operators.gistar import gi_star
+from hotcube.operators.gistar import gi_star, with_row
 from hotcube.operators.points import cell_of_point
 from hotcube.operators.results import format_result, significance_filter, sort_by_zscore
 from hotcube.plans import core
@@ -205,7 +205,7 @@ def approx_heavy_places(spark: SparkSession, folder: str, share: float = 0.001)
     """
     places = _cube(spark, folder).groupBy("x", "y").agg(F.sum("n").alias("est_lines"))
     total = places.agg(F.sum("est_lines").alias("m"))
-    return places.crossJoin(F.broadcast(total)).filter(
+    return with_row(places, total).filter(
         F.col("est_lines") >= F.col("m") * F.lit(float(share))
     ).select("x", "y", F.col("est_lines").cast("bigint").alias("est_lines"))
 
