@@ -52,11 +52,12 @@ def with_p(scored: DataFrame, z: str = "z") -> DataFrame:
 def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame (global moments, totals) to every row of ``df``.
 
-    The row is a scalar subquery: Spark runs it once and inlines the result, so no join
-    is planned at all.
+    ``row`` is a global aggregate, so it has exactly one row whatever the input size; it
+    is broadcast and attached without a key.  This keeps the aggregate inside the same
+    plan as ``df``, so Spark reuses the shuffle they share (a scalar subquery is planned
+    apart and would read the input a second time).
     """
-    value = row.select(F.struct(*row.columns).alias("r")).scalar()
-    return df.withColumns({c: value.getField(c) for c in row.columns})
+    return df.crossJoin(F.broadcast(row))
 
 
 def _attach(scores: DataFrame, moments: DataFrame, by: tuple[str, ...]) -> DataFrame:

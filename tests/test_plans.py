@@ -22,10 +22,14 @@ def executed_plan(df) -> str:
     hotspot_jobs.hotspots, hotspot_jobs.gi_star, hotspot_jobs.neighbour_join, hotspot_jobs.hotspots_legacy_box,
     point_jobs.trip_points, run_jobs.hotspots_per_run,
 ])
-def test_no_python_and_no_nested_loop_join(spark, folder, job):
+def test_no_python_and_no_pairwise_join(spark, folder, job):
     plan = executed_plan(job(spark, folder))
-    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "NestedLoopJoin"):
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
         assert forbidden not in plan
+    # The only keyless join attaches a broadcast one-row aggregate (the global moments).
+    for line in plan.splitlines():
+        if "NestedLoopJoin" in line:
+            assert "BroadcastNestedLoopJoin" in line and "BuildRight" in line
 
 
 def test_scan_reads_only_the_drop_off_columns(spark, folder):
