@@ -590,3 +590,38 @@ APPROX_HEAVY_PLACES_SQL = f"""
 WITH places AS (SELECT x, y, CAST(sum(n) AS BIGINT) AS est_lines FROM ({SPACE_TIME_CUBE_SQL}) c GROUP BY x, y)
 SELECT x, y, est_lines FROM places WHERE est_lines >= (SELECT sum(est_lines) FROM places) * 0.001e0
 """
+
+HOTSPOT_CLUSTERS_SQL = f"""
+WITH RECURSIVE hot AS (
+  SELECT cell_x AS x, cell_y AS y, time_step AS t, (time_step * 441 + cell_y) * 559 + cell_x AS id
+  FROM ({HOTSPOTS_SQL}) h WHERE zscore > 0
+),
+edges AS (
+  SELECT a.id AS a, b.id AS b FROM hot a JOIN hot b
+    ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+),
+reach(node, label) AS (
+  SELECT id, id FROM hot
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node
+),
+labels AS (SELECT node, min(label) AS label FROM reach GROUP BY node),
+sizes AS (SELECT label, count(*) AS cluster_size FROM labels GROUP BY label)
+SELECT h.x AS cell_x, h.y AS cell_y, h.t AS time_step,
+       c.x AS cluster_x, c.y AS cluster_y, c.t AS cluster_t, s.cluster_size
+FROM labels l JOIN hot h ON h.id = l.node JOIN hot c ON c.id = l.label JOIN sizes s ON s.label = l.label
+"""
+
+HOTSPOT_CLUSTER_SUMMARY_SQL = f"""
+WITH m AS ({HOTSPOT_CLUSTERS_SQL}),
+rows AS (
+  SELECT m.*, c.n, h.zscore FROM m
+  LEFT JOIN ({SPACE_TIME_CUBE_SQL}) c ON c.x = m.cell_x AND c.y = m.cell_y AND c.t = m.time_step
+  LEFT JOIN ({HOTSPOTS_SQL}) h ON h.cell_x = m.cell_x AND h.cell_y = m.cell_y AND h.time_step = m.time_step
+)
+SELECT cluster_x, cluster_y, cluster_t, count(*) AS cells, CAST(sum(n) AS BIGINT) AS trips,
+       max(zscore) AS peak_zscore, min(cell_x) AS x_min, max(cell_x) AS x_max, min(cell_y) AS y_min,
+       max(cell_y) AS y_max, min(time_step) AS t_min, max(time_step) AS t_max,
+       max(time_step) - min(time_step) + 1 AS duration_steps
+FROM rows GROUP BY cluster_x, cluster_y, cluster_t
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from hotcube.plans import hotspot_jobs, incremental_jobs, point_jobs, report_jobs, run_jobs, sql_checks, stand_jobs
+from hotcube.plans import cluster_jobs, hotspot_jobs, incremental_jobs, point_jobs, report_jobs, run_jobs, sql_checks, stand_jobs
 from hotcube.streaming import stream_jobs
 
 TABLES = ("trip_records", "trip_files", "grid_runs", "taxi_stands", "stand_links")
@@ -66,6 +66,8 @@ CASES = [
     ("cell_time_series", run_jobs.cell_time_series, sql_checks.CELL_TIME_SERIES_SQL, False),
     ("run_summary", run_jobs.run_summary, sql_checks.RUN_SUMMARY_SQL, False),
     ("approx_heavy_places", report_jobs.approx_heavy_places, sql_checks.APPROX_HEAVY_PLACES_SQL, False),
+    ("hotspot_clusters", cluster_jobs.hotspot_clusters, sql_checks.HOTSPOT_CLUSTERS_SQL, False),
+    ("hotspot_cluster_summary", cluster_jobs.hotspot_cluster_summary, sql_checks.HOTSPOT_CLUSTER_SUMMARY_SQL, False),
 ]
 
 
