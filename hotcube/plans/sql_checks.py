@@ -625,3 +625,22 @@ SELECT cluster_x, cluster_y, cluster_t, count(*) AS cells, CAST(sum(n) AS BIGINT
        max(time_step) - min(time_step) + 1 AS duration_steps
 FROM rows GROUP BY cluster_x, cluster_y, cluster_t
 """
+
+HOTSPOT_CLUSTER_TRACKS_SQL = f"""
+WITH m AS ({HOTSPOT_CLUSTERS_SQL}),
+rows AS (SELECT m.*, h.zscore FROM m JOIN ({HOTSPOTS_SQL}) h
+           ON h.cell_x = m.cell_x AND h.cell_y = m.cell_y AND h.time_step = m.time_step),
+per_slice AS (SELECT cluster_x, cluster_y, cluster_t, time_step, avg(cell_x) AS cx, avg(cell_y) AS cy,
+                     max(zscore) AS slice_peak FROM rows GROUP BY ALL),
+ends AS (
+  SELECT cluster_x, cluster_y, cluster_t, min(time_step) AS first_step, max(time_step) AS last_step,
+         max({{'p': slice_peak, 't': time_step}}).t AS peak_step, count(*) AS active_steps,
+         arg_min(cx, time_step) AS start_x, arg_min(cy, time_step) AS start_y,
+         arg_max(cx, time_step) AS end_x, arg_max(cy, time_step) AS end_y
+  FROM per_slice GROUP BY ALL
+)
+SELECT cluster_x, cluster_y, cluster_t, first_step, peak_step, last_step, active_steps,
+       start_x, start_y, end_x, end_y,
+       sqrt((end_x - start_x) * (end_x - start_x) + (end_y - start_y) * (end_y - start_y)) AS drift_cells
+FROM ends
+"""

@@ -68,6 +68,7 @@ CASES = [
     ("approx_heavy_places", report_jobs.approx_heavy_places, sql_checks.APPROX_HEAVY_PLACES_SQL, False),
     ("hotspot_clusters", cluster_jobs.hotspot_clusters, sql_checks.HOTSPOT_CLUSTERS_SQL, False),
     ("hotspot_cluster_summary", cluster_jobs.hotspot_cluster_summary, sql_checks.HOTSPOT_CLUSTER_SUMMARY_SQL, False),
+    ("hotspot_cluster_tracks", cluster_jobs.hotspot_cluster_tracks, sql_checks.HOTSPOT_CLUSTER_TRACKS_SQL, False),
 ]
 
 
