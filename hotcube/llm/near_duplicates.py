@@ -7,10 +7,13 @@ at least ``similarity`` of all their shingles; a group is everything that links
    in an order of its own, and stops as soon as its ranks can no longer be the smallest.
 2. Texts with equal sets are linked at once and go on as one.
 3. Signatures are cut into bands.  Texts that agree in a band meet in a bucket, where each is
-   compared with the bucket's first text only, so a large group costs no more than its size.
+   compared with one text only, so a large group costs no more than its size.  That one is the
+   text that meets the most others in all of its buckets.
 4. Links are confirmed on the full sets, and joined into groups.
-5. Texts that met in a bucket but are still in different groups are compared with each other,
-   so that no link is lost by step 3.
+5. Texts that met in a bucket but are still in different groups could have a link that step 3
+   passed over.  With all shingles in one order, the rarest first, linked sets share one of
+   their first shingles, and enough others can follow it in both; only such texts are compared.
+   What sets texts of one kind apart comes first in that order, so few of them are.
 
 With the default bands two texts at a similarity of exactly 0.8 miss each other once in eight
 million pairs; at a higher similarity less often.
@@ -32,6 +35,8 @@ from hotcube.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, ROWS = 40, 5
+# Shingles that make up more than this share of all are told apart by how common they are.
+COMMON_SHARE = 1e-6
 
 SKETCH = "struct<n_shingles:int,first_sum:bigint,second_sum:bigint,bands:array<bigint>>"
 
@@ -139,12 +144,12 @@ def shared_shingles(one: Column, other: Column, size: int) -> Column:
     return count(one.cast("binary"), other.cast("binary"))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``u, v`` whose texts are similar enough, compared in full."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The pairs ``u, v`` with ``common`` and ``all``, counted on their texts in full."""
     left = pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("one")), "u")
     both = left.join(texts.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
     shared = both.select("u", "v", shared_shingles(F.col("one"), F.col("other"), size).alias("s"))
-    return shared.filter(F.col("s.common") * 100 >= F.col("s.all") * percent).select("u", "v")
+    return shared.select("u", "v", "s.*").checkpoint()
 
 
 def near_duplicate_groups(
@@ -166,18 +171,23 @@ def near_duplicate_groups(
 
     distinct = members.filter("id = first AND n_shingles > 0").select("id")
     in_bands = sketches.join(distinct, "id", "left_semi").select("id", "n_shingles", F.explode("bands").alias("band"))
-    heads = in_bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    met = in_bands.join(heads.select("band", "head"), "band").checkpoint()
-
-    pairs = met.filter("id != head").select(F.col("id").alias("u"), F.col("head").alias("v")).distinct()
-    links = _linked(pairs, texts, size, percent).checkpoint()
+    sizes = in_bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    met = in_bands.join(sizes, "band").checkpoint()
+    reach = met.groupBy("id").agg(F.sum("n").alias("reach"))
+    central = F.max_by("id", F.struct("reach", -F.col("id"))).alias("head")
+    heads = met.join(reach, "id").groupBy("band").agg(central)
+    met = met.join(heads, "band").filter("id != head").checkpoint()
+
+    compared = _compared(met.select(F.col("id").alias("u"), F.col("head").alias("v")).distinct(), texts, size)
+    linked = F.col("common") * 100 >= F.col("all") * percent
+    links = compared.filter(linked).select("u", "v")
     grouped = component_labels(_ends(links), links).checkpoint()
-    left_over = _unconnected(met, grouped, percent).checkpoint()
-    if not left_over.isEmpty():
-        further = _linked(left_over, texts, size, percent).checkpoint()
-        if not further.isEmpty():
-            links = links.unionByName(further)
-            grouped = component_labels(_ends(links), links).checkpoint()
+    apart = _apart(met, grouped)
+    rest = texts.join(apart, "id").checkpoint()
+    further = _compared(_possible_links(rest, size, percent), rest, size).filter(linked).select("u", "v")
+    if not further.isEmpty():
+        links = links.unionByName(further)
+        grouped = component_labels(_ends(links), links).checkpoint()
     labels = grouped.select(F.col("id").alias("first"), "label")
     return members.join(labels, "first", "left").select(
         F.col("id").alias(doc_id), F.col("n_shingles").cast("bigint").alias("n_shingles"),
@@ -189,17 +199,68 @@ def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("u", "v")).alias("id")).distinct()
 
 
-def _unconnected(met: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no group, were not compared yet, and are close enough in size."""
-    placed = met.join(grouped, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-    # In a bucket of two the one pair has been compared.
-    placed = placed.join(mixed.filter("low != high AND n > 2").select("band"), "band", "left_semi")
-    placed = placed.filter("id != head").select("band", "id", "label", "n_shingles")
-    other = placed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n_shingles")])
-    close = (F.least("n_shingles", "other_n_shingles") * 100) >= (F.greatest("n_shingles", "other_n_shingles") * percent)
-    pairs = placed.join(other, "band").filter((F.col("id") < F.col("other_id")) & (F.col("label") != F.col("other_label")))
-    return pairs.filter(close).select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct()
+def _apart(met: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``id, label`` of the texts in buckets that hold texts of several groups."""
+    placed = met.select("band", F.explode(F.array("id", "head")).alias("id")).distinct()
+    placed = placed.join(grouped, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    return placed.join(mixed, "band", "left_semi").select("id", "label").distinct()
+
+
+def _possible_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of texts with different labels that share one of the shingles that linked sets must share."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                hashes, _ = _distinct(*shingle_hashes(block.lower().words(NOT_SPACE), size))
+                values, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    counts = texts.select("text").mapInArrow(partial, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = counts.filter("n > 1").checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # At most 1 / COMMON_SHARE shingles can be so common; all others count as equally rare.
+    common = counts.filter(F.col("n") > total * COMMON_SHARE).toArrow()
+    order = np.argsort(common["shingle"].to_numpy().view(np.uint64))
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (common["shingle"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order])
+    )
+
+    @F.arrow_udf("struct<n:bigint,first:array<bigint>>")
+    def first_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, often = shared.value
+        for batch in batches:
+            parts, lengths, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for block in text_blocks(batch):
+                hashes, owners = _distinct(*shingle_hashes(block.lower().words(NOT_SPACE), size))
+                rank = np.zeros(len(hashes), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    rank = np.where(known[at] == hashes, often[at], 0)
+                order = np.lexsort([hashes, rank, owners])
+                n = np.bincount(owners, minlength=len(block))
+                # Without these, fewer shingles are left than a linked text has to share.
+                first = n - (n * percent + 99) // 100 + (n > 0)
+                nth = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
+                parts.append(hashes[order[nth < np.repeat(first, n)]])
+                lengths.append(first)
+                sizes.append(n)
+            first = lists(pa.array(np.concatenate(parts).view(np.int64)), np.concatenate(lengths))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), first], ["n", "first"])
+
+    listed = texts.select("id", "label", first_shingles(F.col("text").cast("binary")).alias("s"))
+    listed = listed.select("id", "label", "s.n", F.posexplode("s.first").alias("at", "shingle"))
+    # A shingle that a single text has brings no pair.
+    listed = listed.join(counts.select("shingle"), "shingle", "left_semi")
+    other = listed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n", "at")])
+    # Sets can share no more than what follows their first common shingle in both.
+    most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    enough = most * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    pairs = listed.join(other, "shingle").filter(
+        (F.col("id") < F.col("other_id")) & (F.col("label") != F.col("other_label")) & enough
+    )
+    return pairs.select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct()
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
