@@ -22,6 +22,8 @@ from hotcube.llm.text_arrays import TextBlock, span_hashes, text_blocks
 from hotcube.sources.tables import read_table
 
 SHINGLE_BYTES = 16
+# Each byte begins a shingle, so texts are taken together in smaller blocks than for words.
+_BLOCK_BYTES = 400_000
 # One shingle in so many is retained.
 SCALE = 32
 
@@ -54,7 +56,7 @@ def fingerprint(text: Column, scale: int = SCALE) -> Column:
     @F.arrow_udf("string")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            kept = [own.tobytes().hex() for block in text_blocks(batch) for own in retained_hashes(block, scale)]
+            kept = [own.tobytes().hex() for block in text_blocks(batch, _BLOCK_BYTES) for own in retained_hashes(block, scale)]
             yield pa.array(kept, pa.string())
 
     return sketch(text.cast("binary"))
@@ -88,7 +90,9 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``, the text of the next larger id; after the last comes the first.
+    """Adds the text and the fingerprint of the next larger id; after the last comes the first.
+
+    ``documents`` has ``doc_id``, ``text`` and ``fingerprint``; the new columns begin with ``next_``.
 
     Ids are cut into ranges.  Each range also gets the first document of the one after it, so all
     ranges can be gone through at the same time.  A missing text counts as an empty one, and rows
@@ -108,12 +112,11 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         return pa.array([[o, b] if first else [o] for o, b, first in
                          zip(own.tolist(), before.tolist(), (lows[own] == ids).tolist(), strict=True)], pa.list_(pa.int32()))
 
-    placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), ranges_of("doc_id").alias("ranges"))
-    placed = placed.select("doc_id", "text", F.posexplode("ranges").alias("borrowed", "range"))
+    own = ["doc_id", F.coalesce("text", F.lit("")).alias("text"), "fingerprint"]
+    placed = documents.select(*own, F.posexplode(ranges_of("doc_id")).alias("borrowed", "range"))
     order = Window.partitionBy("range").orderBy("borrowed", "doc_id", "text")
-    return placed.withColumn("next_text", F.lead("text").over(order)).filter("borrowed = 0").select(
-        "doc_id", "text", "next_text"
-    )
+    following = {f"next_{c}": F.lead(c).over(order) for c in ("text", "fingerprint")}
+    return placed.withColumns(following).filter("borrowed = 0").drop("borrowed", "range")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,16 +124,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text ends, for the last quarter of its characters, with the next document's beginning.
     """
-    texts = with_next_text(read_table(spark, folder, "documents").select("doc_id", "text"))
+    documents = read_table(spark, folder, "documents")
+    texts = with_next_text(documents.select("doc_id", "text", fingerprint(F.col("text")).alias("fingerprint")))
     replaced = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("left(text, n_chars - replaced)"), F.expr("left(next_text, replaced)"))
     texts = texts.withColumns({"n_chars": F.length("text"), "replaced": replaced}).withColumn("edited", edited)
     marked = texts.select(
         "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("next_fingerprint"),
+        "fingerprint", "next_fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"),
     )
     return marked.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",

@@ -97,16 +97,15 @@ def learn_toxicity(labelled: DataFrame, passes: int = PASSES) -> ToxicityModel |
     state = None
     for _ in range(passes):
         learn = _part_learner(spark.sparkContext.broadcast(state))
-        parts = rows.groupBy("part").applyInArrow(learn, "place bigint, z double, n double")
-        sums = parts.groupBy("place").agg(F.sum("z"), F.sum("n"), F.count("*")).toArrow().sort_by("place")
-        places, z, n, met = (column.to_numpy() for column in sums.columns)
-        if not len(places):
+        states = rows.groupBy("part").applyInArrow(learn, "z binary, n binary").toArrow()
+        if not states.num_rows:
             return None
-        # Every part has the bias, so its count is the number of parts; others may lack a coordinate.
-        state = places, z / met[_BIAS], n / met[_BIAS]
-    places, z, n = state
-    weights = _weights(z, n)
-    return ToxicityModel(places[weights != 0], weights[weights != 0])
+        state = tuple(
+            np.mean([np.frombuffer(part, dtype=np.float32) for part in states[c].to_pylist()], axis=0) for c in ("z", "n")
+        )
+    weights = _weights(*state)
+    places = np.flatnonzero(weights)
+    return ToxicityModel(places, weights[places])
 
 
 def _part_learner(state: Broadcast) -> Callable[[pa.Table], pa.Table]:
@@ -120,15 +119,11 @@ def _part_learner(state: Broadcast) -> Callable[[pa.Table], pa.Table]:
             cuts = np.searchsorted(pairs >> FEATURE_BITS, np.arange(1, len(block)))
             texts += [np.union1d([_BIAS], own) for own in np.split(pairs & ((1 << FEATURE_BITS) - 1), cuts)]
         toxic = table["toxic"].to_pylist()
-        z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
-        if state.value is not None:
-            places = state.value[0]
-            z[places], n[places] = state.value[1:]
+        z, n = (np.zeros(1 << FEATURE_BITS) if x is None else x.astype(float) for x in state.value or (None, None))
         # An order that depends on the rows only, not on how they arrived.
         order = np.lexsort([toxic, mix(np.array([own.sum() for own in texts], dtype=np.uint64))])
         _learn([texts[i] for i in order], [toxic[i] for i in order], z, n)
-        met = np.flatnonzero(n)
-        return pa.table({"place": met, "z": z[met], "n": n[met]})
+        return pa.table({c: pa.array([x.astype(np.float32).tobytes()], pa.binary()) for c, x in (("z", z), ("n", n))})
 
     return learn
 
