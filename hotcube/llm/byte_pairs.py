@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Encoded pieces that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 _MASK = (1 << 64) - 1
 
 
@@ -191,10 +191,10 @@ def decode(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = dict(enumerate(vocabulary.value)).__getitem__
         for batch in batches:
-            values = batch.flatten().to_numpy(zero_copy_only=False).tolist()
+            values = batch.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
             yield pa.array(
-                [b"".join(map(token, values[a:b])) for a, b in zip([0, *ends], ends, strict=False)], pa.binary()
+                [b"".join(map(token, values[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)], pa.binary()
             )
 
     return bytes_of(ids)
