@@ -29,7 +29,7 @@ SCALE = 32
 
 
 def retained_hashes(block: TextBlock, scale: int = SCALE) -> list[np.ndarray]:
-    """Per text the upper 32 bits below the limit of its retained hashes, ascending and distinct."""
+    """Per text 32 bits of each of its retained hashes, ascending and distinct."""
     begin, end = block.offsets[:-1], block.offsets[1:]
     starts = np.arange(len(block.data))
     owners = np.repeat(np.arange(len(block)), end - begin)
@@ -43,8 +43,10 @@ def retained_hashes(block: TextBlock, scale: int = SCALE) -> list[np.ndarray]:
     cuts = np.searchsorted(owners, np.arange(len(block) + 1))
     for text in bare:
         keep[cuts[text] + int(hashes[cuts[text] : cuts[text + 1]].argmin())] = True
-    # Hashes below the limit fill 32 bits; a smallest hash above it takes the top value.
-    short = np.minimum(hashes[keep] // np.uint64(max(limit >> np.uint64(32), 1)), np.uint64(0xFFFFFFFF))
+    # Hashes below the limit are spread over 32 bits; of a smallest hash above it the upper 32 stay.
+    kept = hashes[keep]
+    short = np.where(kept < limit, kept // np.uint64(max(int(limit) >> 32, 1)), kept >> np.uint64(32))
+    short = np.minimum(short, np.uint64(0xFFFFFFFF))
     pairs = np.unique((owners[keep].astype(np.uint64) << np.uint64(32)) | short)
     ends = np.searchsorted(pairs >> np.uint64(32), np.arange(1, len(block)))
     return np.split((pairs & np.uint64(0xFFFFFFFF)).astype(">u4"), ends)
