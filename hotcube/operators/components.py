@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from hotcube.operators.neighbours import OFFSETS
 
-# Rounds are a small multiple of log2 of the largest component; this only stops a runaway.
-MAX_ROUNDS = 200
-
-
 def packed_id(x: str, y: str, t: str, nx: int, ny: int):
     """A BIGINT that orders cells by ``(t, y, x)`` for ``0 <= x < nx`` and ``0 <= y < ny``."""
     return (F.col(t) * F.lit(ny) + F.col(y)) * F.lit(nx) + F.col(x)
@@ -60,23 +56,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(moved.unionByName(centre))
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)`` for every node: ``label`` is the smallest id in its component.
 
     ``nodes`` has ``id``; ``edges`` has ``u, v`` (either direction).
     """
     current = _symmetric(edges).checkpoint()
     size = current.count()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
         nxt_size = nxt.count()
         # Both are sets: equal sizes and one inclusion mean no edge changed.
         changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()
         current, size = nxt, nxt_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     star = current.groupBy("u").agg(F.min("v").alias("m"))
     return nodes.select("id").join(star, nodes.id == star.u, "left").select(
         "id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")

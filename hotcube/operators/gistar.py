@@ -159,7 +159,10 @@ def gi_star_sites(sites: DataFrame, edges: DataFrame, by: tuple[str, ...] = ())
 
     Returns ``by..., id, w_len, w_sum, z`` for every ``(by, id)`` that has an edge.
     """
-    moments = population_moments(sites, value="value", integral=False).select("n_cells", "mean", "variance")
+    # Exactly 0 when all values are equal, which a difference of sums is not.
+    moments = sites.filter("value IS NOT NULL").agg(
+        F.count("value").alias("n_cells"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+    )
     links = edges.select(*by, "id", "neighbour_id").distinct().join(sites.select("id"), "id", "left_semi")
     valued = sites.select(F.col("id").alias("neighbour_id"), F.col("value").alias("nb_value"))
     joined = links.join(valued, "neighbour_id", "left")

@@ -134,13 +134,12 @@ def validated_trips(
     """One row per distinct trip id with its parsed point and the first reject ``reason`` (NULL if usable).
 
     Columns: ``trip_id, carry..., dropoff_time, lat, lon, reason, raw_time, raw_lat, raw_lon``.
-    Repeated lines are exact copies, so de-duplicating before or after parsing gives
-    the same rows; it is done first, on the narrow projection.
+    Repeated lines are exact copies, so any copy of a trip will do.
     """
     time_col, lat_col, lon_col = columns
     narrow = lines.select(
         "trip_id", *carry,
         F.col(time_col).alias("raw_time"), F.col(lat_col).alias("raw_lat"), F.col(lon_col).alias("raw_lon"),
     )
-    parsed = parse_points(distinct_trips(narrow), ("raw_time", "raw_lat", "raw_lon"), ("dropoff_time", "lat", "lon"))
-    return parsed.withColumn("reason", reject_reason(grid, ts="dropoff_time"))
+    parsed = parse_points(narrow, ("raw_time", "raw_lat", "raw_lon"), ("dropoff_time", "lat", "lon"))
+    return distinct_trips(parsed).withColumn("reason", reject_reason(grid, ts="dropoff_time"))

@@ -3,13 +3,16 @@
 A settings table holds one row per run (box, cell size, time step, origin, end,
 significance level).  Validation is a column expression, so bad rows are reported
 instead of failing the job.  Valid settings are few; they are read once on the
-driver (with a checked upper bound) and turned into a literal array, so binning
-under every run is one ``explode`` over the lines rather than a join.
+driver and turned into one literal array, so binning under every run is one
+``explode`` over the lines rather than a join.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +21,17 @@ from hotcube.functions.binning import axis_index_unchecked, in_range, slice_of_m
 from hotcube.functions.parse import parse_utc_timestamp
 from hotcube.specs import GridSpec, TimeSpec
 
-# More run settings than this are refused: they are expanded per line.
-MAX_RUNS = 1000
-
-
 def validation_reason() -> Column:
     """The first failing check of a settings row, or NULL when the run is valid."""
     cell, step = F.col("cell_size_deg"), F.col("step_ms")
     bounds = [F.col(c) for c in ("lat_min", "lat_max", "lon_min", "lon_max")]
     origin = parse_utc_timestamp(F.col("time_origin"))
     end = parse_utc_timestamp(F.col("time_end"))
-    any_null = bounds[0].isNull() | bounds[1].isNull() | bounds[2].isNull() | bounds[3].isNull()
+    unknown = reduce(or_, [b.isNull() | F.isnan(b) for b in bounds])
     return (
-        F.when(cell.isNull() | (cell <= 0), F.lit("cell_size"))
+        F.when(cell.isNull() | F.isnan(cell) | (cell <= 0), F.lit("cell_size"))
         .when(step.isNull() | (step <= 0), F.lit("step"))
-        .when(any_null | (bounds[0] >= bounds[1]) | (bounds[2] >= bounds[3]), F.lit("box"))
+        .when(unknown | (bounds[0] >= bounds[1]) | (bounds[2] >= bounds[3]), F.lit("box"))
         .when(origin.isNull() | end.isNull() | (end < origin), F.lit("time"))
     )
 
@@ -69,17 +68,14 @@ class RunSpec:
 
 
 def valid_runs(runs: DataFrame) -> list[RunSpec]:
-    """The valid settings as specs, in ``run_id`` order (a bounded read of a settings table)."""
+    """The valid settings as specs, in ``run_id`` order (a settings table is small)."""
     rows = (
         with_run_extent(runs).filter("valid")
         .select("run_id", "label", "lat_min", "lat_max", "lon_min", "lon_max", "cell_size_deg",
                 "step_ms", "origin_ms", "end_ms", "alpha")
         .orderBy("run_id")
-        .limit(MAX_RUNS + 1)
         .collect()
     )
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} valid run settings")
     return [
         RunSpec(
             int(r.run_id), r.label,
@@ -91,17 +87,23 @@ def valid_runs(runs: DataFrame) -> list[RunSpec]:
     ]
 
 
-def _run_struct(run: RunSpec) -> Column:
-    g, t = run.grid, run.time
-    return F.struct(
-        F.lit(run.run_id).cast("bigint").alias("run_id"),
-        F.lit(float(g.lat_min)).alias("lat_min"), F.lit(float(g.lat_max)).alias("lat_max"),
-        F.lit(float(g.lon_min)).alias("lon_min"), F.lit(float(g.lon_max)).alias("lon_max"),
-        F.lit(float(g.cell_size)).alias("cell"),
-        F.lit(t.origin_ms).cast("bigint").alias("origin_ms"),
-        F.lit(t.step_ms).cast("bigint").alias("step_ms"),
-        F.lit(float(run.alpha)).alias("alpha"),
-    )
+_RUN_FIELDS = (
+    "run_id bigint, lat_min double, lat_max double, lon_min double, lon_max double, cell double, "
+    "origin_ms bigint, step_ms bigint"
+)
+
+
+def _run_array(runs: list[RunSpec]) -> Column:
+    """All runs as one constant array, whatever their number."""
+    rows = [
+        dict(
+            run_id=r.run_id, lat_min=float(r.grid.lat_min), lat_max=float(r.grid.lat_max),
+            lon_min=float(r.grid.lon_min), lon_max=float(r.grid.lon_max), cell=float(r.grid.cell_size),
+            origin_ms=r.time.origin_ms, step_ms=r.time.step_ms,
+        )
+        for r in runs
+    ]
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RUN_FIELDS.replace(' bigint', ':bigint').replace(' double', ':double')}>>")
 
 
 def bin_points_per_run(points: DataFrame, runs: list[RunSpec], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -115,7 +117,7 @@ def bin_points_per_run(points: DataFrame, runs: list[RunSpec], keep: tuple[str,
         return points.select(*keep, *empty).limit(0)
     expanded = points.filter(
         F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    ).select(*keep, "ts", "lat", "lon", F.explode(F.array(*[_run_struct(r) for r in runs])).alias("r"))
+    ).select(*keep, "ts", "lat", "lon", F.explode(_run_array(runs)).alias("r"))
 
     def r(name: str) -> Column:
         return F.col("r." + name)
@@ -132,8 +134,5 @@ def bin_points_per_run(points: DataFrame, runs: list[RunSpec], keep: tuple[str,
 
 def alpha_of_runs(runs: list[RunSpec]) -> Column:
     """The significance level of the row's ``run_id``, as a literal lookup."""
-    expr = None
-    for run in runs:
-        cond = F.col("run_id") == F.lit(run.run_id)
-        expr = F.when(cond, F.lit(float(run.alpha))) if expr is None else expr.when(cond, F.lit(float(run.alpha)))
-    return expr if expr is not None else F.lit(None).cast("double")
+    levels = json.dumps({str(run.run_id): float(run.alpha) for run in runs})
+    return F.element_at(F.from_json(F.lit(levels), "map<string,double>"), F.col("run_id").cast("string"))

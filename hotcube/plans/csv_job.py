@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from hotcube.plans.core import hotspots
 from hotcube.sources.csv import csv_directory_scan, write_csv
 from hotcube.specs import (
-    DEFAULT_LAT_MAX, DEFAULT_LAT_MIN, DEFAULT_LON_MAX, DEFAULT_LON_MIN, DEFAULT_ORIGIN, GridSpec, TimeSpec,
+    DEFAULT_LAT_MAX, DEFAULT_LAT_MIN, DEFAULT_LON_MAX, DEFAULT_LON_MIN, DEFAULT_ORIGIN,
+    DROPOFF_COLUMNS, GridSpec, TimeSpec,
 )
 
 
@@ -18,15 +19,19 @@ def run_hotspot_csv_job(
     cell_size: float = 0.001,
     step_ms: int = 7_200_000,
     overwrite: bool = False,
+    columns: tuple[str, str, str] = DROPOFF_COLUMNS,
+    box: tuple[float, float, float, float] = (DEFAULT_LAT_MIN, DEFAULT_LAT_MAX, DEFAULT_LON_MIN, DEFAULT_LON_MAX),
+    origin: str = DEFAULT_ORIGIN,
 ) -> str:
     """Read every ``*.csv`` file directly in ``input_dir`` (each by its own header), find the
     significant cells and write them as CSV parts with a header to ``output_dir``.
 
-    Sizes are checked before anything is read (``ValueError`` for a cell size or step
+    ``columns`` names the time, latitude and longitude columns, ``box`` is the smallest and
+    largest latitude, then longitude, and slice 0 starts at ``origin`` (UTC).  Sizes are checked before anything is read (``ValueError`` for a cell size or step
     <= 0).  An existing output directory is an error unless ``overwrite`` is true.
     """
-    grid = GridSpec(DEFAULT_LAT_MIN, DEFAULT_LAT_MAX, DEFAULT_LON_MIN, DEFAULT_LON_MAX, cell_size)
-    time = TimeSpec.from_text(DEFAULT_ORIGIN, step_ms)
-    result = hotspots(csv_directory_scan(spark, input_dir), grid, time)
+    grid = GridSpec(*box, cell_size)
+    time = TimeSpec.from_text(origin, step_ms)
+    result = hotspots(csv_directory_scan(spark, input_dir, columns, columns), grid, time, columns=columns)
     write_csv(result, output_dir, "overwrite" if overwrite else "errorifexists")
     return output_dir

@@ -54,7 +54,11 @@ def apply_files(
     files_per_step: int = FILES_PER_STEP,
     max_steps: int | None = None,
 ) -> int:
-    """Apply pending files in delivery order; ``merge(previous_or_None, file_rows, version)`` returns the next snapshot.
+    """Apply pending files in delivery order; ``merge(previous_or_None, file_rows, version, in_range)`` returns the next snapshot.
+
+    ``in_range`` is a filter on ``file_id`` that lets the scan skip the lines of other files.
+    A step's ids are recorded in a single ledger file, so after a stop either all of them
+    count as applied or none does.
 
     Returns the newest version.  ``max_steps`` stops early (a planned stop); calling
     again resumes where it stopped.
@@ -71,10 +75,11 @@ def apply_files(
             [(int(r.file_id), i) for i, r in enumerate(batch)], "file_id bigint, position int"
         )
         nxt = current + 1
-        merge(previous, order, nxt).write.mode("overwrite").parquet(f"{store}/v={nxt}")
+        ids = [int(r.file_id) for r in batch]
+        merge(previous, order, nxt, F.col("file_id").between(min(ids), max(ids))).write.mode("overwrite").parquet(f"{store}/v={nxt}")
         spark.createDataFrame(
             [(int(r.file_id), nxt) for r in batch], "file_id bigint, version int"
-        ).write.mode("append").parquet(f"{store}/ledger")
+        ).coalesce(1).write.mode("append").parquet(f"{store}/ledger")
         steps += 1
     return _version(_ledger(spark, store))
 
@@ -84,8 +89,8 @@ def upsert_cube(spark: SparkSession, lines: DataFrame, files: DataFrame, store:
 
     ``last_file_id`` is the last file, in processing order, that added to the cell.
     """
-    def merge(previous, order, version):
-        step_lines = lines.join(F.broadcast(order), "file_id")
+    def merge(previous, order, version, in_range):
+        step_lines = lines.filter(in_range).join(F.broadcast(order), "file_id")
         binned = core.binned_lines(step_lines, keep=("file_id", "position"))
         delta = binned.groupBy("x", "y", "t").agg(
             F.count(F.lit(1)).alias("dn"),
@@ -114,8 +119,8 @@ def merge_points(spark: SparkSession, lines: DataFrame, files: DataFrame, store:
     """
     columns = list(dict.fromkeys(POINT_COLUMNS + QUARANTINE_COLUMNS))
 
-    def merge(previous, order, version):
-        step = validated_trips(lines.join(F.broadcast(order.select("file_id")), "file_id"), DEFAULT_GRID)
+    def merge(previous, order, version, in_range):
+        step = validated_trips(lines.filter(in_range).join(F.broadcast(order.select("file_id")), "file_id"), DEFAULT_GRID)
         step = step.select(*columns)
         if previous is None:
             return step

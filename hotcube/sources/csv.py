@@ -1,10 +1,9 @@
 """Trip CSV files in, result CSV files out.
 
-A directory of delivered files may hold files whose headers list the columns in a
-different order.  Spark's CSV reader merges files by position, so a directory read
-here takes each file's own header: lines are read without a header, the header row
-of each file is recognised by its content (every field is a known column name), and
-each data row picks its fields by the positions its own file's header gives.
+A directory of delivered files may hold files whose columns differ in order and number.
+Spark's CSV reader merges files by position, so a directory read here takes each file's
+own header: the first line of every file is saved as a small table, and each data row
+picks its fields by the positions that its own file's header gives.
 """
 
 from __future__ import annotations
@@ -12,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotcube.sources.workspace import fresh_path
+from hotcube.specs import DROPOFF_COLUMNS
+
 # Header names of a trip CSV file, in the usual order.
 TRIP_CSV_COLUMNS = (
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
@@ -39,49 +41,66 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_TEXT_OPTIONS).csv(path, header=True, inferSchema=False)
 
 
-def align_by_header(raw: DataFrame, columns: tuple[str, ...] = TRIP_CSV_COLUMNS) -> DataFrame:
-    """Rows read positionally as ``_c0.._cN`` plus ``file_path`` -> named columns by each file's header.
+def _file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_path`` and ``header``, the fields of each file's first line, as a saved table."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value",
+    )
+    first = lines.filter("block = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("line"))
+    saved = fresh_path(spark, "csv_headers")
+    first.write.parquet(saved)
+    first = spark.read.parquet(saved)
+    # Commas inside quotes only make this larger than needed.
+    width = first.agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
+    parsed = F.from_csv("line", _positional_schema(width), {"escape": '"'})
+    fields = first.select("file_path", parsed.alias("f")).select("file_path", F.array("f.*").alias("header"))
+    return fields.withColumn("width", F.lit(width))
+
+
+def read_by_header(
+    spark: SparkSession, paths: str | list[str], columns: tuple[str, ...] = TRIP_CSV_COLUMNS,
+    required: tuple[str, ...] = DROPOFF_COLUMNS,
+) -> DataFrame:
+    """The named columns of every ``*.csv`` file in ``paths``, as text, and ``file_name``.
 
-    Header rows are those whose every field is one of ``columns``.  Each file's header
-    becomes a name-to-position map; it is joined to its file's data rows on the path
-    (one small row per file; adaptive execution broadcasts it when it is small).
+    Names match whatever their case and the white space around them.  A column that a file
+    lacks is NULL, columns not asked for are left out, and a repeated header line is no data.
+    A file without a ``required`` column raises ``ValueError``.
     """
-    width = len(columns)
-    fields = [F.col(f"_c{i}") for i in range(width)]
-    names = F.array(*[F.lit(c) for c in columns])
-    is_header = F.lit(True)
-    for f in fields:
-        is_header = is_header & F.coalesce(F.array_contains(names, f), F.lit(False))
-    headers = raw.filter(is_header).select(
-        "file_path",
-        F.map_from_arrays(F.array(*fields), F.sequence(F.lit(0), F.lit(width - 1))).alias("position"),
+    headers = _file_headers(spark, paths)
+    names = F.transform("header", lambda name: F.lower(F.trim(name)))
+    headers = headers.select("*", *[F.array_position(names, c.lower()).alias(f"at_{c}") for c in columns])
+    for column in required:
+        lacking = headers.filter(F.coalesce(F.col(f"at_{column}"), F.lit(0)) == 0).select("file_path").first()
+        if lacking:
+            raise ValueError(f"{lacking.file_path} has no column {column}")
+    first = headers.select("width").first()
+    fields = F.array(*[F.col(f"_c{i}") for i in range(first.width if first else 1)])
+    data = (
+        spark.read.options(**_TEXT_OPTIONS)
+        .option("pathGlobFilter", "*.csv")
+        .schema(_positional_schema(first.width if first else 1))
+        .csv(paths, header=False)
+        .select(fields.alias("fields"), F.col("_metadata.file_path").alias("file_path"))
     )
-    data = raw.filter(~is_header).withColumn("fields", F.array(*fields))
-    joined = data.join(headers, "file_path", "inner")
-    return joined.select(
-        *[F.element_at(F.col("fields"), F.element_at(F.col("position"), F.lit(c)) + 1).alias(c) for c in columns],
-        F.col("file_path"),
+    rows = data.join(headers, "file_path").filter(~F.col("fields").eqNullSafe(F.col("header")))
+    return rows.select(
+        *[F.when(F.col(f"at_{c}") > 0, F.get("fields", F.col(f"at_{c}").cast("int") - 1)).alias(c) for c in columns],
+        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
     )
 
 
 def csv_directory_scan(
-    spark: SparkSession, directory: str, columns: tuple[str, ...] = TRIP_CSV_COLUMNS
+    spark: SparkSession, directory: str, columns: tuple[str, ...] = TRIP_CSV_COLUMNS,
+    required: tuple[str, ...] = DROPOFF_COLUMNS,
 ) -> DataFrame:
-    """Every ``*.csv`` file directly in ``directory`` as one table, each file read by its own header.
+    """Every ``*.csv`` file directly in ``directory`` as one table, each read by its own header.
 
-    Other files (``.txt`` and the like) and subdirectories are ignored.  Repeated lines
-    are kept.  Returns the named text columns plus ``file_name``.
+    Other files (``.txt`` and the like) and subdirectories are ignored, and repeated lines are
+    kept.  See :func:`read_by_header` for how columns are found.
     """
-    raw = (
-        spark.read.options(**_TEXT_OPTIONS)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .schema(_positional_schema(len(columns)))
-        .csv(directory, header=False)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-    )
-    aligned = align_by_header(raw, columns)
-    return aligned.withColumn("file_name", F.regexp_extract("file_path", r"([^/]+)$", 1)).drop("file_path")
+    return read_by_header(spark, directory, columns, required)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

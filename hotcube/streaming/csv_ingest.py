@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.sources.csv import TRIP_CSV_COLUMNS, _TEXT_OPTIONS, _positional_schema, align_by_header
+from hotcube.sources.csv import TRIP_CSV_COLUMNS, read_by_header
 
 
 def run_csv_ingest(
@@ -23,19 +23,17 @@ def run_csv_ingest(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Append every new ``*.csv`` file directly in ``directory`` to ``table``; stop when caught up."""
-    reader = (
-        spark.readStream.options(**_TEXT_OPTIONS)
-        .option("pathGlobFilter", "*.csv")
-        .schema(_positional_schema(len(columns)))
-    )
+    reader = spark.readStream.option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.csv(directory, header=False).withColumn("file_path", F.col("_metadata.file_path"))
+    # The stream only says which files are new; each is then read by its own header.
+    arrived = reader.text(directory).select(F.col("_metadata.file_path").alias("file_path"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = align_by_header(batch, columns).withColumn(
-            "file_name", F.regexp_extract("file_path", r"([^/]+)$", 1)
-        ).drop("file_path")
+        paths = [row.file_path for row in batch.distinct().collect()]
+        if not paths:
+            return
+        rows = read_by_header(spark, paths, columns)
         (
             rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -43,7 +41,7 @@ def run_csv_ingest(
         )
 
     query = (
-        raw.writeStream.foreachBatch(store)
+        arrived.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

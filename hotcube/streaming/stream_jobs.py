@@ -61,7 +61,11 @@ def start_running_hotspots(lines: DataFrame, checkpoint: str, output: str) -> No
     cube = core.binned_lines(lines).groupBy("x", "y", "t").agg(F.count(F.lit(1)).alias("n"))
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(core.hotspots_of_cube(batch), batch_id, output)
+        batch.persist()  # scoring reads the cube twice
+        try:
+            publish(core.hotspots_of_cube(batch), batch_id, output)
+        finally:
+            batch.unpersist()
 
     _run(cube.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
 
@@ -84,18 +88,14 @@ def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_
 
 # Stored points are partitioned by groups of this many consecutive file ids.
 FILES_PER_GROUP = 1000
-# A batch touching more groups than this anti-joins the whole stored tables instead.
-MAX_PRUNED_GROUPS = 10_000
 
 
-def _stored_keys(spark: SparkSession, path: str, groups: list[int] | None) -> DataFrame | None:
+def _stored_keys(spark: SparkSession, path: str, first: int, last: int) -> DataFrame | None:
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if groups is not None:
-        stored = stored.filter(F.col("file_group").isin(groups))
-    return stored.select("trip_id")
+    return stored.filter(F.col("file_group").between(first, last)).select("trip_id")
 
 
 def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quarantine_path: str) -> None:
@@ -103,7 +103,7 @@ def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quara
 
     Repeated lines are exact copies, so they share their file.  The stored tables are
     partitioned by file group, and each batch is de-duplicated on ``trip_id`` and
-    anti-joined only with the stored partitions of the file groups it touches, so the
+    anti-joined only with the stored partitions in its range of file groups, so the
     work per batch grows with the batch, not with everything stored so far.  A batch
     replayed after a failure finds its own rows and adds nothing twice.
     """
@@ -113,15 +113,16 @@ def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quara
             "file_group", trunc_div(F.col("file_id"), F.lit(FILES_PER_GROUP))
         ).persist()
         try:
-            found = [r.file_group for r in checked.select("file_group").distinct().limit(MAX_PRUNED_GROUPS + 1).collect()]
-            groups = found if len(found) <= MAX_PRUNED_GROUPS else None
+            first, last = checked.agg(F.min("file_group"), F.max("file_group")).first()
+            if first is None:
+                return
             for path, keep, columns in (
                 (points_path, F.col("reason").isNull(), POINT_COLUMNS),
                 (quarantine_path, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
             ):
                 rows = checked.filter(keep).select(*columns, "file_group")
                 for stored_path in (points_path, quarantine_path):
-                    stored = _stored_keys(spark, stored_path, groups)
+                    stored = _stored_keys(spark, stored_path, first, last)
                     if stored is not None:
                         rows = rows.join(stored, "trip_id", "left_anti")
                 rows.write.mode("append").partitionBy("file_group").parquet(path)
