@@ -33,14 +33,6 @@ def axis_index(value: Column, lo: float, hi: float, size: float) -> Column:
     return F.when(in_range(value, lo, hi), axis_index_unchecked(value, lo, size))
 
 
-def lat_index(lat: Column, grid: GridSpec) -> Column:
-    return axis_index(lat, grid.lat_min, grid.lat_max, grid.cell_size)
-
-
-def lon_index(lon: Column, grid: GridSpec) -> Column:
-    return axis_index(lon, grid.lon_min, grid.lon_max, grid.cell_size)
-
-
 def in_box(lat: Column, lon: Column, grid: GridSpec) -> Column:
     """Both coordinates non-null and inside the closed box."""
     return (

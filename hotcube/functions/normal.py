@@ -60,12 +60,6 @@ def upper_tail_abs(a: Column) -> Column:
     return F.when(a < _lit(CF_FROM), rational).otherwise(fraction)
 
 
-def normal_cdf(z: Column) -> Column:
-    """``Phi(z)``, the standard normal distribution function."""
-    q = upper_tail_abs(F.abs(z))
-    return F.when(z < 0, q).otherwise(_lit(1.0) - q)
-
-
 def normal_tails(z: Column, mu: float = 0.0, sigma: float = 1.0) -> tuple[Column, Column]:
     """``(P(X <= z), P(X > z))`` for ``X ~ N(mu, sigma^2)``; each tail keeps its relative accuracy."""
     if not sigma > 0:

@@ -11,16 +11,26 @@ the lineage.  At convergence every component is a star around its smallest node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcube.functions.binning import trunc_div
 from hotcube.operators.neighbours import OFFSETS
 
-def packed_id(x: str, y: str, t: str, nx: int, ny: int):
+
+def packed_id(x: str, y: str, t: str, nx: int, ny: int) -> Column:
     """A BIGINT that orders cells by ``(t, y, x)`` for ``0 <= x < nx`` and ``0 <= y < ny``."""
     return (F.col(t) * F.lit(ny) + F.col(y)) * F.lit(nx) + F.col(x)
 
 
+def unpacked_id(packed: Column, nx: int, ny: int) -> tuple[Column, Column, Column]:
+    """``x, y, t`` of a :func:`packed_id`; slices before the origin have a negative ``t``."""
+    x = F.pmod(packed, F.lit(nx).cast("bigint"))
+    row = trunc_div(packed - x, F.lit(nx))
+    y = F.pmod(row, F.lit(ny).cast("bigint"))
+    return x, y, trunc_div(row - y, F.lit(ny))
+
+
 def touching_edges(cells: DataFrame) -> DataFrame:
     """Ordered pairs ``(u, v)`` of distinct touching cells; ``cells`` has ``id, x, y, t``."""
     shifts = F.explode(F.array(*[

@@ -192,59 +192,3 @@ def far_volume_classes(max_x: int, max_y: int, max_t: int) -> dict[int, int]:
             for st, ct in spans(max_t).items():
                 volumes[sx * sy * st] = volumes.get(sx * sy * st, 0) + cx * cy * ct
     return volumes
-
-
-def gi_star_dense_significant(
-    spark, cube: DataFrame, max_x: int, max_y: int, max_t: int, alpha: float, drop_zero_p: bool = True
-) -> DataFrame:
-    """The cells of :func:`gi_star_dense` whose rounded p is in ``(0, alpha]``, without scoring the whole raster.
-
-    Cells next to an occupied cell are scored from the scattered sums.  Every other
-    cell has ``n = 0`` and ``w_sum = 0``, so its z depends only on its clipped volume
-    ``W``; those few scores are computed from the moments, and only the classes that
-    pass the filter are generated (in parallel) and returned.  Nothing is dropped: a
-    passing class is emitted whole, however large.
-
-    Returns ``x, y, t, n, w_len, w_sum, zscore, pvalue``.
-    """
-    inside = cube.filter(inside_extent(max_x, max_y, max_t))
-    n_domain = (max_x + 1) * (max_y + 1) * (max_t + 1)
-    moments = _dense_moments(inside, n_domain)
-
-    def rounded(df: DataFrame) -> DataFrame:
-        z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
-        scored = with_p(with_row(df, moments).withColumn("z", z))
-        out = scored.select(
-            "x", "y", "t", "n", "w_len", "w_sum",
-            F.round("z", 4).alias("zscore"), F.round("p", 4).alias("pvalue"),
-        )
-        keep = F.col("zscore").isNotNull() & (F.col("pvalue") <= F.lit(float(alpha)))
-        if drop_zero_p:
-            keep = keep & (F.col("pvalue") > 0)
-        return out.filter(keep)
-
-    near = neighbourhood_sums(inside, keep_empty=True).filter(inside_extent(max_x, max_y, max_t))
-    near = clipped_bounds(
-        near.select("x", "y", "t", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "w_sum"),
-        max_x, max_y, max_t,
-    ).select("x", "y", "t", "n", "w_len", "w_sum")
-    result = rounded(near)
-
-    # Score each volume class of the far cells once, from the one-row moments.
-    classes = spark.createDataFrame(
-        [(v,) for v in sorted(far_volume_classes(max_x, max_y, max_t))], "w_len bigint"
-    ).select(
-        F.lit(None).cast("bigint").alias("x"), F.lit(None).cast("bigint").alias("y"),
-        F.lit(None).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("n"),
-        "w_len", F.lit(0).cast("bigint").alias("w_sum"),
-    )
-    passing = [int(r.w_len) for r in rounded(classes).select("w_len").collect()]
-    if passing:
-        far = clipped_bounds(domain_cells(spark, max_x, max_y, max_t), max_x, max_y, max_t)
-        far = far.filter(F.col("w_len").isin(passing)).join(
-            near.select("x", "y", "t"), ["x", "y", "t"], "left_anti"
-        ).select(
-            "x", "y", "t", F.lit(0).cast("bigint").alias("n"), "w_len", F.lit(0).cast("bigint").alias("w_sum")
-        )
-        result = result.unionByName(rounded(far))
-    return result

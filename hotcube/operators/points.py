@@ -17,7 +17,6 @@ from hotcube.specs import DROPOFF_COLUMNS, GridSpec, TimeSpec
 BAD_TIME = "bad_time"
 BAD_COORDINATES = "bad_coordinates"
 OUTSIDE_BOX = "outside_box"
-REJECT_REASONS = (BAD_TIME, BAD_COORDINATES, OUTSIDE_BOX)
 
 
 def parse_points(

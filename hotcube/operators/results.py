@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-RESULT_COLUMNS = ("cell_x", "cell_y", "time_step", "zscore", "pvalue")
-
 
 def format_result(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename ``x, y, t`` and round z and p half-up to 4 decimals.

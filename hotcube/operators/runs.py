@@ -10,6 +10,7 @@ driver and turned into one literal array, so binning under every run is one
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -21,6 +22,9 @@ from hotcube.functions.binning import axis_index_unchecked, in_range, slice_of_m
 from hotcube.functions.parse import parse_utc_timestamp
 from hotcube.specs import GridSpec, TimeSpec
 
+log = logging.getLogger(__name__)
+
+
 def validation_reason() -> Column:
     """The first failing check of a settings row, or NULL when the run is valid."""
     cell, step = F.col("cell_size_deg"), F.col("step_ms")
@@ -68,14 +72,20 @@ class RunSpec:
 
 
 def valid_runs(runs: DataFrame) -> list[RunSpec]:
-    """The valid settings as specs, in ``run_id`` order (a settings table is small)."""
+    """The valid settings as specs, in ``run_id`` order (a settings table is small).
+
+    Rejected settings are logged as warnings with their reason.
+    """
     rows = (
-        with_run_extent(runs).filter("valid")
-        .select("run_id", "label", "lat_min", "lat_max", "lon_min", "lon_max", "cell_size_deg",
+        with_run_extent(runs)
+        .select("reason", "run_id", "label", "lat_min", "lat_max", "lon_min", "lon_max", "cell_size_deg",
                 "step_ms", "origin_ms", "end_ms", "alpha")
         .orderBy("run_id")
         .collect()
     )
+    for r in rows:
+        if r.reason:
+            log.warning("run %s is left out: invalid %s", r.run_id, r.reason)
     return [
         RunSpec(
             int(r.run_id), r.label,
@@ -83,7 +93,7 @@ def valid_runs(runs: DataFrame) -> list[RunSpec]:
             TimeSpec(int(r.origin_ms), int(r.step_ms), int(r.end_ms)),
             float(r.alpha),
         )
-        for r in rows
+        for r in rows if not r.reason
     ]
 
 

@@ -5,39 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.operators.components import component_labels, packed_id, touching_edges
+from hotcube.operators.components import component_labels, packed_id, touching_edges, unpacked_id
 from hotcube.plans import core
 from hotcube.sources.tables import trip_records
 from hotcube.specs import DEFAULT_GRID
 
 
-def cluster_hot_cells(result: DataFrame, nx: int, ny: int) -> DataFrame:
+def cluster_hot_cells(result: DataFrame, nx: int, ny: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Group hot result rows (``zscore > 0``) into clusters of touching cells.
 
-    Returns ``cell_x, cell_y, time_step, cluster_x, cluster_y, cluster_t, cluster_size``;
-    the label is the member that is smallest by ``(time_step, cell_y, cell_x)``.
+    Returns ``cell_x, cell_y, time_step, cluster_x, cluster_y, cluster_t, cluster_size`` and
+    the columns of ``result`` named in ``keep``; the label is the member that is smallest by
+    ``(time_step, cell_y, cell_x)``.
     """
     hot = result.filter(F.col("zscore") > 0).select(
-        F.col("cell_x").alias("x"), F.col("cell_y").alias("y"), F.col("time_step").alias("t")
+        F.col("cell_x").alias("x"), F.col("cell_y").alias("y"), F.col("time_step").alias("t"), *keep
     )
     # The hot cells feed several rounds and joins: materialize them once.
     nodes = hot.withColumn("id", packed_id("x", "y", "t", nx, ny)).checkpoint()
     labels = component_labels(nodes.select("id"), touching_edges(nodes))
     labelled = nodes.join(labels, "id")
-    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    heads = labelled.select(
-        F.col("id").alias("label"), F.col("x").alias("cluster_x"),
-        F.col("y").alias("cluster_y"), F.col("t").alias("cluster_t"),
-    )
-    return labelled.join(sizes, "label").join(heads, "label").select(
+    # Written first, so that adaptive execution can broadcast the sizes or split a giant cluster's members.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    cluster_x, cluster_y, cluster_t = unpacked_id(F.col("label"), nx, ny)
+    return labelled.join(sizes, "label").select(
         F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
-        "cluster_x", "cluster_y", "cluster_t", "cluster_size",
+        cluster_x.alias("cluster_x"), cluster_y.alias("cluster_y"), cluster_t.alias("cluster_t"),
+        "cluster_size", *keep,
     )
 
 
-def _clusters(spark: SparkSession, folder: str) -> DataFrame:
-    result = core.hotspots(trip_records(spark, folder))
-    return cluster_hot_cells(result, DEFAULT_GRID.max_x + 1, DEFAULT_GRID.max_y + 1)
+def _clusters(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    result = core.significant_cells(core.cube_of_lines(trip_records(spark, folder)), keep=("n",))
+    return cluster_hot_cells(result, DEFAULT_GRID.max_x + 1, DEFAULT_GRID.max_y + 1, keep)
 
 
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,16 +47,7 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotspot_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cluster of hot cells: members, trips, peak score and extent."""
-    lines = trip_records(spark, folder)
-    members = _clusters(spark, folder)
-    cube = core.cube_of_lines(lines).select(
-        F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"), "n"
-    )
-    scores = core.hotspots(lines).select("cell_x", "cell_y", "time_step", "zscore")
-    rows = members.join(cube, ["cell_x", "cell_y", "time_step"], "left").join(
-        scores, ["cell_x", "cell_y", "time_step"], "left"
-    )
-    return rows.groupBy("cluster_x", "cluster_y", "cluster_t").agg(
+    return _clusters(spark, folder, keep=("n", "zscore")).groupBy("cluster_x", "cluster_y", "cluster_t").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("n").cast("bigint").alias("trips"),
         F.max("zscore").alias("peak_zscore"),
@@ -66,16 +57,15 @@ def hotspot_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("duration_steps", F.col("t_max") - F.col("t_min") + 1)
 
 
-def cluster_tracks(members: DataFrame, scores: DataFrame) -> DataFrame:
+def cluster_tracks(members: DataFrame) -> DataFrame:
     """Follow each cluster through time: first, peak and last slice and the drift of its centre.
 
-    ``members`` is :func:`cluster_hot_cells` output and ``scores`` the hot-spot rows. The
+    ``members`` is :func:`cluster_hot_cells` output that keeps ``zscore``. The
     centre of a slice is the mean cell of the cluster's members in that slice; the drift
     is the move of that centre, in cells, from the first slice to the last.
     """
-    rows = members.join(scores.select("cell_x", "cell_y", "time_step", "zscore"), ["cell_x", "cell_y", "time_step"])
     label = ["cluster_x", "cluster_y", "cluster_t"]
-    per_slice = rows.groupBy(*label, "time_step").agg(
+    per_slice = members.groupBy(*label, "time_step").agg(
         F.avg("cell_x").alias("cx"), F.avg("cell_y").alias("cy"), F.max("zscore").alias("slice_peak"),
     )
     ends = per_slice.groupBy(*label).agg(
@@ -98,5 +88,4 @@ def cluster_tracks(members: DataFrame, scores: DataFrame) -> DataFrame:
 
 def hotspot_cluster_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster of hot cells: when it starts, peaks and ends, and how far its centre moves."""
-    lines = trip_records(spark, folder)
-    return cluster_tracks(_clusters(spark, folder), core.hotspots(lines))
+    return cluster_tracks(_clusters(spark, folder, keep=("zscore",)))

@@ -46,6 +46,17 @@ def cube_of_lines(
     return space_time_cube(binned_lines(lines, grid, time, columns, filter_lat_min))
 
 
+def significant_cells(
+    cube: DataFrame,
+    variance: str = SAMPLE,
+    alpha: float = 0.05,
+    drop_zero_p: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Significant cells of a cube in the result layout, in no order; ``keep`` carries columns of the cube."""
+    return significance_filter(format_result(gi_star(cube, variance=variance), keep), alpha, drop_zero_p)
+
+
 def hotspots_of_cube(
     cube: DataFrame,
     variance: str = SAMPLE,
@@ -53,8 +64,7 @@ def hotspots_of_cube(
     drop_zero_p: bool = True,
 ) -> DataFrame:
     """Significant cells of a cube in the result layout, best first."""
-    scored = gi_star(cube, variance=variance)
-    return sort_by_zscore(significance_filter(format_result(scored), alpha, drop_zero_p))
+    return sort_by_zscore(significant_cells(cube, variance, alpha, drop_zero_p))
 
 
 def hotspots(

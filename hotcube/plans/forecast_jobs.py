@@ -1,14 +1,15 @@
 """Next-slice drop-off counts per cell, learnt from earlier slices and neighbouring cells.
 
-Every occupied cell ``(x, y, t)`` of the district run gives one example: its own
-count, the total of its eight spatial neighbours in the same slice and its own count
-in the previous slice predict its count in the next slice (0 when empty).  All three
-features and the label come from one scatter of the cube (each cell sends its count
-to the keys that need it) and one group-by, with no self-joins.
+A cell ``(x, y, t)`` of the district run is an example when it, one of its eight spatial
+neighbours or the same place in the previous slice has a count: those three counts
+predict its count in the next slice (0 when empty).  All features and the label come
+from one scatter of the cube (each cell sends its count to the keys that need it) and
+one group-by, with no self-joins.
 
 The model is ordinary least squares fitted from the normal equations: the sums
-``X'X`` and ``X'y`` are one distributed aggregate over the training slices (the
-earlier 80% of the axis), and only that 4 x 4 system is solved on the driver.
+``X'X`` and ``X'y`` are one distributed aggregate over the examples whose next slice is
+in the earlier 80% of the axis, and only that 4 x 4 system is solved on the driver.
+The newest slice with counts has no next one yet; its examples are the forecast proper.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.operators.cube import space_time_cube
+from hotcube.operators.gistar import inside_extent
 from hotcube.operators.points import parse_points
 from hotcube.operators.runs import bin_points_per_run, valid_runs
 from hotcube.sources.tables import grid_runs, trip_records
@@ -35,7 +37,7 @@ def _roles():
 
 
 def forecast_examples(cube: DataFrame) -> DataFrame:
-    """``x, y, t, n, neighbours, previous, next_n`` for every occupied cell of ``cube(x, y, t, n)``."""
+    """``x, y, t, n, neighbours, previous, next_n`` for every cell of ``cube(x, y, t, n)`` with a count to learn from."""
     roles = F.explode(F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"), F.lit(r).alias("role"))
         for dx, dy, dt, r in _roles()
@@ -51,12 +53,12 @@ def forecast_examples(cube: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("role") == role, F.col("n"))), F.lit(0).cast("bigint"))
 
     got = sent.groupBy("x", "y", "t").agg(
-        F.max(F.when(F.col("role") == "self", F.col("n"))).alias("n"),
+        total("self").alias("n"),
         total("neighbours").alias("neighbours"),
         total("previous").alias("previous"),
         total("next").alias("next_n"),
     )
-    return got.filter(F.col("n").isNotNull())
+    return got.filter("n + neighbours + previous > 0")
 
 
 def fit_least_squares(train: DataFrame, features=FEATURES, label: str = "next_n") -> np.ndarray:
@@ -76,26 +78,35 @@ def fit_least_squares(train: DataFrame, features=FEATURES, label: str = "next_n"
     return np.linalg.lstsq(xtx, xty, rcond=None)[0]
 
 
-def forecast_cells(cube: DataFrame, max_t: int, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Fit on slices before the split, predict every example: ``x, y, t, n, predicted_next, next_n, split``."""
-    examples = forecast_examples(cube.filter(F.col("t").between(0, max_t))).filter(F.col("t") < max_t)
-    split_t = int(max_t * train_share)
-    coef = fit_least_squares(examples.filter(F.col("t") < split_t))
+def forecast_cells(
+    cube: DataFrame, max_x: int, max_y: int, max_t: int, train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Fit on the earlier slices and predict the next count of every example.
+
+    ``split`` is ``train``, ``test`` or, for the newest slice with counts up to ``max_t``,
+    ``future``, where ``next_n`` is NULL.
+    """
+    # Written once: the newest slice, the fit and the predictions all read the counts.
+    cube = cube.filter(inside_extent(max_x, max_y, max_t)).checkpoint()
+    last_t = cube.agg(F.max("t")).first()[0] or 0
+    examples = forecast_examples(cube).filter(inside_extent(max_x, max_y, last_t))
+    split_t = int(last_t * train_share)
+    coef = fit_least_squares(examples.filter(F.col("t") + 1 < split_t))
     predicted = F.lit(float(coef[0]))
     for c, f in zip(coef[1:], FEATURES):
         predicted = predicted + F.lit(float(c)) * F.col(f).cast("double")
     return examples.select(
         "x", "y", "t", "n", "neighbours", "previous",
         F.greatest(predicted, F.lit(0.0)).alias("predicted_next"),
-        "next_n",
-        F.when(F.col("t") < split_t, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        F.when(F.col("t") < last_t, F.col("next_n")).alias("next_n"),
+        F.when(F.col("t") == last_t, "future").when(F.col("t") + 1 < split_t, "train").otherwise("test").alias("split"),
     )
 
 
 def cell_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day count forecasts for every occupied cell of the district run, with the held-out split marked."""
+    """Next-slice count forecasts for the active cells of the district run, up to the slice after the newest one."""
     runs = [r for r in valid_runs(grid_runs(spark, folder)) if r.run_id == FORECAST_RUN]
     if not runs:
         raise ValueError(f"run {FORECAST_RUN} is missing or invalid")
     binned = bin_points_per_run(parse_points(trip_records(spark, folder)), runs).drop("run_id")
-    return forecast_cells(space_time_cube(binned), runs[0].time.max_t)
+    return forecast_cells(space_time_cube(binned), *runs[0].extent)

@@ -3,7 +3,8 @@
 ``foreachBatch`` writes each batch's result into the partition ``batch_id=<id>`` of the
 output table with dynamic partition overwrite, so a batch replayed after a failure
 replaces its own partition instead of adding rows.  A small log table records the
-batches whose result is complete; readers take the newest logged version.
+batches whose result is complete.  Readers take the newest logged version as a whole, or,
+where batches publish changed rows only, the newest logged row of every key.
 """
 
 from __future__ import annotations
@@ -40,3 +41,15 @@ def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     versions = spark.read.schema(schema + ", batch_id bigint").parquet(f"{table}/versions")
     return versions.filter(F.col("batch_id") == batch).select(*columns)
+
+
+def read_newest_rows(spark: SparkSession, table: str, schema: str, keys: tuple[str, ...]) -> DataFrame:
+    """Every key's row from the newest complete version that has the key."""
+    batch = latest_batch(spark, table)
+    if batch is None:
+        return spark.createDataFrame([], schema)
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    versions = spark.read.schema(schema + ", batch_id bigint").parquet(f"{table}/versions")
+    newest = F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch_id").alias("newest")
+    complete = versions.filter(F.col("batch_id") <= batch)
+    return complete.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*columns)

@@ -20,7 +20,7 @@ from hotcube.sources.points_store import POINT_COLUMNS, QUARANTINE_COLUMNS
 from hotcube.sources.tables import TRIP_RECORDS
 from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DEFAULT_GRID
-from hotcube.streaming.published import publish, read_latest
+from hotcube.streaming.published import publish, read_latest, read_newest_rows
 
 RESULT_SCHEMA = "cell_x bigint, cell_y bigint, time_step bigint, zscore double, pvalue double"
 LATE_SCHEMA = "x bigint, y bigint, t bigint, n_on_time bigint, n_late bigint"
@@ -71,7 +71,10 @@ def start_running_hotspots(lines: DataFrame, checkpoint: str, output: str) -> No
 
 
 def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_s: int = LATENESS_ALLOWANCE_S) -> None:
-    """Running cell counts split into on-time lines and lines that arrived after ``allowance_s``."""
+    """Running cell counts split into on-time lines and lines that arrived after ``allowance_s``.
+
+    Each batch publishes only the cells that it changed; :func:`read_late_cutoff` reads them.
+    """
     binned = core.binned_lines(lines, keep=("ingested_at", "tpep_dropoff_datetime"))
     ts = parse_utc_timestamp(F.col("tpep_dropoff_datetime"))
     late = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(ts)) > F.lit(allowance_s * 1_000_000)
@@ -83,7 +86,12 @@ def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish(batch, batch_id, output)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish_batch), checkpoint)
+
+
+def read_late_cutoff(spark: SparkSession, output: str) -> DataFrame:
+    """The current counts that :func:`start_late_cutoff` has published."""
+    return read_newest_rows(spark, output, LATE_SCHEMA, keys=("x", "y", "t"))
 
 
 # Stored points are partitioned by groups of this many consecutive file ids.
@@ -151,7 +159,7 @@ def cube_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming cell counts with a 48-hour lateness allowance, run to completion."""
     base = fresh_path(spark, "late_cutoff")
     start_late_cutoff(_feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/result")
-    return read_latest(spark, f"{base}/result", LATE_SCHEMA)
+    return read_late_cutoff(spark, f"{base}/result")
 
 
 def trip_points_stream_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,14 +88,17 @@ def _norm(v):
     return v
 
 
-def _close(a, b) -> bool:
+# Rounded scores may differ by one unit of the last place at a half-way point.
+ROUNDED = {"zscore", "pvalue", "peak_zscore"}
+
+
+def _close(a, b, column) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
         if math.isnan(a) and math.isnan(b):
             return True
-        # Rounded scores may differ by one unit of the last place at a half-way point.
-        return abs(a - b) <= max(1.01e-4 if abs(a) < 1e6 else 0, 1e-9 * max(abs(a), abs(b)), 1e-12)
+        return abs(a - b) <= max(1.01e-4 if column in ROUNDED else 0, 1e-9 * max(abs(a), abs(b)), 1e-12)
     return a == b
 
 
@@ -113,5 +116,5 @@ def test_job_matches_sql(spark, duck, name, job, sql, ordered):
         got = sorted(got, key=lambda r: tuple(repr(r[i]) for i in key))
         want = sorted(want, key=lambda r: tuple(repr(r[i]) for i in key))
         assert all(len(r) == width for r in got)
-    mismatches = [(g, w) for g, w in zip(got, want) if not all(_close(a, b) for a, b in zip(g, w))]
+    mismatches = [(g, w) for g, w in zip(got, want) if not all(map(_close, g, w, df.columns))]
     assert not mismatches[:5]

@@ -48,15 +48,26 @@ def test_sampling_everything_gives_the_full_result(spark, folder):
     assert [tuple(r) for r in report_jobs.sampled_hotspots(spark, folder, fraction=1.0).collect()] == full
 
 
-def test_forecast_beats_the_training_mean_on_held_out_slices(spark, folder):
+def test_forecast_beats_repeating_the_last_count_on_held_out_slices(spark, folder):
     rows = forecast_jobs.cell_count_forecast(spark, folder).collect()
-    train = [r for r in rows if r.split == "train"]
     test = [r for r in rows if r.split == "test"]
-    assert train and test
-    mean = sum(r.next_n for r in train) / len(train)
-    model = sum(abs(r.predicted_next - r.next_n) for r in test) / len(test)
-    baseline = sum(abs(mean - r.next_n) for r in test) / len(test)
-    assert model < baseline
+    future = [r for r in rows if r.split == "future"]
+    assert test and future
+    model = sum((r.predicted_next - r.next_n) ** 2 for r in test) / len(test)
+    same_again = sum((r.n - r.next_n) ** 2 for r in test) / len(test)
+    assert model < same_again
+    assert {r.t for r in future} == {max(r.t for r in rows)}
+    assert all(r.next_n is None and r.predicted_next >= 0 for r in future)
+
+
+def test_forecast_examples_cover_empty_cells_and_learn_from_earlier_slices_only(spark):
+    # Made-up counts: one place that doubles in each slice.
+    cube = spark.createDataFrame([(1, 1, t, 2**t) for t in range(5)], "x bigint, y bigint, t bigint, n bigint")
+    rows = {(r.x, r.y, r.t): r for r in forecast_jobs.forecast_cells(cube, 2, 2, 9).collect()}
+    assert len(rows) == 9 * 5
+    assert (rows[0, 0, 3].n, rows[0, 0, 3].neighbours, rows[0, 0, 3].next_n) == (0, 8, 0)
+    assert [rows[1, 1, t].split for t in range(5)] == ["train", "train", "test", "test", "future"]
+    assert rows[1, 1, 3].next_n == 16 and rows[1, 1, 4].next_n is None
 
 
 def test_dense_per_run_agrees_with_the_full_raster(spark, folder):

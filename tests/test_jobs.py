@@ -16,7 +16,7 @@ from hotcube.plans.csv_job import run_hotspot_csv_job
 from hotcube.plans.incremental_jobs import upsert_cube
 from hotcube.sources.csv import csv_directory_scan, read_result_csv, write_csv
 from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME
-from hotcube.streaming.stream_jobs import start_running_hotspots, trip_line_stream
+from hotcube.streaming.stream_jobs import read_late_cutoff, start_late_cutoff, start_running_hotspots, trip_line_stream
 from hotcube.streaming.published import read_latest
 
 LINE_SCHEMA = (
@@ -170,7 +170,8 @@ def test_clusters_equal_union_find(spark):
     rng = random.Random(11)
     cells = sorted({(rng.randrange(12), rng.randrange(12), rng.randrange(12)) for _ in range(260)})
     # A long chain of touching cells, to exercise many merges.
-    cells = sorted(set(cells) | {(20, 20, t) for t in range(40)})
+    # It begins before the origin, where slices are negative.
+    cells = sorted(set(cells) | {(20, 20, t) for t in range(-5, 40)})
     df = spark.createDataFrame([(x, y, t, 3.0) for x, y, t in cells],
                                "cell_x bigint, cell_y bigint, time_step bigint, zscore double")
     got = {(r.cell_x, r.cell_y, r.time_step): ((r.cluster_x, r.cluster_y, r.cluster_t), r.cluster_size)
@@ -184,26 +185,53 @@ def test_component_labels_of_isolated_nodes(spark):
     assert sorted(tuple(r) for r in component_labels(nodes, edges).collect()) == [(5, 5), (9, 9)]
 
 
-def test_stream_restarts_without_double_counting(spark, scratch):
-    lines = make_lines(spark, count=3000)
+def feed_in_steps(lines, scratch):
+    """Delivers the lines as three files, in the order of their arrival; yields after each."""
     feed = os.path.join(scratch, "feed")
     ordered = lines.withColumn("part", F.ntile(3).over(Window.orderBy("ingested_at")))
     for k in (1, 2, 3):
         ordered.filter(F.col("part") == k).drop("part").coalesce(1).write.parquet(os.path.join(scratch, f"stage{k}"))
     os.makedirs(feed)
-    checkpoint, output = os.path.join(scratch, "ckpt"), os.path.join(scratch, "result")
-    schema = "cell_x bigint, cell_y bigint, time_step bigint, zscore double, pvalue double"
     for k in (1, 2, 3):
         stage = os.path.join(scratch, f"stage{k}")
         for name in os.listdir(stage):
             if name.endswith(".parquet"):
                 os.link(os.path.join(stage, name), os.path.join(feed, f"lines-{k}.parquet"))
+        yield feed
+
+
+def test_stream_restarts_without_double_counting(spark, scratch):
+    lines = make_lines(spark, count=3000)
+    checkpoint, output = os.path.join(scratch, "ckpt"), os.path.join(scratch, "result")
+    schema = "cell_x bigint, cell_y bigint, time_step bigint, zscore double, pvalue double"
+    for feed in feed_in_steps(lines, scratch):
         # Each call is a fresh start from the saved progress (a stop and restart).
         start_running_hotspots(trip_line_stream(spark, feed), checkpoint, output)
     got = sorted(tuple(r) for r in read_latest(spark, output, schema).collect())
     assert got == sorted(tuple(r) for r in core.hotspots(lines).collect())
 
 
+def test_late_cutoff_publishes_changed_cells_and_restarts(spark, scratch):
+    lines = make_lines(spark, count=3000)
+    checkpoint, output = os.path.join(scratch, "ckpt"), os.path.join(scratch, "result")
+    for feed in feed_in_steps(lines, scratch):
+        start_late_cutoff(trip_line_stream(spark, feed), checkpoint, output)
+    got = {(r.x, r.y, r.t): r.n_on_time + r.n_late for r in read_late_cutoff(spark, output).collect()}
+    assert got == {(r.x, r.y, r.t): r.n for r in core.cube_of_lines(lines).collect()}
+    first = spark.read.parquet(f"{output}/versions").filter("batch_id = 0").count()
+    assert 0 < first < len(got)
+
+
+def test_a_step_of_the_upsert_is_recorded_in_one_file(spark, scratch):
+    lines = make_lines(spark, files=5)
+    files = spark.createDataFrame([(f, ORIGIN) for f in range(1, 6)], "file_id bigint, delivered_at timestamp")
+    store = os.path.join(scratch, "store")
+    upsert_cube(spark, lines, files, store, files_per_step=5)
+    ledger = spark.read.parquet(f"{store}/ledger")
+    assert ledger.count() == 5
+    assert ledger.select(F.input_file_name()).distinct().count() == 1
+
+
 def test_cube_upsert_resumes_after_a_stop(spark, scratch):
     lines = make_lines(spark, files=5)
     files = spark.createDataFrame(
@@ -240,8 +268,8 @@ def test_cluster_tracks_follow_a_moving_cluster(spark):
     # A made-up cluster moving one cell east per slice, peaking in slice 2, and a lone cell.
     hot = [(x, 5, x, 3.0 + (1.0 if x == 2 else 0.0)) for x in range(5)] + [(20, 20, 0, 2.5)]
     scores = spark.createDataFrame(hot, "cell_x bigint, cell_y bigint, time_step bigint, zscore double")
-    members = cluster_hot_cells(scores, 64, 64)
-    tracks = {r.cluster_x: r for r in cluster_tracks(members, scores).collect()}
+    members = cluster_hot_cells(scores, 64, 64, keep=("zscore",))
+    tracks = {r.cluster_x: r for r in cluster_tracks(members).collect()}
     moving = tracks[0]
     assert (moving.first_step, moving.peak_step, moving.last_step, moving.active_steps) == (0, 2, 4, 5)
     assert moving.drift_cells == pytest.approx(4.0)
