@@ -50,7 +50,7 @@ def drop_benchmark_texts(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens``; fails if the ids do not give the text's bytes again."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of every document."""
     texts = documents.select("doc_id", "text")
     encoded = encode_documents(spark, texts, read_vocabulary(vocabulary_path()))
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))

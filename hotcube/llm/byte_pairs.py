@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -170,12 +171,11 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str
         pieces = encoder.value
         split = Splitter(pattern)
         for batch in batches:
-            parts, counts = [], []
+            ids, ends = array("i"), [0]
             for value in batch:
-                ids = list(chain.from_iterable(map(pieces.__getitem__, split(value.as_py() or ""))))
-                parts.append(np.array(ids, dtype=np.int32))
-                counts.append(len(ids))
-            yield lists(pa.array(np.concatenate(parts) if parts else [], pa.int32()), counts)
+                ids.extend(chain.from_iterable(map(pieces.__getitem__, split(value.as_py() or ""))))
+                ends.append(len(ids))
+            yield lists(pa.array(np.frombuffer(ids, dtype=np.int32)), np.diff(ends))
 
     return ids_of(text)
 

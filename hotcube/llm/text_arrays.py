@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together up to this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -42,13 +42,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, 2 * len(_powers))
+        size = max(n, BLOCK_BYTES + 1)
         grown = []
         for factor in (_BASE, _BASE_INVERSE):
             table = np.full(size, factor, dtype=np.uint64)
             table[0] = 1
             grown.append(np.multiply.accumulate(table))
-        if n > 4 * BLOCK_BYTES:
+        if size > BLOCK_BYTES + 1:
             return grown[0], grown[1]  # for one very long text: not kept
         _powers, _inverses = grown
     return _powers, _inverses
