@@ -51,17 +51,27 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """``edges`` joined with ``least``, which has one row per ``u``.
+
+    The centre of a large component has an edge to each of its nodes.  Adaptive execution can
+    split such a node only between two plain shuffles, and Spark would keep ``least`` as it was
+    grouped; the second key makes it shuffle those few rows once more.
+    """
+    key = F.xxhash64("u")
+    return edges.withColumn("key", key).join(least.withColumn("key", key), ["u", "key"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     m = edges.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return _symmetric(
-        edges.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    )
+    moved = _with_least(edges.filter(F.col("v") > F.col("u")), m)
+    return _symmetric(moved.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lower = edges.filter(F.col("v") < F.col("u"))
     m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = _with_least(lower, m).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return _symmetric(moved.unionByName(centre))
 

@@ -4,7 +4,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from hotcube.operators.components import _with_least
 from hotcube.plans import hotspot_jobs, point_jobs, run_jobs
 
 
@@ -44,3 +46,23 @@ def test_scan_reads_only_the_drop_off_columns(spark, folder):
 def test_cube_shuffle_is_shared_by_moments_and_neighbourhoods(spark, folder):
     plan = executed_plan(hotspot_jobs.gi_star(spark, folder))
     assert "ReusedExchange" in plan
+
+
+def test_edges_of_a_large_centre_are_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    star = spark.range(1, 40_001, numPartitions=8).select(F.lit(0).cast("bigint").alias("u"), F.col("id").alias("v"))
+    edges = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = _with_least(edges, edges.groupBy("u").agg(F.min("v").alias("m")))
+        assert "skew=true" in executed_plan(joined)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
