@@ -4,12 +4,14 @@ A store folder holds versioned snapshots (``v=<k>``) and a ledger of applied fil
 Each step applies the next group of pending files (in ``delivered_at`` order, ties
 by ``file_id``): it merges their contribution into the newest snapshot, writes the
 result as the next version, and only then records the files in the ledger.  A
-restart reads the ledger, so an applied file is never applied again, and a
-snapshot written without its ledger entry is simply written again.
+restart reads the ledger, so an applied file is never applied again.  Every attempt
+at a step has folders of its own: what a stopped one left behind is never read.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -74,12 +76,12 @@ def apply_files(
         order = spark.createDataFrame(
             [(int(r.file_id), i) for i, r in enumerate(batch)], "file_id bigint, position int"
         )
-        nxt = current + 1
+        # The time tells this attempt from an earlier one that was stopped.
+        nxt = max(current + 1, time.time_ns() // 1_000_000)
         ids = [int(r.file_id) for r in batch]
-        merge(previous, order, nxt, F.col("file_id").between(min(ids), max(ids))).write.mode("overwrite").parquet(f"{store}/v={nxt}")
-        spark.createDataFrame(
-            [(int(r.file_id), nxt) for r in batch], "file_id bigint, version int"
-        ).coalesce(1).write.mode("append").parquet(f"{store}/ledger")
+        merge(previous, order, nxt, F.col("file_id").between(min(ids), max(ids))).write.parquet(f"{store}/v={nxt}")
+        applied = spark.createDataFrame([(i,) for i in ids], "file_id bigint").coalesce(1)
+        applied.write.parquet(f"{store}/ledger/version={nxt}")
         steps += 1
     return _version(_ledger(spark, store))
 

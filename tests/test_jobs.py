@@ -252,6 +252,27 @@ def test_cube_upsert_resumes_after_a_stop(spark, scratch):
     assert got == expected
 
 
+def test_cube_upsert_repeats_a_step_that_was_not_recorded(spark, scratch):
+    lines = make_lines(spark, files=5)
+    files = spark.createDataFrame([(f, ORIGIN) for f in range(1, 6)], "file_id bigint, delivered_at timestamp")
+    store = os.path.join(scratch, "store")
+    upsert_cube(spark, lines, files, store, files_per_step=2, max_steps=2)
+    # A stop during the commit of the newest record leaves it among temporary files.
+    ledger = os.path.join(store, "ledger")
+    newest = os.path.join(ledger, max(name for name in os.listdir(ledger) if name.startswith("version=")))
+    unfinished = os.path.join(newest, "_temporary", "0", "task_0")
+    os.makedirs(unfinished)
+    for name in os.listdir(newest):
+        if name.endswith((".parquet", ".crc")):
+            os.rename(os.path.join(newest, name), os.path.join(unfinished, name))
+    # Files that came in meanwhile are next in the order, so the step is not the same again.
+    files = files.withColumn("delivered_at", F.expr("delivered_at - make_interval(0, 0, 0, file_id)"))
+    resumed = upsert_cube(spark, lines, files, store, files_per_step=2)
+    at_once = upsert_cube(spark, lines, files, os.path.join(scratch, "other"))
+    counts = [sorted(map(tuple, cube.select("x", "y", "t", "n").collect())) for cube in (resumed, at_once)]
+    assert counts[0] == counts[1]
+
+
 def test_default_specs_are_the_documented_run():
     assert DEFAULT_GRID.cell_size == 0.001 and DEFAULT_TIME.step_ms == 7_200_000
 
@@ -331,7 +352,7 @@ def test_points_merge_resumes_after_a_stop(spark, scratch):
     store = os.path.join(scratch, "store")
     merge_points(spark, lines, files, store, files_per_step=1, max_steps=2)
     version = merge_points(spark, lines, files, store, files_per_step=1)
-    assert version == 4
+    assert spark.read.parquet(f"{store}/ledger").select("version").distinct().count() == 4
     expected = validated_trips(lines, DEFAULT_GRID)
     assert read_merged_points(spark, store, version).count() == expected.filter("reason IS NULL").count()
     assert read_merged_quarantine(spark, store, version).count() == expected.filter("reason IS NOT NULL").count()
