@@ -1,7 +1,8 @@
 """Metadata and plain-text records derived from archived web responses.
 
-From each WARC response record come two more: a ``metadata`` record with what the response's
-headers and page say about it, and a ``conversion`` record with the page's text.  Both name the
+From each WARC response record come two more: a ``metadata`` record with all headers of the
+record and of the response and what the page says about itself, and a ``conversion`` record with
+the page's text, read after transfer and content codings are undone.  Both name the
 response they refer to, its address and its date, and keep the digest of its payload.  The
 records are complete WARC/1.1 records; ``write_warc`` stores them as WARC files.
 """
@@ -13,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +31,7 @@ _BREAKS = re.compile(
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 DERIVED = (
@@ -45,10 +48,86 @@ def page_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _headers(head: str) -> tuple[str, dict[str, str]]:
-    """The first line, and the headers after it by lower-case name."""
-    first, *lines = re.sub(r"\r?\n[ \t]+", " ", head).splitlines() or [""]
-    return first, {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+def _headers(head: str) -> tuple[str, list[tuple[str, str]]]:
+    """The first line, and all headers after it in order, with their names in lower case."""
+    first, *lines = re.split(r"\r\n?|\n", re.sub(r"\r?\n[ \t]+", " ", head))
+    pairs = (line.partition(":") for line in lines if line.strip())
+    return first, [(name.strip().lower(), value.strip()) for name, _, value in pairs]
+
+
+def _unchunked(data: bytes) -> tuple[bytes, str | None]:
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        start, at = size.end(), size.end() + int(size[1], 16)
+        if at == start:
+            return b"".join(parts), None
+        parts.append(data[start:at])
+        at += 2 if data[at : at + 2] == b"\r\n" else 1
+    return (b"".join(parts), "chunks end early") if parts else (data, "no chunks" if data else None)
+
+
+def _inflated(data: bytes, coding: str) -> tuple[bytes, str | None]:
+    if coding == "gzip" and data[:2] != b"\x1f\x8b":
+        return data, "no gzip data"
+    # What is called deflate comes with or without the header of zlib.
+    zlib_header = len(data) > 1 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
+    window, parts = 31 if coding == "gzip" else 15 if zlib_header else -15, []
+    while data:
+        member = zlib.decompressobj(window)
+        try:
+            # In pieces, so that what comes before a fault is kept.
+            for at in range(0, len(data), 4096):
+                parts.append(member.decompress(data[at : at + 4096]))
+                if member.eof:
+                    break
+        except zlib.error:
+            return b"".join(parts), f"faulty {coding} data"
+        if not member.eof:
+            return b"".join(parts), f"{coding} data ends early"
+        data = member.unused_data + data[at + 4096 :]
+        if coding != "gzip" or data[:2] != b"\x1f\x8b":
+            break
+    return b"".join(parts), None
+
+
+def _decompressed(data: bytes, coding: str) -> tuple[bytes, str | None]:
+    parts = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(data), coding) as stream:
+            while part := stream.read(65536):
+                parts.append(part)
+    except OSError:
+        return b"".join(parts), f"faulty {coding} data"
+    return b"".join(parts), None
+
+
+def _plain_payload(payload: bytes, http: list[tuple[str, str]]) -> tuple[bytes, str | None]:
+    """The payload without its transfer and content codings, and what went wrong.
+
+    Archives often keep a payload whose coding was undone already under its old headers; it is
+    taken as it is.  Of a damaged one the part before the damage is returned.
+    """
+    codings = [
+        coding.strip().lower().removeprefix("x-")
+        for header in ("content-encoding", "transfer-encoding")
+        for name, value in http if name == header
+        for coding in value.split(",")
+    ]
+    problems = []
+    for coding in reversed(codings if payload else []):
+        if coding in ("", "identity"):
+            continue
+        if coding == "chunked":
+            payload, problem = _unchunked(payload)
+        elif coding in ("gzip", "deflate"):
+            payload, problem = _inflated(payload, coding)
+        elif coding in ("br", "zstd"):
+            payload, problem = _decompressed(payload, {"br": "brotli"}.get(coding, coding))
+        else:
+            payload, problem = b"", f"unknown coding {coding}"
+        if problem:
+            problems.append(problem)
+    return payload, "; ".join(problems) or None
 
 
 def _digest(data: bytes) -> str:
@@ -83,10 +162,12 @@ def derived_records(record: bytes | None) -> list[dict[str, str]]:
     """The metadata and the conversion record of a response record.
 
     A missing or empty record, one that is no response, or one without an identifier gives a
-    single row that only names the problem.
+    single row that only names the problem.  Where a coding of the payload cannot be undone, both
+    records name the problem, and the text is that of the readable part.
     """
     head, _, rest = (record or b"").partition(b"\r\n\r\n")
-    version, source = _headers(head.decode("utf-8", "replace"))
+    version, warc = _headers(head.decode("utf-8", "replace"))
+    source = dict(warc)
     if not version.startswith("WARC/"):
         return [{"problem": "no WARC record"}]
     if source.get("warc-type") != "response":
@@ -97,26 +178,28 @@ def derived_records(record: bytes | None) -> list[dict[str, str]]:
     block = rest[: int(length)] if length.isdecimal() else rest.removesuffix(b"\r\n\r\n")
     http_head, _, payload = block.partition(b"\r\n\r\n")
     status, http = _headers(http_head.decode("latin-1"))
-    declared = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(payload[:2048].decode("latin-1"))
+    digest = source.get("warc-payload-digest") or _digest(payload)
+    payload, problem = _plain_payload(payload, http)
+    declared = _CHARSET.search(dict(http).get("content-type", "")) or _CHARSET.search(payload[:2048].decode("latin-1"))
     try:
         page = payload.decode(declared[1] if declared else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    digest = source.get("warc-payload-digest") or _digest(payload)
     title = _TITLE.search(page)
     text = page_text(page)
     fields = [
         ("payloadDigest", digest),
-        ("fetchStatus", status),
-        *((f"http-{name}", value) for name, value in http.items()),
-        ("title", page_text(title[1]).replace("\n", " ") if title else ""),
+        ("fetchStatus", status or None),
+        *((f"source-{name}", value) for name, value in warc),
+        *((f"http-{name}", value) for name, value in http),
+        ("title", page_text(title[1]).replace("\n", " ") or None if title else None),
         ("textLength", str(len(text))),
         *(("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(page))),
     ]
-    lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value)
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value is not None)
     return [
-        _record("metadata", source, digest, "application/warc-fields", lines),
-        _record("conversion", source, digest, "text/plain; charset=utf-8", text),
+        _record("metadata", source, digest, "application/warc-fields", lines) | {"problem": problem},
+        _record("conversion", source, digest, "text/plain; charset=utf-8", text) | {"problem": problem},
     ]
 
 

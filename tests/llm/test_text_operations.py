@@ -1,9 +1,12 @@
 """Operations on single texts, against plain Python versions of them."""
 
+import gzip
 import os
 import random
 import re
+import zlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -192,3 +195,32 @@ def test_warc_records_of_odd_responses(spark, scratch):
     warc.write_warc(derived, os.path.join(scratch, "out"))
     written = b"".join(open(os.path.join(scratch, "out", f), "rb").read() for f in os.listdir(os.path.join(scratch, "out")) if f.startswith("part"))
     assert sorted(written.decode().split("WARC/1.1\r\n")[1:]) == sorted(r.record[10:] for r in got[:2])
+
+
+def test_warc_headers_and_codings_of_responses():
+    """Responses made up for the test, some of them damaged on purpose."""
+    page = "<p>Grüße</p>".encode() * 3000
+    text = "\n".join(["Grüße"] * 3000)
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    noise = random.Random(1).randbytes(20000).hex().encode()
+    damaged = gzip.compress(page + noise)[:-9000]
+
+    def derived(payload, *headers):
+        http = "\r\n".join(["HTTP/1.1 200 OK", "Set-Cookie: a=1", "Set-Cookie: b=2", "X-Empty:", *headers]).encode() + b"\r\n\r\n" + payload
+        head = ("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Truncated: length\r\n"
+                f"WARC-IP-Address: 192.0.2.1\r\nContent-Length: {len(http)}\r\n\r\n")
+        return warc.derived_records(head.encode() + http + b"\r\n\r\n")
+
+    metadata, conversion = derived(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip")
+    for line in ("http-set-cookie: a=1", "http-set-cookie: b=2", "http-x-empty: ", "source-warc-truncated: length", "source-warc-ip-address: 192.0.2.1"):
+        assert f"{line}\r\n" in metadata["text"]
+    assert (conversion["text"], conversion["problem"]) == (text, None)
+    for coding, payload in (("deflate", zlib.compress(page)), ("deflate", zlib.compress(page)[2:-4]), ("x-gzip", packed + gzip.compress(b"")),
+                            ("br", pa.compress(page, "brotli", asbytes=True)), ("zstd", pa.compress(page, "zstd", asbytes=True))):
+        assert [(r["text"], r["problem"]) for r in derived(payload, f"Content-Encoding: {coding}")[1:]] == [(text, None)]
+    for header, payload, problem in (("Content-Encoding: gzip", page, "no gzip data"), ("Transfer-Encoding: chunked", page, "no chunks"),
+                                     ("Content-Encoding: gzip", damaged, "gzip data ends early")):
+        metadata, conversion = derived(payload, header)
+        assert metadata["problem"] == conversion["problem"] == problem and conversion["text"].startswith(text)
+    assert derived(page, "Content-Encoding: made-up")[1]["problem"] == "unknown coding made-up"
