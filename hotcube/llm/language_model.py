@@ -1,13 +1,13 @@
-"""Log-probabilities of texts under a word n-gram model, read off a backoff automaton.
+"""Log-probabilities of texts under a word n-gram model with backoff.
 
-The model is learnt from the counts of all training tokens.  Frequent words, and frequent
-n-grams of them, become states and arcs of an automaton; all other words share one class.  A
-state without an arc for the next word follows its failure arc, at a price, to the state of the
-shorter context.  One pass over a text from left to right adds up the weights.
+The model has every word and every n-gram of the texts it learns from.  A word that was not seen
+after its context is looked up after the shorter one, at a price that makes the probabilities
+after each context add up to one.
 
-"Frequent" means at least a fixed share of all tokens, so however large the corpus is, there are
-at most ``1 / share`` such words or n-grams, and the automaton can be sent to every executor.
-The counts of all other words stay in a distributed table, and texts are joined with it.
+Neither the counts nor the texts have to fit on one machine.  Texts are taken in packs.  Each pack
+sends its distinct n-grams, as sorted hashes, to the buckets that sum up their counts, and gets the
+sums back in the same order.  With them it scores its texts, up to the prices of contexts, which
+are joined at the end.
 
 Tokens are words between white space, with A to Z in lower case, and an end after each text.
 """
@@ -18,25 +18,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.folds import in_fold
-from hotcube.llm.text_arrays import NOT_SPACE, TextBlock, lists, text_blocks
+from hotcube.llm.text_arrays import NOT_SPACE, TextBlock, lists, mix, text_blocks
 from hotcube.sources.tables import read_table
 
 ORDER = 3
-# Words whose counts every executor gets: at least this share of all tokens.
-KNOWN_SHARE = 1e-6
-# Words and n-grams that the automaton has: at least this share of all tokens.
-MODEL_SHARE = 1e-5
 # What is taken off the count of each n-gram in favour of those that were not seen.
 DISCOUNT = 0.5
+# Texts are packed up to this many bytes; a longer text is a pack of its own.
+PACK_BYTES = 8_000_000
 
 # The end of a text, among the hashes of words.
 END = np.uint64(0x5D1E0F0E2D5A7E11)
-SCORES = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>"
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_PARTS = (
+    "n_tokens bigint, n_known bigint, logs double, score double, n_single bigint, keys array<bigint>, "
+    "times array<bigint>, learnt_tokens bigint, learnt_words bigint, contexts binary"
+)
 
 
 def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -45,214 +47,217 @@ def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], END), words.counts + 1
 
 
-def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    values, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+def _stored(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in the column ``text``: ``key``, the token's hash, and ``n``."""
+def _restored(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _counted([tokens(block)[0] for block in text_blocks(batch["text"])])
 
-    return texts.select("text").mapInArrow(partial, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+def _squeezed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with their high bytes apart from the low ones."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
 
 
-class BackoffModel:
-    """Frequent words and n-grams with their weights (log10).
+def _unsqueezed(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
-    Word 0 is the class of all words that are not frequent.  An n-gram is coded as its context's
-    place among the shorter n-grams, times the number of words, plus its last word.
-    """
 
-    def __init__(self, known: pa.Table, total: int, distinct: int):
-        order = np.argsort(known["key"].to_numpy().view(np.uint64))
-        self.known = known["key"].to_numpy().view(np.uint64)[order]
-        self.known_counts = known["n"].to_numpy()[order]
-        self.total = total
-        self.events = total + distinct + 1  # one more for all unseen words, as every count is raised by one
-        frequent = (self.known_counts >= total * MODEL_SHARE) | (self.known == END)
-        self.words = self.known[frequent]
-        counts = self.known_counts[frequent]
-        self.n_words = len(self.words) + 1
-        self.rare_events = self.events - int((counts + 1).sum())
-        self.counts = [np.concatenate([[total - counts.sum()], counts])]
-        self.weights = [np.log10(np.concatenate([[self.rare_events], counts + 1]) / self.events)]
-        self.codes: list[np.ndarray] = []  # of the n-grams of order 2 and up, sorted
-        self.shorter: list[np.ndarray] = [np.zeros(self.n_words, np.int64)]  # each without its first word
-        self.backoff: list[np.ndarray] = []
-        self.end = int(np.searchsorted(self.words, END)) + 1 if END in self.words else -1
-        self._arcs: dict[int, tuple[float, int]] | None = None
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
-
-    def next_codes(self, numbers: np.ndarray) -> np.ndarray:
-        """Codes of the n-grams one longer than the longest so far, of which all parts are frequent.
-
-        ``numbers`` begins with an end, which is the context of the first text's first word.
-        """
-        context, place = numbers, numbers
-        for codes in self.codes:
-            code = np.where(context[:-1] >= 0, context[:-1] * self.n_words + numbers[1:], -1)
-            at = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
-            found = (codes[at] == code) if len(codes) else np.zeros(len(code), dtype=bool)
-            place = np.concatenate([[-1], np.where(found, at, -1)])
-            context = np.where(numbers == self.end, -1, place)  # no context reaches across texts
-        return (context[:-1] * self.n_words + numbers[1:])[(context[:-1] >= 0) & (place[1:] >= 0)]
-
-    def extend(self, grams: pa.Table) -> None:
-        """Adds the frequent n-grams of the next order, and what their contexts leave to shorter ones."""
-        order = np.argsort(grams["key"].to_numpy())
-        codes, counts = grams["key"].to_numpy()[order], grams["n"].to_numpy()[order]
-        context, word = codes // self.n_words, codes % self.n_words
-        shorter = word if not self.codes else np.searchsorted(
-            self.codes[-1], self.shorter[-1][context] * self.n_words + word
-        )
-        share = (counts - DISCOUNT) / self.counts[-1][context]
-        n = len(self.counts[-1])
-        left = 1 - np.bincount(context, share, minlength=n)
-        below = 1 - np.bincount(context, 10.0 ** self.weights[-1][shorter], minlength=n)
-        self.backoff.append(np.log10(np.maximum(left, 1e-12) / np.maximum(below, 1e-12)))
-        self.codes.append(codes)
-        self.counts.append(counts)
-        self.shorter.append(shorter)
-        self.weights.append(np.log10(share))
-
-    def automaton(self) -> tuple[dict[int, tuple[float, int]], list[float], list[int], list[float]]:
-        """Arcs by state and word; the price and the target of each failure arc; the words' own weights.
-
-        The states are the words, then the n-grams of each order but the highest.  State -1, where
-        the failure arcs of words lead, has an arc for every word.
-        """
-        if self._arcs is None:
-            first = np.concatenate([[0], np.cumsum([len(c) for c in self.counts])])
-            self._arcs, fail = {}, [np.full(self.n_words, -1)]
-            for k, codes in enumerate(self.codes):
-                state, word = codes // self.n_words + first[k], codes % self.n_words
-                last = k == len(self.codes) - 1
-                target = first[k] + self.shorter[k + 1] if last else first[k + 1] + np.arange(len(codes))
-                target = np.where(word == self.end, self.end, target)
-                arcs = zip(self.weights[k + 1].tolist(), target.tolist(), strict=True)
-                self._arcs.update(zip((state * self.n_words + word).tolist(), arcs, strict=True))
-                if not last:
-                    fail.append(first[k] + self.shorter[k + 1])
-            self._fail = np.concatenate(fail).tolist()
-            self._price = np.concatenate(self.backoff).tolist() if self.backoff else [0.0] * self.n_words
-            self._own = self.weights[0].tolist()
-        return self._arcs, self._price, self._fail, self._own
-
-    def log_probability(self, numbers: list[int]) -> float:
-        """Of one text's words and end, in one pass from left to right."""
-        arcs, price, fail, own = self.automaton()
-        n_words, state, total = self.n_words, self.end, 0.0
-        for word in numbers:
-            while state >= 0:
-                arc = arcs.get(state * n_words + word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += price[state]
-                state = fail[state]
-            else:
-                total += own[word]
-                state = word
-        return total
-
-
-def _count_ngrams(texts: DataFrame, model: Broadcast) -> DataFrame:
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _counted([
-                    model.value.next_codes(model.value.numbers(np.insert(tokens(block)[0], 0, END)))
-                    for block in text_blocks(batch["text"])
-                ])
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, where one of each is, and the place of each value among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return ordered[first], order[first], place
 
-    return texts.select("text").mapInArrow(partial, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
+class _Pack:
+    """The n-grams that end at each token of a pack's texts.
 
-def learn_model(texts: DataFrame, order: int = ORDER) -> tuple[BackoffModel, DataFrame]:
-    """The model of all rows of the column ``text``, and the table of all tokens' counts.
+    ``place[k]`` has those of ``k + 1`` words, as places among the distinct ``keys``; -1 where a
+    context would reach across texts.  ``one_of`` has a token and an order for each key.
+    """
 
-    A missing text counts as an empty one.  Without rows the model knows no token.
+    def __init__(self, data: bytes):
+        self.rows = _restored(data)
+        parts = [tokens(block) for block in text_blocks(self.rows["text"])]
+        words, self.n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        self.owner = np.repeat(np.arange(len(self.n)), self.n)
+        learnt = self.rows["learnt"].fill_null(False).to_numpy(zero_copy_only=False)
+        self.learnt = learnt[self.owner]
+        at = np.arange(len(words)) - np.repeat(np.cumsum(self.n) - self.n, self.n)
+        grams = [words]
+        for _ in range(1, ORDER):
+            # The last token is an end, as is the one before each text.
+            grams.append(mix(np.roll(grams[-1], 1) * _FACTOR + words))
+        valid = [np.flatnonzero(at >= k - 1) for k in range(ORDER)]
+        self.keys, one, place = _distinct(np.concatenate([g[v] for g, v in zip(grams, valid, strict=True)]))
+        self.place = np.full((ORDER, len(words)), -1)
+        bounds = np.cumsum([0, *map(len, valid)])
+        for k, v in enumerate(valid):
+            self.place[k, v] = place[bounds[k] : bounds[k + 1]]
+        order = np.searchsorted(bounds, one, side="right") - 1
+        self.one_of = np.concatenate(valid)[one], order
+
+    def requests(self) -> np.ndarray:
+        """By key: twice its count in texts to learn from, plus one if it is in another text too."""
+        n = len(self.keys)
+        count, other = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        for place in self.place:
+            count += np.bincount(place[self.learnt & (place >= 0)], minlength=n)
+            other[place[~self.learnt & (place >= 0)]] = 1
+        return 2 * count + other
+
+    def scored(self, replies: np.ndarray) -> pa.RecordBatch:
+        """The texts' other columns and their sums; the pack's own sums are in the first row."""
+        total, mine, asked = replies >> 2, (replies & 2) > 0, (replies & 1) > 0
+        count = np.where(self.place >= 0, total[self.place], 0)
+        before = np.roll(count, 1, axis=1)
+        context = np.roll(self.place, 1, axis=1)
+        n_texts, size = len(self.n), len(self.keys)
+        logs = np.log10(count[0] + 1.0)
+        score, left, wanted = np.zeros(len(logs)), np.ones(len(logs), dtype=bool), []
+        for k in range(ORDER - 1, 0, -1):
+            seen = left & (count[k] > 0)
+            score[seen] = np.log10((count[k][seen] - DISCOUNT) / before[k - 1][seen])
+            left &= ~seen
+            unseen = left & (self.place[k] >= 0) & (before[k - 1] > 0)
+            wanted.append(self.owner[unseen] * size + context[k - 1][unseen])
+        score[left] = logs[left]
+        wanted, times = np.unique(np.concatenate(wanted), return_counts=True)
+
+        # What follows each context, from the n-grams that this pack answers for.
+        token, order = self.one_of
+        types, mass, of_word = np.zeros(size, np.int64), np.zeros(size), np.zeros(size, dtype=bool)
+        for k in range(1, ORDER):
+            i = token[mine & (total > 0) & (order == k)]
+            follows = context[k - 1][i]
+            below = count[0][i] + 1.0 if k == 1 else (count[k - 1][i] - DISCOUNT) / before[k - 2][i]
+            types += np.bincount(follows, minlength=size)
+            mass += np.bincount(follows, below, minlength=size)
+            of_word[follows] = k == 1
+        kept = asked & (types > 0)
+        contexts = pa.RecordBatch.from_arrays(
+            [pa.array(x[kept]) for x in (self.keys.view(np.int64), total, types, mass, of_word)],
+            ["key", "n", "types", "mass", "of_word"],
+        )
+        only_first = [None] * (n_texts - 1)
+        n_wanted = np.bincount(wanted // size, minlength=n_texts)
+        columns = {
+            "n_tokens": pa.array(self.n.astype(np.int64)),
+            "n_known": pa.array(np.bincount(self.owner[count[0] > 0], minlength=n_texts)),
+            "logs": pa.array(np.bincount(self.owner, logs, minlength=n_texts)),
+            "score": pa.array(np.bincount(self.owner, score, minlength=n_texts)),
+            "n_single": pa.array(np.bincount(self.owner[left], minlength=n_texts)),
+            "keys": lists(pa.array(self.keys.view(np.int64)[wanted % size]), n_wanted),
+            "times": lists(pa.array(times.astype(np.int64)), n_wanted),
+            "learnt_tokens": pa.array([int(self.learnt.sum()), *only_first], pa.int64()),
+            "learnt_words": pa.array([int((mine & (total > 0) & (order == 0)).sum()), *only_first], pa.int64()),
+            "contexts": pa.array([_stored(contexts), *only_first], pa.binary()),
+        }
+        rows = self.rows.drop_columns(["text", "learnt"])
+        return pa.RecordBatch.from_arrays([*rows.columns, *columns.values()], [*rows.schema.names, *columns])
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        start = 0
+        for block in text_blocks(batch["text"], PACK_BYTES) if batch.num_rows else ():
+            data = _stored(batch.slice(start, len(block)))
+            yield pa.RecordBatch.from_pydict({"pack": [number], "size": [len(block.data)], "data": [data]})
+            start += len(block)
+            number += 1
+
+
+def _summed(requests: pa.Table) -> pa.Table:
+    """By key of each request: four times its total count, plus two in one request only, plus one if asked for."""
+    sizes = requests["n"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unsqueezed(k, n)) for k, n in zip(requests["keys"].to_pylist(), sizes, strict=True)])
+    values = np.concatenate([_unsqueezed(v, n) for v, n in zip(requests["counts"].to_pylist(), sizes, strict=True)]).view(np.int64)
+    distinct, one, place = _distinct(keys)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, place, values >> 1)
+    asked = np.zeros(len(distinct), np.int64)
+    asked[place[(values & 1) > 0]] = 1
+    replies = (4 * total + asked)[place]
+    replies[one] += 2
+    parts = np.split(replies, np.cumsum(sizes)[:-1])
+    return pa.table({
+        "pack": requests["pack"], "bucket": requests["bucket"], "n": requests["n"],
+        "counts": pa.array([_squeezed(part) for part in parts], pa.binary()),
+    })
+
+
+def text_scores(documents: DataFrame, learnt: Column) -> DataFrame:
+    """All columns of ``documents`` but the text, with ``lm``, from a model of the texts where ``learnt`` holds.
+
+    ``lm`` has the number of tokens, of known ones and of all tokens learnt from, and two log10
+    probabilities: ``base`` is that of single words with every count raised by one, ``score`` the
+    model's.  A missing or empty text has its end as the only token.
     """
-    counts = count_tokens(texts).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counts.filter((F.col("n") >= total * KNOWN_SHARE) | (F.col("key") == int(END.view(np.int64)))).toArrow()
-    model = BackoffModel(known, total, distinct)
-    for _ in range(1, order if total else 1):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
-        model.extend(_count_ngrams(texts, shared).filter(F.col("n") >= max(total * MODEL_SHARE, 1)).toArrow())
-    return model, counts
-
-
-def _partial_scores(spark: SparkSession, text: Column, model: BackoffModel) -> Column:
-    """Sums over a text's tokens; ``rare`` lists those whose counts still have to be looked up."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf(SCORES)
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kept = [c for c in documents.columns if c not in ("text", "lm")]
+    texts = documents.select(*kept, "text", learnt.alias("learnt"))
+    packs = texts.mapInArrow(_packs, "pack bigint, size bigint, data binary").checkpoint()
+    size = packs.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    buckets = size // PACK_BYTES + int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_score_block(shared.value, block) for block in text_blocks(batch)]
-            n, known, base, scores, n_rare, rare = (
-                [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * 6
-            )
-            yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(scores, pa.float64()), lists(pa.array(rare.view(np.int64)), n_rare)],
-                ["n_tokens", "n_known", "base", "score", "rare"],
-            )
-
-    return score(text.cast("binary"))
-
-
-def _score_block(model: BackoffModel, block: TextBlock) -> tuple[np.ndarray, ...]:
-    hashes, n = tokens(block)
-    owner = np.repeat(np.arange(len(block)), n)
-    count = np.zeros(len(hashes), np.int64)
-    if len(model.known):
-        at = np.minimum(np.searchsorted(model.known, hashes), len(model.known) - 1)
-        count = np.where(model.known[at] == hashes, model.known_counts[at], 0)
-    numbers = model.numbers(hashes)
-    known = np.bincount(owner[count > 0], minlength=len(block))
-    logs = np.log10(count + 1.0)
-    base = np.bincount(owner, logs, minlength=len(block)) - n * np.log10(model.events)
-    # Words outside the automaton share the weight of their class by their counts.
-    others = np.bincount(owner, np.where(numbers == 0, logs - np.log10(max(model.rare_events, 1)), 0), minlength=len(block))
-    ends = np.cumsum(n).tolist()
-    numbers = numbers.tolist()
-    scores = [model.log_probability(numbers[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
-    rare = count == 0
-    return n, known, base, others + scores, np.bincount(owner[rare], minlength=len(block)), hashes[rare]
-
-
-def text_scores(documents: DataFrame, model: BackoffModel, counts: DataFrame) -> DataFrame:
-    """All columns of ``documents``, with ``lm``: tokens, known tokens, and two log10 probabilities.
-
-    ``base`` is that of single words with every count raised by one, ``score`` the model's.  A
-    missing or empty text has its end as the only token.
-    """
-    parts = documents.select(F.struct("*").alias("row"), _partial_scores(documents.sparkSession, F.col("text"), model).alias("p"))
+            for number, data in zip(batch["pack"].to_pylist(), batch["data"], strict=True):
+                pack = _Pack(data.as_py())
+                counts = pack.requests()
+                cuts = [0, *np.searchsorted(pack.keys, edges).tolist(), len(counts)]
+                parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+                yield pa.RecordBatch.from_pydict({
+                    "pack": [number] * len(parts), "bucket": [k for k, _, _ in parts], "n": [b - a for _, a, b in parts],
+                    "keys": [_squeezed(np.diff(pack.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+                    "counts": [_squeezed(counts[a:b]) for _, a, b in parts],
+                })
+
+    def score(pack: pa.Table, replies: pa.Table) -> pa.Table:
+        replies = replies.sort_by("bucket")
+        counts = [_unsqueezed(c, n) for c, n in zip(replies["counts"].to_pylist(), replies["n"].to_pylist(), strict=True)]
+        return pa.Table.from_batches([_Pack(pack["data"][0].as_py()).scored(np.concatenate(counts).view(np.int64))])
+
+    requests = packs.mapInArrow(ask, "pack bigint, bucket bigint, n bigint, keys binary, counts binary")
+    replies = requests.groupBy("bucket").applyInArrow(_summed, "pack bigint, bucket bigint, n bigint, counts binary")
+    schema = ", ".join([*(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept), _PARTS])
+    parts = packs.groupBy("pack").cogroup(replies.groupBy("pack")).applyInArrow(score, schema).checkpoint()
+    total, distinct = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("learnt_tokens", "learnt_words"))).first()
+    events = float(total + distinct + 1)  # one more for all unseen words, as every count is raised by one
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_restored(data.as_py()) for data in batch["contexts"])
+
+    contexts = parts.select("contexts").filter("contexts IS NOT NULL").mapInArrow(
+        unpack, "key bigint, n bigint, types bigint, mass double, of_word boolean"
+    )
+    # What the context leaves to unseen words, over what the shorter one gives to them.
+    below = 1 - F.sum("mass") / F.when(F.first("of_word"), events).otherwise(1.0)
+    prices = contexts.groupBy("key").agg(F.log10(DISCOUNT * F.sum("types") / F.first("n") / below).alias("price"))
     # The numbers of rows hold in both uses of the table, as it is written first.
-    parts = parts.checkpoint().withColumn("at", F.monotonically_increasing_id())
-    rare = parts.select("at", F.explode("p.rare").alias("key")).join(counts, "key")
-    found = rare.groupBy(F.col("at").alias("found_at")).agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("*").alias("n"))
-    logs = F.coalesce("logs", F.lit(0.0))
-    return parts.join(found, F.col("at") == F.col("found_at"), "left").select(
-        *[F.col("row")[c].alias(c) for c in documents.columns if c != "lm"],
+    parts = parts.withColumn("at", F.monotonically_increasing_id())
+    wanted = parts.select("at", F.explode(F.arrays_zip("keys", "times")).alias("w")).select("at", "w.*")
+    paid = wanted.join(prices, F.col("keys") == F.col("key")).groupBy(F.col("at").alias("paid_at")).agg(
+        F.sum(F.col("price") * F.col("times")).alias("paid")
+    )
+    return parts.join(paid, F.col("at") == F.col("paid_at"), "left").select(
+        *kept,
         F.struct(
-            F.col("p.n_tokens").alias("n_tokens"),
-            (F.col("p.n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
-            (F.col("p.base") + logs).alias("base"),
-            (F.col("p.score") + logs).alias("score"),
+            "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+            (F.col("logs") - F.col("n_tokens") * float(np.log10(events))).alias("base"),
+            (F.col("score") - F.col("n_single") * float(np.log10(events)) + F.coalesce("paid", F.lit(0.0))).alias("score"),
         ).alias("lm"),
     )
 
@@ -261,8 +266,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a model that never saw the held-out seventh."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 7, 2)
-    model, counts = learn_model(documents.filter(~held_out))
-    return text_scores(documents, model, counts).select(
-        "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known",
-        F.lit(model.total).cast("bigint").alias("train_tokens"), F.col("lm.base").alias("base_score"), "lm.score",
+    return text_scores(documents, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", "lm.train_tokens",
+        F.col("lm.base").alias("base_score"), "lm.score",
     )

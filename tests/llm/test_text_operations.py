@@ -1,10 +1,13 @@
 """Operations on single texts, against plain Python versions of them."""
 
 import gzip
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -159,25 +162,65 @@ def test_fingerprints_of_texts_and_their_neighbours(spark):
     assert pair.select(inside.alias("c")).first().c > 0.98
 
 
+class PlainModel:
+    """Backoff over all n-grams of up to three words, from dictionaries; "" is the end of a text."""
+
+    def __init__(self, texts):
+        self.counts, self.after = Counter(), defaultdict(set)
+        for text in texts:
+            words = ["", *(text or "").lower().split(), ""]
+            for i in range(1, len(words)):
+                for gram in {(words[i],), tuple(words[i - 1 : i + 1]), tuple(words[max(i - 2, 0) : i + 1])}:
+                    self.counts[gram] += 1
+                    self.after[gram[:-1]].add(gram[-1])
+        self.events = sum(self.counts[w,] for w in self.after[()]) + len(self.after[()]) + 1
+
+    @cache
+    def probability(self, context, word):
+        if not context:
+            return (self.counts[word,] + 1) / self.events
+        if self.counts[*context, word]:
+            return (self.counts[*context, word] - 0.5) / self.counts[context]
+        return self.price(context) * self.probability(context[1:], word)
+
+    @cache
+    def price(self, context):
+        seen = self.after.get(context, ())
+        left = 1 - sum((self.counts[*context, w] - 0.5) / self.counts[context] for w in seen)
+        return left / (1 - sum(self.probability(context[1:], w) for w in seen)) if seen else 1
+
+    def score(self, text):
+        words = ["", *(text or "").lower().split(), ""]
+        return sum(math.log10(self.probability(tuple(words[max(i - 2, 0) : i]), words[i])) for i in range(1, len(words)))
+
+
 def test_model_probabilities_add_up_to_one(spark):
     """After any beginning, over all known words, the end of the text, and one unseen word."""
     texts = ["a b c", "a b d", "a b c", "b c a", "d", None]
-    model, counts = language_model.learn_model(rows(spark, texts))
-    words = ["a", "b", "c", "d", "unseen"]
-    for begin in ("", "a", "a b", "unseen b"):
-        n = len(begin.split())
-        scored = language_model.text_scores(rows(spark, [f"{begin} {w}" for w in words] + [begin]), model, counts)
-        got = {r.doc_id: r.lm for r in scored.collect()}
-        numbers = model.numbers(language_model.tokens(next(language_model.text_blocks(
-            rows(spark, [begin]).toArrow()["text"].combine_chunks())))[0]).tolist()
-        prefix = model.log_probability(numbers[:n])
-        total = 10 ** (got[5].score - prefix)
-        for k, word in enumerate(words):
-            ended = rows(spark, [f"{begin} {word}"]).toArrow()["text"].combine_chunks()
-            tail = model.numbers(language_model.tokens(next(language_model.text_blocks(ended)))[0]).tolist()
-            end_share = model.log_probability(tail) - model.log_probability(tail[:-1])
-            total += 10 ** (got[k].score - prefix - end_share)
-        assert total == pytest.approx(1, abs=1e-6)
+    model = PlainModel(texts)
+    begins = [(), ("a",), ("a", "b"), ("unseen", "b"), ("b", "c"), ("d", "d")]
+    for begin in begins:
+        context = ("", *begin)[-2:]
+        assert sum(model.probability(context, w) for w in ["a", "b", "c", "d", "", "unseen"]) == pytest.approx(1, abs=1e-6)
+    new = [" ".join([*begin, w]) for begin in begins for w in ["a", "b", "c", "d", "", "unseen"]]
+    scored = language_model.text_scores(rows(spark, texts + new), F.col("doc_id") < len(texts)).collect()
+    assert len(scored) == len(texts + new)
+    for row in scored:
+        assert row.lm.score == pytest.approx(model.score((texts + new)[row.doc_id]), abs=1e-9)
+
+
+def test_model_has_rare_words_and_ngrams_of_a_large_corpus(spark):
+    """Invented texts of more than 100,000 tokens, most of whose n-grams occur once or twice."""
+    texts = made_up_texts(3, 4000, words=60, vocabulary=3000)
+    model = PlainModel(t for k, t in enumerate(texts) if k % 5)
+    assert model.events > 110_000
+    scored = language_model.text_scores(rows(spark, texts), F.col("doc_id") % 5 > 0).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        words = [*(texts[row.doc_id] or "").lower().split(), ""]
+        assert (row.lm.n_tokens, row.lm.n_known) == (len(words), sum(model.counts[w,] > 0 for w in words))
+        assert row.lm.base == pytest.approx(sum(math.log10(model.probability((), w)) for w in words), abs=1e-8)
+        assert row.lm.score == pytest.approx(model.score(texts[row.doc_id]), abs=1e-8)
 
 
 def test_warc_records_of_odd_responses(spark, scratch):
