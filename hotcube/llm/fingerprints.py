@@ -24,8 +24,8 @@ from hotcube.sources.tables import read_table
 SHINGLE_BYTES = 16
 # Each byte begins a shingle, so texts are taken together in smaller blocks than for words.
 _BLOCK_BYTES = 400_000
-# One shingle in so many is retained.
-SCALE = 32
+# One shingle in so many is retained; enough that texts of a hundred characters can be compared.
+SCALE = 8
 
 
 def retained_hashes(block: TextBlock, scale: int = SCALE) -> list[np.ndarray]:
@@ -92,9 +92,9 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Adds the text and the fingerprint of the next larger id; after the last comes the first.
+    """Each text with its fingerprint, and both of the next larger id; after the last comes the first.
 
-    ``documents`` has ``doc_id``, ``text`` and ``fingerprint``; the new columns begin with ``next_``.
+    ``documents`` has ``doc_id`` and ``text``; the columns of the next one begin with ``next_``.
 
     Ids are cut into ranges.  Each range also gets the first document of the one after it, so all
     ranges can be gone through at the same time.  A missing text counts as an empty one, and rows
@@ -114,11 +114,12 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         return pa.array([[o, b] if first else [o] for o, b, first in
                          zip(own.tolist(), before.tolist(), (lows[own] == ids).tolist(), strict=True)], pa.list_(pa.int32()))
 
-    own = ["doc_id", F.coalesce("text", F.lit("")).alias("text"), "fingerprint"]
+    own = ["doc_id", F.coalesce("text", F.lit("")).alias("text")]
     placed = documents.select(*own, F.posexplode(ranges_of("doc_id")).alias("borrowed", "range"))
     order = Window.partitionBy("range").orderBy("borrowed", "doc_id", "text")
-    following = {f"next_{c}": F.lead(c).over(order) for c in ("text", "fingerprint")}
-    return placed.withColumns(following).filter("borrowed = 0").drop("borrowed", "range")
+    texts = placed.withColumn("next_text", F.lead("text").over(order)).filter("borrowed = 0").drop("borrowed", "range")
+    # Fingerprints are taken where the texts have arrived, so that only texts are moved.
+    return texts.withColumns({f"{c}fingerprint": fingerprint(F.col(f"{c}text")) for c in ("", "next_")})
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited text ends, for the last quarter of its characters, with the next document's beginning.
     """
     documents = read_table(spark, folder, "documents")
-    texts = with_next_text(documents.select("doc_id", "text", fingerprint(F.col("text")).alias("fingerprint")))
+    texts = with_next_text(documents.select("doc_id", "text"))
     replaced = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("left(text, n_chars - replaced)"), F.expr("left(next_text, replaced)"))
     texts = texts.withColumns({"n_chars": F.length("text"), "replaced": replaced}).withColumn("edited", edited)

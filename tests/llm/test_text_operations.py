@@ -194,6 +194,16 @@ class PlainModel:
         return sum(math.log10(self.probability(tuple(words[max(i - 2, 0) : i]), words[i])) for i in range(1, len(words)))
 
 
+def test_likeness_of_short_texts_with_an_edited_end(spark):
+    """Invented texts of 120 letters, of which the first three quarters stay."""
+    draw = random.Random(11)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    pairs = [(kept + letters(30), kept + letters(30)) for kept in (letters(90) for _ in range(200))]
+    near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    got = [r.near for r in spark.createDataFrame(pairs, "a string, b string").select(near.alias("near")).collect()]
+    assert min(got) > 0 and sum(got) / len(got) == pytest.approx(75 / 135, abs=0.05)
+
+
 def test_model_probabilities_add_up_to_one(spark):
     """After any beginning, over all known words, the end of the text, and one unseen word."""
     texts = ["a b c", "a b d", "a b c", "b c a", "d", None]
