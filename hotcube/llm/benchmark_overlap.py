@@ -147,11 +147,11 @@ def item_matches(spark: SparkSession, text: Column, items: ItemWindows) -> Colum
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All columns of ``documents``, with ``overlap``: words, matches and how many words they cover.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Items without an id or without words match
-    nothing, and a missing text has no words.  A large benchmark is searched for in portions.
+    ``benchmark`` has ``item_id`` and ``text``.  The matches of items without an id name no
+    item.  Items without words match nothing, and a missing text has no words.  A large benchmark is searched for in portions.
     """
     spark = documents.sparkSession
-    items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL")
+    items = benchmark.filter("text IS NOT NULL")
     items = items.select(F.col("item_id").cast("string").alias("name"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     portions = size // PORTION_CHARACTERS + 1
@@ -188,7 +188,7 @@ def document_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that spoils it."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     found = benchmark_matches(documents, read_table(spark, folder, "benchmark"))
-    names = F.array_sort(F.array_distinct("overlap.matches.item"))
+    names = F.array_sort(F.array_distinct(F.array_compact("overlap.matches.item")))
     return found.select("doc_id", "overlap", names.alias("names")).select(
         "doc_id",
         F.col("overlap.n_words").alias("n_words"),

@@ -136,14 +136,14 @@ def test_benchmark_passages_against_every_window(spark):
     documents = rows(spark, texts).withColumn("overlap", F.lit("a clashing name"))
     for row in benchmark_overlap.benchmark_matches(documents, benchmark).collect():
         words, hit, names = WORD.findall((texts[row.doc_id] or "").lower().encode()), set(), set()
-        for k, item in enumerate(items):
+        for k, item in [*enumerate(items), (None, "x y")]:
             own = WORD.findall((item or "").encode())
             n = min(len(own), 13)
             for i in range(len(own) - n + 1 if n else 0):
                 for at in range(len(words) - n + 1):
                     if words[at : at + n] == own[i : i + n]:
                         hit.update(range(at, at + n))
-                        names.add(str(k))
+                        names.add(None if k is None else str(k))
         assert (row.overlap.n_words, row.overlap.n_hit) == (len(words), len(hit))
         assert {m["item"] for m in row.overlap.matches} == names
 
