@@ -66,27 +66,27 @@ def _attach(scores: DataFrame, moments: DataFrame, by: tuple[str, ...]) -> DataF
     return with_row(scores, moments)
 
 
-def gi_star(cube: DataFrame, variance: str = SAMPLE, by: tuple[str, ...] = ()) -> DataFrame:
-    """Score every occupied cell of ``cube(x, y, t, n)``.
+def gi_star(cube: DataFrame, variance: str = SAMPLE, by: tuple[str, ...] = (), value: str = "n") -> DataFrame:
+    """Score every occupied cell of ``cube(x, y, t, n)`` by its count, or by the column named ``value``.
 
     ``variance`` is ``'sample'`` (divisor ``N - 1``, as the hot-spot job uses) or
     ``'population'`` (``sum(n^2) / N - mean^2``).  Rows with a NULL key count in the
     moments but are never scored and are nobody's neighbour.  ``by`` scores independent
     cubes side by side, each with its own moments.
 
-    Returns ``by..., x, y, t, n, w_len, w_sum, w_sum_sq, z, p``.
+    Returns ``by..., x, y, t, n, w_len, w_sum, w_sum_sq, z, p`` (``value`` in place of ``n``).
     """
     if variance == SAMPLE:
-        moments = sample_moments(cube, by=by)
+        moments = sample_moments(cube, value, by)
     elif variance == POPULATION:
-        moments = population_moments(cube, by=by).select(*by, "n_cells", "mean", "variance")
+        moments = population_moments(cube, value, by=by).select(*by, "n_cells", "mean", "variance")
     else:
         raise ValueError(f"variance must be 'sample' or 'population', got {variance!r}")
-    sums = neighbourhood_sums(cube, by=by)
+    sums = neighbourhood_sums(cube, value, by=by)
     scored = _attach(sums, moments, by).withColumn(
         "z", z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
     )
-    return with_p(scored.select(*by, "x", "y", "t", "n", "w_len", "w_sum", "w_sum_sq", "z"))
+    return with_p(scored.select(*by, "x", "y", "t", value, "w_len", "w_sum", "w_sum_sq", "z"))
 
 
 def domain_cells(spark, max_x: int, max_y: int, max_t: int) -> DataFrame:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hotcube.functions.parse import parse_decimal
 from hotcube.operators.components import component_labels, packed_id, touching_edges, unpacked_id
+from hotcube.operators.points import cell_of_point
 from hotcube.plans import core
 from hotcube.sources.tables import trip_records
-from hotcube.specs import DEFAULT_GRID
+from hotcube.sources.workspace import fresh_path
+from hotcube.specs import DEFAULT_GRID, GridSpec, PICKUP_COLUMNS
+
+# Districts that origins are counted by: the default box in cells of 0.005 degrees.
+DISTRICTS = GridSpec(DEFAULT_GRID.lat_min, DEFAULT_GRID.lat_max, DEFAULT_GRID.lon_min, DEFAULT_GRID.lon_max, 0.005)
+# Up to this many clustered cells (some 50 bytes each) are sent to every executor.
+BROADCAST_CELLS = 1_000_000
 
 
 def cluster_hot_cells(result: DataFrame, nx: int, ny: int, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -89,3 +97,45 @@ def cluster_tracks(members: DataFrame) -> DataFrame:
 def hotspot_cluster_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster of hot cells: when it starts, peaks and ends, and how far its centre moves."""
     return cluster_tracks(_clusters(spark, folder, keep=("zscore",)))
+
+
+def origins_of_clusters(
+    lines: DataFrame, members: DataFrame, districts: GridSpec = DISTRICTS, broadcast_cells: int = BROADCAST_CELLS
+) -> DataFrame:
+    """Per cluster and pick-up district: the lines that end in the cluster, and their share of it.
+
+    ``lines`` are trip lines, ``members`` is :func:`cluster_hot_cells` output, which is read more
+    than once.  Lines picked up at an unknown place or outside the districts' box form a row
+    with NULL for the district.
+
+    Lines that end outside hot cells go before anything is shuffled: the clusters' cells are sent to
+    all executors.  Where these are more than ``broadcast_cells``, only the places that are ever hot
+    are sent (no more than the grid has), and the exact match follows on lines already counted.
+    """
+    label = ["cluster_x", "cluster_y", "cluster_t"]
+    _, lat, lon = PICKUP_COLUMNS
+    cells = members.select(F.col("cell_x").alias("x"), F.col("cell_y").alias("y"), F.col("time_step").alias("t"), *label)
+    ends = core.binned_lines(lines, keep=(lat, lon))
+    few = cells.count() <= broadcast_cells
+    if few:
+        ends = ends.join(F.broadcast(cells), ["x", "y", "t"])
+        keys = label
+    else:
+        ends = ends.join(F.broadcast(cells.select("x", "y").distinct()), ["x", "y"], "left_semi")
+        keys = ["x", "y", "t"]
+    parsed = F.inline(F.array(F.struct(parse_decimal(lat).alias("lat"), parse_decimal(lon).alias("lon"))))
+    started = cell_of_point(ends.select(*keys, parsed).withColumnsRenamed({"x": "end_x", "y": "end_y"}), districts)
+    started = started.withColumnsRenamed({"x": "origin_x", "y": "origin_y", "end_x": "x", "end_y": "y"})
+    counted = started.groupBy(*keys, "origin_x", "origin_y").agg(F.count(F.lit(1)).alias("trips"))
+    if not few:
+        counted = counted.join(cells, ["x", "y", "t"]).groupBy(*label, "origin_x", "origin_y").agg(F.sum("trips").alias("trips"))
+    # One row per district and cluster is left, so the window is small.
+    whole = F.sum("trips").over(Window.partitionBy(*label))
+    return counted.select(*label, "origin_x", "origin_y", "trips", (F.col("trips") / whole).alias("share"))
+
+
+def hotspot_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the trips to each cluster of hot cells come from, by pick-up district."""
+    path = fresh_path(spark, "clusters")
+    _clusters(spark, folder).write.parquet(path)
+    return origins_of_clusters(trip_records(spark, folder), spark.read.parquet(path))

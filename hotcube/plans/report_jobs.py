@@ -11,11 +11,13 @@ from hotcube.functions.binning import cell_center, slice_index, slice_start
 from hotcube.functions.parse import strip_text
 from hotcube.operators.cube import space_time_cube
 from hotcube.operators.gistar import gi_star, with_row
+from hotcube.operators.nearest import nearest_sites
 from hotcube.operators.points import cell_of_point
 from hotcube.operators.results import format_result, significance_filter, sort_by_zscore
 from hotcube.plans import core
 from hotcube.sources.points_store import read_points
 from hotcube.sources.tables import taxi_stands, trip_records
+from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME
 
 # Two-hour slices of the default run, in milliseconds.
@@ -45,6 +47,33 @@ def hotspots_with_places(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy(F.col("zscore").desc(), "cell_x", "cell_y", "time_step")
 
 
+def with_nearest_stand(result: DataFrame, stands: DataFrame) -> DataFrame:
+    """Result rows with ``stand_id, stand_name, distance_m`` of the stand nearest to the cell's centre.
+
+    The search runs once per place, not per row.  Without any stand the three columns are NULL.
+    """
+    g = DEFAULT_GRID
+    place = F.col("cell_y") * (g.max_x + 1) + F.col("cell_x")
+    placed = result.withColumn("point_id", place)
+    centres = placed.select("point_id", "cell_x", "cell_y").distinct().select(
+        "point_id", cell_center(F.col("cell_y"), g.lat_min, g.cell_size).alias("lat"),
+        cell_center(F.col("cell_x"), g.lon_min, g.cell_size).alias("lon"),
+    )
+    sites = stands.select(F.col("stand_id").alias("site_id"), "lat", "lon", "stand_name")
+    found = nearest_sites(centres, sites, carry=("stand_name",))
+    return placed.join(found.withColumnRenamed("site_id", "stand_id"), "point_id", "left").select(
+        *result.columns, "stand_id", "stand_name", "distance_m"
+    )
+
+
+def hotspots_nearest_stand(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot-spot rows, best first, with the name of the nearest taxi stand and its distance in metres."""
+    path = fresh_path(spark, "hotspots")
+    # Written once: the places to search for and the rows to report both come from it.
+    core.significant_cells(_cube(spark, folder)).write.parquet(path)
+    return sort_by_zscore(with_nearest_stand(spark.read.parquet(path), taxi_stands(spark, folder)))
+
+
 def tag_trips(points: DataFrame, scored: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Tag usable points ``(trip_id, dropoff_time, lat, lon)`` with their cell's z, p and significance.
 
