@@ -56,6 +56,30 @@ def with_run_extent(runs: DataFrame) -> DataFrame:
     })
 
 
+def valid_settings(runs: DataFrame) -> DataFrame:
+    """The valid settings rows with their sizes (see :func:`with_run_extent`)."""
+    return with_run_extent(runs).filter("valid")
+
+
+# Numbers made from one row at a time.
+_RANGE_STEP = 10_000
+
+
+def counted_out(rows: DataFrame, size: str, name: str, keys: tuple[str, ...]) -> DataFrame:
+    """Each row repeated for ``name`` = 0, 1, ... up to below its ``size`` (a column).
+
+    Ranges are cut into pieces, which are dealt out by ``keys`` before they are filled, so that a
+    few rows with large sizes still occupy all tasks.
+    """
+    spark = rows.sparkSession
+    last = F.col(size) - 1
+    starts = F.when(last >= 0, F.sequence(F.lit(0).cast("bigint"), last, F.lit(_RANGE_STEP).cast("bigint")))
+    pieces = rows.select("*", F.explode(starts).alias("_from"))
+    spread = pieces.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, "_from")
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (_RANGE_STEP - 1), last))
+    return spread.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 @dataclass(frozen=True)
 class RunSpec:
     """One valid run: its id, grid, time axis and significance level."""

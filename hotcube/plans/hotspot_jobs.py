@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.normal import normal_tails as tails
-from hotcube.operators.cube import population_moments, sample_moments
+from hotcube.operators.cube import population_moments, sample_moments, space_time_cube
 from hotcube.operators.gistar import POPULATION, gi_star as score_cells
 from hotcube.operators.neighbours import clipped_bounds, neighbour_pairs
 from hotcube.operators.points import distinct_trips
@@ -64,7 +64,9 @@ def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotspots_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The hot-spot job counting each trip once: repeated feed lines are removed first."""
-    return core.hotspots(distinct_trips(trip_records(spark, folder)))
+    # Binned first: Spark removes repeats of fixed-width columns by hashing, those of text by sorting.
+    binned = core.binned_lines(trip_records(spark, folder), keep=("trip_id",))
+    return core.hotspots_of_cube(space_time_cube(distinct_trips(binned)))
 
 
 def cube_sample_moments(spark: SparkSession, folder: str) -> DataFrame:

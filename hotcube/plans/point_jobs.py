@@ -10,7 +10,7 @@ from hotcube.functions.binning import floor_div, slice_start
 from hotcube.functions.parse import strip_text
 from hotcube.operators.points import (
     BAD_COORDINATES, BAD_TIME, OUTSIDE_BOX, axis_cells as axis_cells_of, box_filter, cell_of_point,
-    distinct_trips, parse_points, parse_time, time_slices, validated_trips,
+    distinct_trips, parse_points, parse_time, reject_reason, time_slices, validated_trips,
 )
 from hotcube.sources.points_store import read_points, read_quarantine, write_points_store
 from hotcube.sources.tables import trip_files, trip_records
@@ -20,8 +20,9 @@ from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME, DROPOFF_COLUMNS
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     lines = trip_records(spark, folder).select("trip_id", "file_id", *DROPOFF_COLUMNS)
-    parsed = parse_points(distinct_trips(lines), DROPOFF_COLUMNS, ("dropoff_time", "lat", "lon"))
-    return parsed.select("trip_id", "file_id", "dropoff_time", "lat", "lon")
+    parsed = parse_points(lines, DROPOFF_COLUMNS, ("dropoff_time", "lat", "lon"))
+    # Parsed first: Spark removes repeats of fixed-width columns by hashing, those of text by sorting.
+    return distinct_trips(parsed.select("trip_id", "file_id", "dropoff_time", "lat", "lon"))
 
 
 def trip_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,14 +78,17 @@ def trip_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def trip_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: lines, repeats, and trips usable or rejected for each reason.
 
-    Lines are first reduced to one row per ``(file_id, trip_id)`` with its line count
+    Lines are parsed and reduced to one row per ``(file_id, trip_id)`` with its line count
     (combined map-side), then summed per file.  Files without lines get zeros.
     """
-    lines = trip_records(spark, folder)
-    per_trip = validated_trips(lines, DEFAULT_GRID, carry=("file_id",)).select("file_id", "trip_id", "reason")
-    line_counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    lines = trip_records(spark, folder).select("trip_id", "file_id", *DROPOFF_COLUMNS)
+    parsed = parse_points(lines, DROPOFF_COLUMNS, ("dropoff_time", "lat", "lon"))
+    per_trip = parsed.groupBy("file_id", "trip_id").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("dropoff_time", "lat", "lon")]
+    ).withColumn("reason", reject_reason(DEFAULT_GRID, ts="dropoff_time"))
     reason = F.col("reason")
     trips = per_trip.groupBy("file_id").agg(
+        F.sum("copies").alias("lines"),
         F.count(F.lit(1)).alias("distinct_trips"),
         F.count(F.when(reason == BAD_TIME, 1)).alias("bad_time"),
         F.count(F.when(reason == BAD_COORDINATES, 1)).alias("bad_coordinates"),
@@ -92,9 +96,7 @@ def trip_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(reason.isNull(), 1)).alias("usable"),
     )
     zero = F.lit(0).cast("bigint")
-    out = trip_files(spark, folder).select("file_id", "file_name").join(line_counts, "file_id", "left").join(
-        trips, "file_id", "left"
-    )
+    out = trip_files(spark, folder).select("file_id", "file_name").join(trips, "file_id", "left")
     cols = ["lines", "distinct_trips", "bad_time", "bad_coordinates", "outside_box", "usable"]
     out = out.select("file_id", "file_name", *[F.coalesce(c, zero).alias(c) for c in cols])
     return out.select(
@@ -131,14 +133,14 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     one row per second of lateness) finds the first value that covers 99% of the month.
     """
     lines = trip_records(spark, folder).select("trip_id", "ingested_at", "tpep_dropoff_datetime")
-    parsed = parse_time(distinct_trips(lines), "tpep_dropoff_datetime", "dropoff_time").filter(
-        F.col("dropoff_time").isNotNull()
-    )
+    parsed = parse_time(lines, "tpep_dropoff_datetime", "dropoff_time").filter(F.col("dropoff_time").isNotNull())
+    text = strip_text(F.col("tpep_dropoff_datetime"))
     micros = F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("dropoff_time"))
-    trips = parsed.select(
-        F.substring(strip_text(F.col("tpep_dropoff_datetime")), 1, 7).alias("month"),
+    # The month as a number, so that repeats are removed by hashing.
+    trips = distinct_trips(parsed.select(
+        "trip_id", (F.substring(text, 1, 4).cast("int") * 100 + F.substring(text, 6, 2).cast("int")).alias("month"),
         floor_div(micros, 1_000_000).alias("lateness_s"),
-    )
+    ))
     histogram = trips.groupBy("month", "lateness_s").agg(F.count(F.lit(1)).alias("k"))
     by_month = Window.partitionBy("month")
     running = Window.partitionBy("month").orderBy("lateness_s").rowsBetween(Window.unboundedPreceding, 0)
@@ -156,6 +158,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.max("lateness_s").alias("max_lateness_s"),
         p99.alias("p99_lateness_s"),
     ).select(
-        "month", "trips", F.col("late_1d").cast("bigint").alias("late_1d"),
+        F.format_string("%04d-%02d", F.floor(F.col("month") / 100), F.col("month") % 100).alias("month"),
+        "trips", F.col("late_1d").cast("bigint").alias("late_1d"),
         F.col("late_10d").cast("bigint").alias("late_10d"), "max_lateness_s", "p99_lateness_s",
     )

@@ -12,13 +12,12 @@ from hotcube.functions.parse import strip_text
 from hotcube.operators.cube import space_time_cube
 from hotcube.operators.gistar import gi_star, with_row
 from hotcube.operators.nearest import nearest_sites
-from hotcube.operators.points import cell_of_point
+from hotcube.operators.points import cell_of_point, distinct_trips, parse_points, reject_reason
 from hotcube.operators.results import format_result, significance_filter, sort_by_zscore
 from hotcube.plans import core
-from hotcube.sources.points_store import read_points
 from hotcube.sources.tables import taxi_stands, trip_records
 from hotcube.sources.workspace import fresh_path
-from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME
+from hotcube.specs import DEFAULT_GRID, DEFAULT_TIME, DROPOFF_COLUMNS
 
 # Two-hour slices of the default run, in milliseconds.
 STEP_MS = DEFAULT_TIME.step_ms
@@ -99,11 +98,10 @@ def tag_trips(points: DataFrame, scored: DataFrame, alpha: float = 0.05) -> Data
 
 def trip_hotspot_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable trip with its cell and that cell's unrounded score and significance."""
-    from hotcube.plans.point_jobs import load_points
-    from hotcube.sources.workspace import fresh_path
-
-    path = load_points(spark, folder, fresh_path(spark, "trip_points"))
-    return tag_trips(read_points(spark, path), gi_star(_cube(spark, folder)))
+    lines = trip_records(spark, folder).select("trip_id", *DROPOFF_COLUMNS)
+    parsed = parse_points(lines, names=("dropoff_time", "lat", "lon")).drop(*DROPOFF_COLUMNS)
+    usable = distinct_trips(parsed.filter(reject_reason(DEFAULT_GRID, ts="dropoff_time").isNull()))
+    return tag_trips(usable, gi_star(_cube(spark, folder)))
 
 
 def persistence(cube: DataFrame, result: DataFrame) -> DataFrame:

@@ -6,28 +6,25 @@ never fails because of them.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.binning import cell_center
 from hotcube.functions.geo import cell_width_m, square_height_deg
+from hotcube.operators.autocorrelation import morans_i
 from hotcube.operators.cube import population_moments, sample_moments, space_time_cube
 from hotcube.operators.gistar import (
-    far_volume_classes, domain_cells, gi_star, gi_star_dense as dense_scores, with_p, z_score,
+    far_volume_classes, gi_star, gi_star_dense as dense_scores, with_p, z_score,
 )
 from hotcube.operators.neighbours import clipped_bounds, neighbourhood_sums
 from hotcube.operators.points import parse_points
 from hotcube.operators.results import format_result, significance_filter
-from hotcube.operators.runs import RunSpec, alpha_of_runs, bin_points_per_run, valid_runs, with_run_extent
+from hotcube.operators.runs import (
+    RunSpec, alpha_of_runs, bin_points_per_run, counted_out, valid_runs, valid_settings, with_run_extent,
+)
 from hotcube.sources.tables import grid_runs, trip_records
 
 
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else empty
-
-
 def run_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every settings row with its first failing check and, when valid, its grid and axis sizes."""
     checked = with_run_extent(grid_runs(spark, folder))
@@ -43,57 +40,36 @@ def _runs(spark: SparkSession, folder: str) -> list[RunSpec]:
 
 def time_axis(spark: SparkSession, folder: str) -> DataFrame:
     """Every slice of each valid run: ``run_id, t, slice_start, slice_end`` (UTC)."""
-    frames = []
-    for run in _runs(spark, folder):
-        t = run.time
-        frames.append(spark.range(max(t.max_t + 1, 0)).select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"),
-            F.col("id").alias("t"),
-            F.timestamp_millis(F.lit(t.origin_ms) + F.col("id") * F.lit(t.step_ms)).alias("slice_start"),
-            F.timestamp_millis(F.lit(t.origin_ms) + (F.col("id") + 1) * F.lit(t.step_ms)).alias("slice_end"),
-        ))
-    empty = spark.createDataFrame([], "run_id bigint, t bigint, slice_start timestamp, slice_end timestamp")
-    return _union(frames, empty)
+    slices = counted_out(valid_settings(grid_runs(spark, folder)), "n_t", "t", keys=("run_id",))
+    start = F.col("origin_ms") + F.col("t") * F.col("step_ms")
+    return slices.select(
+        "run_id", "t", F.timestamp_millis(start).alias("slice_start"),
+        F.timestamp_millis(start + F.col("step_ms")).alias("slice_end"),
+    )
 
 
 def grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every spatial cell of each valid run's grid with its centre point."""
-    frames = []
-    for run in _runs(spark, folder):
-        g = run.grid
-        nx = g.max_x + 1
-        ids = spark.range((g.max_y + 1) * nx)
-        y = (F.col("id") / nx).cast("bigint")
-        x = F.col("id") % nx
-        frames.append(ids.select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"),
-            y.alias("y"), x.alias("x"),
-            cell_center(y, g.lat_min, g.cell_size).alias("center_lat"),
-            cell_center(x, g.lon_min, g.cell_size).alias("center_lon"),
-        ))
-    empty = spark.createDataFrame([], "run_id bigint, y bigint, x bigint, center_lat double, center_lon double")
-    return _union(frames, empty)
+    rows = counted_out(valid_settings(grid_runs(spark, folder)), "n_y", "y", keys=("run_id",))
+    cells = counted_out(rows, "n_x", "x", keys=("run_id", "y"))
+    size = F.col("cell_size_deg")
+    return cells.select(
+        "run_id", "y", "x",
+        cell_center(F.col("y"), F.col("lat_min"), size).alias("center_lat"),
+        cell_center(F.col("x"), F.col("lon_min"), size).alias("center_lon"),
+    )
 
 
 def cell_ground_size(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid run and grid row: east-west metres of a cell, and the latitude span that makes it square."""
-    frames = []
-    for run in _runs(spark, folder):
-        g = run.grid
-        rows = spark.range(g.max_y + 1).select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"),
-            F.col("id").alias("y"),
-            cell_center(F.col("id"), g.lat_min, g.cell_size).alias("center_lat"),
-        )
-        width = cell_width_m(F.col("center_lat"), g.cell_size)
-        frames.append(rows.select(
-            "run_id", "y", "center_lat", width.alias("width_m"),
-            square_height_deg(F.col("center_lat"), g.cell_size).alias("square_height_deg"),
-        ))
-    empty = spark.createDataFrame(
-        [], "run_id bigint, y bigint, center_lat double, width_m double, square_height_deg double"
+    size = F.col("cell_size_deg")
+    rows = counted_out(valid_settings(grid_runs(spark, folder)), "n_y", "y", keys=("run_id",)).withColumn(
+        "center_lat", cell_center(F.col("y"), F.col("lat_min"), size)
+    )
+    return rows.select(
+        "run_id", "y", "center_lat", cell_width_m(F.col("center_lat"), size).alias("width_m"),
+        square_height_deg(F.col("center_lat"), size).alias("square_height_deg"),
     )
-    return _union(frames, empty)
 
 
 def _binned_per_run(spark: SparkSession, folder: str, runs: list[RunSpec]) -> DataFrame:
@@ -160,90 +136,94 @@ def gi_star_dense(spark: SparkSession, folder: str) -> DataFrame:
     return dense_scores(spark, _run_cube(spark, folder, run), *run.extent)
 
 
-def _lookup(runs: list[RunSpec], value) -> Column:
-    """A per-run literal, chosen by the row's ``run_id``."""
-    expr = None
-    for run in runs:
-        cond = F.col("run_id") == F.lit(run.run_id)
-        v = F.lit(value(run))
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
-
+def dense_scores_per_run(spark: SparkSession, cube: DataFrame, runs: list[RunSpec]) -> DataFrame:
+    """Dense Gi* hot and cold cells of ``cube(run_id, x, y, t, n)`` under every run, at the run's alpha.
 
-def dense_hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense Gi* hot and cold cells (empty cells included) for every valid run, at the run's alpha.
+    Cells next to an occupied cell are scored from the scattered sums.  The score of the others
+    depends only on their clipped volume, so it is found per volume class from the moments of each
+    run; only passing classes are generated, in parallel.  Settings are joined as a small table, so
+    the plan is the same for any number of runs.
 
-    All runs share one scan: lines are binned under every run, cells next to an occupied
-    cell are scored from the scattered sums, and the cells with no occupied neighbour
-    (whose score depends only on their clipped volume) are scored per volume class from
-    the one-row moments of each run; only passing classes are generated, in parallel.
+    Returns ``run_id, cell_x, cell_y, time_step, zscore, pvalue, n``.
     """
-    runs = _runs(spark, folder)
-    empty = spark.createDataFrame(
-        [], "run_id bigint, cell_x bigint, cell_y bigint, time_step bigint, zscore double, pvalue double, n bigint"
-    )
-    if not runs:
-        return empty
-    max_x = _lookup(runs, lambda r: r.grid.max_x).cast("bigint")
-    max_y = _lookup(runs, lambda r: r.grid.max_y).cast("bigint")
-    max_t = _lookup(runs, lambda r: r.time.max_t).cast("bigint")
-    size = _lookup(runs, lambda r: (r.grid.max_x + 1) * (r.grid.max_y + 1) * (r.time.max_t + 1)).cast("bigint")
-    alpha = _lookup(runs, lambda r: float(r.alpha))
-
-    def inside(df: DataFrame) -> DataFrame:
-        return df.filter(
-            F.col("x").between(F.lit(0), max_x) & F.col("y").between(F.lit(0), max_y)
-            & F.col("t").between(F.lit(0), max_t)
-        )
-
-    cube = space_time_cube(inside(_binned_per_run(spark, folder, runs)), keys=("run_id", "x", "y", "t"))
-    totals = population_moments(cube, by=("run_id",))
-    moments = totals.select(
-        "run_id", size.alias("n_cells"),
-        (F.col("total").cast("double") / size.cast("double")).alias("mean"),
-    ).join(totals.select("run_id", "sum_sq"), "run_id").select(
-        "run_id", "n_cells", "mean",
-        (F.col("sum_sq").cast("double") / F.col("n_cells").cast("double") - F.col("mean") * F.col("mean")).alias("variance"),
+    settings = F.broadcast(spark.createDataFrame(
+        [(r.run_id, *r.extent, float(r.alpha)) for r in runs],
+        "run_id bigint, max_x bigint, max_y bigint, max_t bigint, alpha double",
+    ))
+
+    def inside(cells: DataFrame) -> DataFrame:
+        within = F.lit(True)
+        for axis in ("x", "y", "t"):
+            within = within & F.col(axis).between(F.lit(0), F.col(f"max_{axis}"))
+        return cells.join(settings, "run_id").filter(within)
+
+    cube = inside(cube).select("run_id", "x", "y", "t", "n")
+    size = (F.col("max_x") + 1) * (F.col("max_y") + 1) * (F.col("max_t") + 1)
+    totals = population_moments(cube, by=("run_id",)).select("run_id", "total", "sum_sq").join(settings, "run_id")
+    mean = F.col("total").cast("double") / F.col("n_cells").cast("double")
+    moments = totals.withColumn("n_cells", size).select(
+        "run_id", "alpha", "n_cells", mean.alias("mean"),
+        (F.col("sum_sq").cast("double") / F.col("n_cells").cast("double") - mean * mean).alias("variance"),
     )
 
     def kept(cells: DataFrame) -> DataFrame:
         z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
         scored = with_p(cells.join(moments, "run_id").withColumn("z", z))
-        out = scored.select(
-            "run_id", "x", "y", "t", "n", "w_len", F.round("z", 4).alias("zscore"), F.round("p", 4).alias("pvalue"),
+        rounded = scored.withColumns({"zscore": F.round("z", 4), "pvalue": F.round("p", 4)})
+        return significance_filter(rounded, F.col("alpha")).select(
+            "run_id", "x", "y", "t", "n", "w_len", "zscore", "pvalue"
         )
-        return out.filter(F.col("zscore").isNotNull() & (F.col("pvalue") > 0) & (F.col("pvalue") <= alpha))
 
+    none = F.lit(0).cast("bigint")
     near = inside(neighbourhood_sums(cube, keep_empty=True, by=("run_id",)))
-    near = clipped_bounds(
-        near.select("run_id", "x", "y", "t", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "w_sum"),
-        max_x, max_y, max_t,
-    ).select("run_id", "x", "y", "t", "n", "w_len", "w_sum")
+    near = clipped_bounds(near, F.col("max_x"), F.col("max_y"), F.col("max_t")).select(
+        "run_id", "x", "y", "t", F.coalesce("n", none).alias("n"), "w_len", "w_sum"
+    )
     result = kept(near)
 
     # Far cells: n = 0 and w_sum = 0, so each (run, volume class) has one score.
-    class_rows = [(r.run_id, v) for r in runs for v in sorted(far_volume_classes(*r.extent))]
+    class_rows = [(r.run_id, v) for r in runs for v in far_volume_classes(*r.extent)]
     classes = spark.createDataFrame(class_rows, "run_id bigint, w_len bigint").select(
-        "run_id", *(F.lit(None).cast("bigint").alias(c) for c in ("x", "y", "t")),
-        F.lit(0).cast("bigint").alias("n"), "w_len", F.lit(0).cast("bigint").alias("w_sum"),
+        "run_id", *(F.lit(None).cast("bigint").alias(c) for c in ("x", "y", "t")), none.alias("n"), "w_len", none.alias("w_sum")
     )
-    passing = kept(classes).select("run_id", "w_len").collect()
-    for run in runs:
-        volumes = [int(p.w_len) for p in passing if p.run_id == run.run_id]
-        if not volumes:
-            continue
-        far = clipped_bounds(domain_cells(spark, *run.extent), *run.extent).filter(F.col("w_len").isin(volumes))
-        far = far.select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"), "x", "y", "t",
-            F.lit(0).cast("bigint").alias("n"), "w_len", F.lit(0).cast("bigint").alias("w_sum"),
-        ).join(near.select("run_id", "x", "y", "t"), ["run_id", "x", "y", "t"], "left_anti")
-        result = result.unionByName(kept(far))
+    passing = [(r.run_id, r.w_len) for r in kept(classes).select("run_id", "w_len").collect()]
+    if passing:
+        wanted = F.broadcast(spark.createDataFrame(passing, "run_id bigint, w_len bigint"))
+        cells = settings.join(wanted.select("run_id").distinct(), "run_id")
+        for axis, keys in (("t", ()), ("y", ("t",)), ("x", ("t", "y"))):
+            cells = counted_out(cells.withColumn("size", F.col(f"max_{axis}") + 1), "size", axis, ("run_id", *keys)).drop("size")
+        far = clipped_bounds(cells, F.col("max_x"), F.col("max_y"), F.col("max_t")).join(wanted, ["run_id", "w_len"])
+        far = far.select("run_id", "x", "y", "t", none.alias("n"), "w_len", none.alias("w_sum"))
+        result = result.unionByName(kept(far.join(near.select("run_id", "x", "y", "t"), ["run_id", "x", "y", "t"], "left_anti")))
     return result.select(
         "run_id", F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
         "zscore", "pvalue", "n",
     )
 
 
+def dense_hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot and cold cells for every valid run when empty cells count as zero; all runs share one scan."""
+    runs = _runs(spark, folder)
+    cube = space_time_cube(_binned_per_run(spark, folder, runs), keys=("run_id", "x", "y", "t"))
+    return dense_scores_per_run(spark, cube, runs)
+
+
+def run_clustering_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid run, how strongly touching cells' counts resemble each other (Moran's I).
+
+    It helps to choose a cell size and time step: where they fit the events, neighbours are alike.
+    Runs without lines have 0 cells.
+    """
+    runs = _runs(spark, folder)
+    cube = space_time_cube(_binned_per_run(spark, folder, runs), keys=("run_id", "x", "y", "t"))
+    ids = spark.createDataFrame([(r.run_id,) for r in runs], "run_id bigint")
+    none = F.lit(0).cast("bigint")
+    return ids.join(morans_i(cube, by=("run_id",)), "run_id", "left").select(
+        "run_id", F.coalesce("occupied_cells", none).alias("occupied_cells"), F.coalesce("links", none).alias("links"),
+        "moran_i", "expected", "z",
+    )
+
+
 def cell_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled daily counts of every occupied cell of the district run (104) over its whole axis.
 

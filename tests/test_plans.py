@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcube.operators.components import _with_least
-from hotcube.plans import hotspot_jobs, point_jobs, run_jobs
+from hotcube.plans import hotspot_jobs, point_jobs, report_jobs, run_jobs
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,12 @@ def test_edges_of_a_large_centre_are_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", [
+    point_jobs.trip_points, point_jobs.bbox_filter, point_jobs.point_to_cell, point_jobs.axis_cells,
+    point_jobs.trip_time_slices, point_jobs.late_arrival_profile, hotspot_jobs.hotspots_dedup,
+    point_jobs.trip_quality_by_file, report_jobs.trip_hotspot_tags,
+])
+def test_repeats_are_removed_without_sorting_lines(spark, folder, job):
+    assert "SortAggregate" not in executed_plan(job(spark, folder))
