@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.functions.binning import axis_index, axis_index_unchecked, in_box, in_range, slice_index
-from hotcube.functions.parse import parse_decimal, parse_utc_timestamp
+from hotcube.functions.parse import TIME_FORMAT, parse_decimal, parse_utc_timestamp
 from hotcube.specs import DROPOFF_COLUMNS, GridSpec, TimeSpec
 
 # Quarantine reasons, in the order they are checked.
@@ -23,6 +23,7 @@ def parse_points(
     lines: DataFrame,
     columns: tuple[str, str, str] = DROPOFF_COLUMNS,
     names: tuple[str, str, str] = ("ts", "lat", "lon"),
+    time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """Add a UTC timestamp and two DOUBLE coordinates parsed from the named text columns.
 
@@ -33,7 +34,7 @@ def parse_points(
     time_col, lat_col, lon_col = columns
     ts_name, lat_name, lon_name = names
     parsed = F.struct(
-        parse_utc_timestamp(F.col(time_col)).alias(ts_name),
+        parse_utc_timestamp(F.col(time_col), time_format).alias(ts_name),
         parse_decimal(F.col(lat_col)).alias(lat_name),
         parse_decimal(F.col(lon_col)).alias(lon_name),
     )

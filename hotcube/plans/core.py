@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hotcube.functions.parse import TIME_FORMAT
 from hotcube.operators.cube import space_time_cube
 from hotcube.operators.gistar import SAMPLE, gi_star
 from hotcube.operators.points import bin_points, parse_points
@@ -25,13 +26,14 @@ def binned_lines(
     columns: tuple[str, str, str] = DROPOFF_COLUMNS,
     filter_lat_min: float | None = None,
     keep: tuple[str, ...] = (),
+    time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """Usable lines with their cell ``(x, y, t)``; only the needed columns are read.
 
     ``keep`` names further line columns to carry along.
     """
     narrow = lines.select(*keep, *[c for c in columns if c not in keep])
-    points = parse_points(narrow, columns)
+    points = parse_points(narrow, columns, time_format=time_format)
     return bin_points(points, grid, time, filter_lat_min=filter_lat_min).select(*keep, "x", "y", "t")
 
 
@@ -41,9 +43,10 @@ def cube_of_lines(
     time: TimeSpec = DEFAULT_TIME,
     columns: tuple[str, str, str] = DROPOFF_COLUMNS,
     filter_lat_min: float | None = None,
+    time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """``cube(x, y, t, n)``: usable lines counted per occupied cell, repeats counted."""
-    return space_time_cube(binned_lines(lines, grid, time, columns, filter_lat_min))
+    return space_time_cube(binned_lines(lines, grid, time, columns, filter_lat_min, time_format=time_format))
 
 
 def significant_cells(
@@ -76,6 +79,7 @@ def hotspots(
     alpha: float = 0.05,
     drop_zero_p: bool = True,
     filter_lat_min: float | None = None,
+    time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """The hot-spot job: ``cell_x, cell_y, time_step, zscore, pvalue``, ordered by z descending.
 
@@ -85,5 +89,5 @@ def hotspots(
     reproduces the old location filter whose southern bound was 40.0: lines between
     it and the grid count in the moments but are never scored.
     """
-    cube = cube_of_lines(lines, grid, time, columns, filter_lat_min)
+    cube = cube_of_lines(lines, grid, time, columns, filter_lat_min, time_format)
     return hotspots_of_cube(cube, variance, alpha, drop_zero_p)

@@ -2,16 +2,17 @@
 
 A directory of delivered files may hold files whose columns differ in order and number.
 Spark's CSV reader merges files by position, so a directory read here takes each file's
-own header: the first line of every file is saved as a small table, and each data row
+own header: the first line of every file becomes a row of a small table, and each data row
 picks its fields by the positions that its own file's header gives.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DROPOFF_COLUMNS
 
 # Header names of a trip CSV file, in the usual order.
@@ -41,18 +42,35 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_TEXT_OPTIONS).csv(path, header=True, inferSchema=False)
 
 
+# First lines read at the same time.
+_HEADER_READERS = 32
+
+
+def first_lines(spark: SparkSession, paths: str | list[str]) -> list[tuple[str, str]]:
+    """``file_path`` and first line of every non-empty ``*.csv`` file; no more than a buffer of each is read."""
+    # Without its content column, this source only lists files.
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(paths)
+    names = [r.file_path for r in listed.select("_metadata.file_path").collect()]
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+
+    def first_line(name: str) -> str | None:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        stream = path.getFileSystem(settings).open(path)
+        try:
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return [(name, line) for name, line in zip(names, pool.map(first_line, names)) if line is not None]
+
+
 def _file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``file_path`` and ``header``, the fields of each file's first line, as a saved table."""
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), "value",
-    )
-    first = lines.filter("block = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("line"))
-    saved = fresh_path(spark, "csv_headers")
-    first.write.parquet(saved)
-    first = spark.read.parquet(saved)
+    """``file_path``, ``header`` (the fields of the file's first line) and ``width``, the most fields of any."""
+    lines = first_lines(spark, paths)
     # Commas inside quotes only make this larger than needed.
-    width = first.agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
+    width = max((line.count(",") + 1 for _, line in lines), default=1)
+    first = spark.createDataFrame(lines, "file_path string, line string")
     parsed = F.from_csv("line", _positional_schema(width), {"escape": '"'})
     fields = first.select("file_path", parsed.alias("f")).select("file_path", F.array("f.*").alias("header"))
     return fields.withColumn("width", F.lit(width))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hotcube.sources.csv import TRIP_CSV_COLUMNS, read_by_header
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def run_csv_ingest(
     spark: SparkSession,
@@ -23,11 +25,12 @@ def run_csv_ingest(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Append every new ``*.csv`` file directly in ``directory`` to ``table``; stop when caught up."""
-    reader = spark.readStream.option("pathGlobFilter", "*.csv")
+    # This source only lists files as long as their content is not asked for.
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     # The stream only says which files are new; each is then read by its own header.
-    arrived = reader.text(directory).select(F.col("_metadata.file_path").alias("file_path"))
+    arrived = reader.load(directory).select(F.col("_metadata.file_path").alias("file_path"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         paths = [row.file_path for row in batch.distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotcube.functions.binning import cell_center, slice_index, slice_start
 from hotcube.functions.geo import square_height_deg
 from hotcube.functions.normal import normal_tails, two_sided_p
-from hotcube.functions.parse import parse_decimal, parse_utc_timestamp
+from hotcube.functions.parse import parse_decimal, parse_utc_timestamp, time_pattern
 from hotcube.operators.points import axis_cells, cell_of_point
 from hotcube.specs import GridSpec, TimeSpec
 
@@ -144,3 +144,16 @@ def test_non_positive_sizes_are_rejected(size):
         GridSpec(0.0, 1.0, 0.0, 1.0, size)
     with pytest.raises(ValueError):
         TimeSpec(0, int(size))
+
+
+def test_times_in_other_formats(spark):
+    texts = [" 04/03/2015 17:05", "4/3/2015 17:05", "30/02/2015 17:05", None, "2015-03-04 17:05:00"]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        F.date_format(parse_utc_timestamp("t", "dd/MM/yyyy HH:mm"), "yyyy-MM-dd HH:mm").alias("t"))
+    assert [r.t for r in parsed.collect()] == ["2015-03-04 17:05", None, None, None, None]
+    iso = spark.createDataFrame([("2015-03-04T17:05:06.250",)], "t string").select(
+        F.unix_millis(parse_utc_timestamp("t", "yyyy-MM-dd'T'HH:mm:ss.SSS")))
+    assert iso.first()[0] == 1425488706250
+    for unknown in ("yyyy-MM-dd hh a", "HH:mm", "yyyy-MM-dd 'T"):
+        with pytest.raises(ValueError, match="time format"):
+            time_pattern(unknown)
