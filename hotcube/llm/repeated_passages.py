@@ -6,8 +6,8 @@ smallest hash inside the window.  Neighbouring windows mostly share theirs, so t
 as one packed string, and equal windows always meet in the bucket of their common minimiser.
 There the windows are sorted and counted.
 
-A phrase that a large part of all strings share would fill one task.  Such phrases are found by
-counting them first; windows around them are counted one by one instead, by a digest, which Spark
+The phrases are counted first.  Strings whose phrase occurs once stay where they are.  A phrase
+that a large part of all strings share would fill one task; windows around them are counted one by one instead, by a digest, which Spark
 adds up before it moves them.
 
 Rows that repeat a document, id included, are each other's repetition.  A missing text has no
@@ -30,13 +30,16 @@ from hotcube.sources.workspace import fresh_path
 WINDOW = 35
 PHRASE = 5
 # A phrase that begins more strings than this is counted by single windows, and more than this
-# share of all strings, so that the list of such phrases has a million entries at most.
+# share of all recurring strings, so that the list of such phrases has a million entries at most.
 CROWDED = 20_000
 CROWDED_SHARE = 1e-6
+# Size of the bitmap of phrases that occur again: 16 MB.
+_BITMAP_BITS = 27
 # Packed strings are counted together up to about this many bytes.
 _BUCKET_BYTES = 2_000_000
 
 _STRINGS = "key long, key2 long, start int, phrase long, words binary"
+_SINGLE = "key long, key2 long, place long, phrase long, own long"
 _RANGES = "key long, key2 long, span long"
 
 
@@ -99,30 +102,47 @@ def _phrases(window: int, phrase: int):
     return count
 
 
-def _crowded_phrases(texts: DataFrame, window: int, phrase: int, crowded: int) -> np.ndarray:
+class PhraseCounts:
+    """What the workers know of all phrases: the crowded ones, and a bitmap of those that occur again.
+
+    A string whose phrase occurs once holds no repeated window and need not travel.  Phrases share
+    the bits of the bitmap, whose size is fixed: a wrong bit lets a string travel in vain.
+    """
+
+    def __init__(self, crowded: np.ndarray, again: np.ndarray):
+        self.crowded, self.again = crowded, again
+
+    def is_crowded(self, phrases: np.ndarray) -> np.ndarray:
+        if not len(self.crowded):
+            return np.zeros(len(phrases), dtype=bool)
+        return self.crowded[np.minimum(np.searchsorted(self.crowded, phrases), len(self.crowded) - 1)] == phrases
+
+    def may_recur(self, phrases: np.ndarray) -> np.ndarray:
+        bit = phrases & ((1 << _BITMAP_BITS) - 1)
+        return (self.again[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def _count_phrases(texts: DataFrame, window: int, phrase: int, crowded: int) -> PhraseCounts:
     counts = texts.select("text").mapInArrow(_phrases(window, phrase), "phrase long, copies long").groupBy("phrase").agg(
         F.sum("copies").alias("copies")
     )
-    # All phrases below the limit are added up in one row, so little is written.
-    common = F.col("copies") > crowded
-    path = fresh_path(texts.sparkSession, "common_phrases")
-    counts.groupBy(F.when(common, F.col("phrase")).alias("phrase"), common.alias("common")).agg(
-        F.sum("copies").alias("copies")
-    ).write.parquet(path)
-    written = texts.sparkSession.read.parquet(path)
-    total = written.agg(F.sum("copies")).first()[0] or 0
-    found = written.filter(F.col("common") & (F.col("copies") > total * CROWDED_SHARE)).select("phrase").toArrow()["phrase"]
-    return np.sort(found.to_numpy().astype(np.int64))
-
-
-def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), dtype=bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+    bit = F.col("phrase").bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
+    pages = counts.filter("copies > 1").groupBy(F.shiftright(bit, 15).alias("page")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"),
+        F.collect_list(F.when(F.col("copies") > crowded, F.struct("phrase", "copies"))).alias("common"),
+        F.sum("copies").alias("copies"),
+    )
+    again = np.zeros((1 << _BITMAP_BITS) // 8, dtype=np.uint8)
+    common, total = [], 0
+    for page in pages.toLocalIterator():
+        again[page["page"] * 4096 : (page["page"] + 1) * 4096] = np.frombuffer(page["bits"], dtype=np.uint8)
+        common += page["common"]
+        total += page["copies"]
+    return PhraseCounts(np.array(sorted(p for p, n in common if n > total * CROWDED_SHARE), dtype=np.int64), again)
 
 
-def _strings(window: int, phrase: int, crowded):
-    """Packed strings of windows around phrases that are not crowded."""
+def _strings(window: int, phrase: int, known):
+    """Packed strings of windows around phrases that occur again but are not crowded."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +157,7 @@ def _strings(window: int, phrase: int, crowded):
                 cuts = _cuts(starts, best)
                 last = np.append(cuts[1:], len(starts))[: len(cuts)] - 1
                 buckets = hashes[best[cuts]].view(np.int64)
-                wanted = ~_is_in(buckets, crowded.value)
+                wanted = known.value.may_recur(buckets) & ~known.value.is_crowded(buckets)
                 first, last, buckets = starts[cuts[wanted]], starts[last[wanted]] + window - 1, buckets[wanted]
                 owner = np.searchsorted(words.bounds, first, side="right") - 1
                 data = words.data.tobytes()
@@ -206,7 +226,7 @@ def _count_buckets(window: int):
     return count
 
 
-def _single_windows(window: int, phrase: int, crowded):
+def _single_windows(window: int, phrase: int, known):
     """A digest and the place of each window around a crowded phrase."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +240,7 @@ def _single_windows(window: int, phrase: int, crowded):
                     continue
                 starts, best, hashes = _minimisers(words, window, phrase)
                 phrases = hashes[best].view(np.int64)
-                wanted = _is_in(phrases, crowded.value)
+                wanted = known.value.is_crowded(phrases)
                 starts, phrases = starts[wanted], phrases[wanted]
                 owner = pa.array(np.searchsorted(words.bounds, starts, side="right") - 1)
                 own = span_hashes(words.data, words.starts[starts], words.ends[starts + window - 1])
@@ -236,11 +256,14 @@ def _single_windows(window: int, phrase: int, crowded):
 def repeated_spans(texts: DataFrame, window: int = WINDOW, phrase: int = PHRASE, crowded: int = CROWDED) -> DataFrame:
     """``key, key2, span`` of the runs of repeated windows in ``texts(key, key2, text)``; a span packs two word numbers."""
     spark = texts.sparkSession
-    phrases = spark.sparkContext.broadcast(_crowded_phrases(texts, window, phrase, crowded))
-    strings = texts.mapInArrow(_strings(window, phrase, phrases), _STRINGS).repartition("phrase").sortWithinPartitions("phrase")
+    known = spark.sparkContext.broadcast(_count_phrases(texts, window, phrase, crowded))
+    strings = texts.mapInArrow(_strings(window, phrase, known), _STRINGS).repartition("phrase").sortWithinPartitions("phrase")
     spans = strings.mapInArrow(_count_buckets(window), _RANGES)
-    if len(phrases.value):
-        single = texts.mapInArrow(_single_windows(window, phrase, phrases), "key long, key2 long, place long, phrase long, own long")
+    if len(known.value.crowded):
+        path = fresh_path(spark, "single_windows")
+        # Written, as both the counts and the places come from it.
+        texts.mapInArrow(_single_windows(window, phrase, known), _SINGLE).write.parquet(path)
+        single = spark.read.schema(_SINGLE).parquet(path)
         counts = single.groupBy("phrase", "own").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         # The third key makes Spark shuffle the counts anew, so that a window with very many places can be split.
         third = F.xxhash64("phrase", "own")
