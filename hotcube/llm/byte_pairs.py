@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.llm.text_arrays import lists
+from hotcube.llm.text_arrays import give_back_memory, lists
 from hotcube.sources.tables import read_table
 
 # How the vocabulary's authors split texts: contractions, words, numbers, signs, white space.
@@ -176,6 +176,7 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str
                 ids.extend(chain.from_iterable(map(pieces.__getitem__, split(value.as_py() or ""))))
                 ends.append(len(ids))
             yield lists(pa.array(np.frombuffer(ids, dtype=np.int32)), np.diff(ends))
+            give_back_memory()
 
     return ids_of(text)
 

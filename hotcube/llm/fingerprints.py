@@ -12,6 +12,7 @@ fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from hotcube.sources.tables import read_table
 SHINGLE_BYTES = 16
 # Each byte begins a shingle, so texts are taken together in smaller blocks than for words.
 _BLOCK_BYTES = 400_000
+# Texts compared at a time.
+_PART_ROWS = 500
 # One shingle in so many is retained; enough that texts of a hundred characters can be compared.
 SCALE = 8
 
@@ -52,31 +55,36 @@ def retained_hashes(block: TextBlock, scale: int = SCALE) -> list[np.ndarray]:
     return np.split((pairs & np.uint64(0xFFFFFFFF)).astype(">u4"), ends)
 
 
+def _sketches(texts: pa.Array, scale: int) -> Iterator[np.ndarray]:
+    for block in text_blocks(texts, _BLOCK_BYTES):
+        yield from retained_hashes(block, scale)
+
+
 def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """A text's retained hashes, eight hexadecimal digits each; empty for a missing or empty text."""
 
     @F.arrow_udf("string")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            kept = [own.tobytes().hex() for block in text_blocks(batch, _BLOCK_BYTES) for own in retained_hashes(block, scale)]
-            yield pa.array(kept, pa.string())
+            yield pa.array([own.tobytes().hex() for own in _sketches(batch, scale)], pa.string())
 
     return sketch(text.cast("binary"))
 
 
+def _share(ours: np.ndarray, theirs: np.ndarray, of_first: bool = False) -> float:
+    """The common hashes' share of all, or of the first's."""
+    if not len(ours) or not len(theirs):
+        return float(not len(ours) and (of_first or not len(theirs)))
+    common = len(np.intersect1d(ours, theirs, assume_unique=True))
+    return common / (len(ours) if of_first else len(ours) + len(theirs) - common)
+
+
 def _compared(one: Column, other: Column, of_first: bool) -> Column:
     @F.arrow_udf("double")
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            shares = []
-            for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-                if not a or not b:
-                    shares.append(float(not a and (of_first or not b)))
-                    continue
-                ours, theirs = (np.frombuffer(bytes.fromhex(x), dtype=">u4") for x in (a, b))
-                common = len(np.intersect1d(ours, theirs, assume_unique=True))
-                shares.append(common / (len(ours) if of_first else len(ours) + len(theirs) - common))
-            yield pa.array(shares, pa.float64())
+            hashes = ([np.frombuffer(bytes.fromhex(x or ""), dtype=">u4") for x in side.to_pylist()] for side in (left, right))
+            yield pa.array([_share(a, b, of_first) for a, b in zip(*hashes, strict=True)], pa.float64())
 
     return compare(one, other)
 
@@ -92,9 +100,9 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Each text with its fingerprint, and both of the next larger id; after the last comes the first.
+    """Each text with ``next_text``, the one of the next larger id; after the last comes the first.
 
-    ``documents`` has ``doc_id`` and ``text``; the columns of the next one begin with ``next_``.
+    ``documents`` has ``doc_id`` and ``text``.
 
     Ids are cut into ranges.  Each range also gets the first document of the one after it, so all
     ranges can be gone through at the same time.  A missing text counts as an empty one, and rows
@@ -117,28 +125,42 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     own = ["doc_id", F.coalesce("text", F.lit("")).alias("text")]
     placed = documents.select(*own, F.posexplode(ranges_of("doc_id")).alias("borrowed", "range"))
     order = Window.partitionBy("range").orderBy("borrowed", "doc_id", "text")
-    texts = placed.withColumn("next_text", F.lead("text").over(order)).filter("borrowed = 0").drop("borrowed", "range")
-    # Fingerprints are taken where the texts have arrived, so that only texts are moved.
-    return texts.withColumns({f"{c}fingerprint": fingerprint(F.col(f"{c}text")) for c in ("", "next_")})
+    return placed.withColumn("next_text", F.lead("text").over(order)).filter("borrowed = 0").drop("borrowed", "range")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint beside that of an edited text and of the next document.
+def compared_with_edits(text: Column, next_text: Column, scale: int = SCALE) -> Column:
+    """Fingerprints of a text and of an edited version of it, and how alike they are.
 
-    The edited text ends, for the last quarter of its characters, with the next document's beginning.
+    In the edited text, the last quarter of the characters is replaced by the beginning of
+    ``next_text``.  ``near_edited`` and ``near_next`` are the text's likeness to the edited and the next
+    one.  All is done in one function, so that a task has one Python worker and each text is there once.
     """
-    documents = read_table(spark, folder, "documents")
-    texts = with_next_text(documents.select("doc_id", "text"))
-    replaced = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.expr("left(text, n_chars - replaced)"), F.expr("left(next_text, replaced)"))
-    texts = texts.withColumns({"n_chars": F.length("text"), "replaced": replaced}).withColumn("edited", edited)
-    marked = texts.select(
-        "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint", "next_fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"),
-    )
-    return marked.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+
+    @F.arrow_udf("struct<n_chars: long, edited_sha256: string, fingerprint: string, edited_fingerprint: string, "
+                 "near_edited: double, near_next: double>")
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, followers in batches:
+            rows = []
+            # A part at a time, as fingerprints take as much room as their texts.
+            for start in range(0, len(texts), _PART_ROWS):
+                own, following = texts.slice(start, _PART_ROWS), followers.slice(start, _PART_ROWS)
+                edited, sizes = [], []
+                for one, other in zip(own.to_pylist(), following.to_pylist(), strict=True):
+                    one, other = one or "", other or ""
+                    replaced = len(one) // 4
+                    edited.append((one[: len(one) - replaced] + other[:replaced]).encode())
+                    sizes.append(len(one))
+                sketches = zip(*(_sketches(side, scale) for side in (own, pa.array(edited, pa.binary()), following)), strict=True)
+                alike = [(a.tobytes().hex(), b.tobytes().hex(), _share(a, b), _share(a, c)) for a, b, c in sketches]
+                columns = [sizes, [sha256(e).hexdigest() for e in edited], *zip(*alike)]
+                rows.append(pa.StructArray.from_arrays([pa.array(c) for c in columns], [
+                    "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]))
+            yield pa.concat_arrays(rows)
+
+    return compare(text, next_text)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint beside that of an edited text, and its likeness to that and to the next document."""
+    texts = with_next_text(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return texts.select("doc_id", compared_with_edits(F.col("text"), F.col("next_text")).alias("c")).select("doc_id", "c.*")

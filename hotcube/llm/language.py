@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.folds import in_fold, share_of
-from hotcube.llm.text_arrays import BLOCK_BYTES, mix
+from hotcube.llm.text_arrays import BLOCK_BYTES, give_back_memory, mix
 from hotcube.sources.tables import read_table
 
 ORDER = 5
@@ -270,6 +270,7 @@ def predict_language(spark: SparkSession, text: Column, models: LanguageModels)
                 [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)],
                 ["lang", "score", "cross_entropy", "letters", "rejected"],
             )
+            give_back_memory()
 
     return predict(text)
 

@@ -100,8 +100,8 @@ def _signature(owner: np.ndarray, hashes: np.ndarray, copies: np.ndarray, docume
     rows = 1 << (_ROWS_PER_TERM * richest).bit_length()
 
     def entries(terms: np.ndarray, level: int) -> list[np.ndarray]:
-        seeds = [np.uint64(level * _HASHES + k + 1) for k in range(_HASHES)]
-        return [(mix(terms ^ (seed * np.uint64(0x9E3779B97F4A7C15))) & np.uint64(rows - 1)).astype(np.int64) for seed in seeds]
+        seeds = mix(np.arange(level * _HASHES, (level + 1) * _HASHES, dtype=np.uint64) + np.uint64(1))
+        return [(mix(terms ^ seed) & np.uint64(rows - 1)).astype(np.int64) for seed in seeds]
 
     bits = np.zeros((rows, documents), dtype=bool)
     for level in _LEVELS:

@@ -8,6 +8,7 @@ an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,19 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
+_LIBC = ctypes.CDLL(None)
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system.
+
+    Python workers live on between tasks, and what their allocators keep counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers so that every input bit affects every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -144,6 +158,7 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBloc
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
         yield TextBlock(data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])
         start = stop
+    give_back_memory()
 
 
 def lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:

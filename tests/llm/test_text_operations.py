@@ -1,6 +1,7 @@
 """Operations on single texts, against plain Python versions of them."""
 
 import gzip
+import hashlib
 import math
 import os
 import random
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -18,6 +20,7 @@ from hotcube.llm import (
     benchmark_overlap, byte_pairs, fingerprints, language, language_model, license_scan, near_duplicates, toxicity,
     url_rules, warc,
 )
+from hotcube.llm.text_arrays import span_hashes
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -150,18 +153,41 @@ def test_benchmark_passages_against_every_window(spark):
 
 def test_fingerprints_of_texts_and_their_neighbours(spark):
     texts = ["the quick brown fox jumps over the lazy dog " * 3, None, "", "short", "short", "é" * 40]
-    documents = rows(spark, texts).withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
-    got = {r.doc_id: r for r in fingerprints.with_next_text(documents).select(
-        "*", fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near")).collect()}
+    got = {r.doc_id: r for r in fingerprints.with_next_text(rows(spark, texts)).select("*", fingerprints.compared_with_edits(
+        F.col("text"), F.col("next_text")).alias("c")).collect()}
     assert [got[k].next_text for k in range(6)] == [t or "" for t in [*texts[1:], texts[0]]]
-    assert [bool(got[k].fingerprint) for k in range(6)] == [True, False, False, True, True, True]
-    assert [got[k].near for k in range(5)] == [0, 1, 0, 1, 0]
+    assert [bool(got[k].c.fingerprint) for k in range(6)] == [True, False, False, True, True, True]
+    assert [got[k].c.near_next for k in range(5)] == [0, 1, 0, 1, 0]
+    assert len({got[k].c.fingerprint for k in (3, 4)}) == 1
     part = "".join(chr(97 + random.Random(k).randrange(26)) for k in range(4000))
     pair = spark.createDataFrame([(part, part + part[::-1] * 3)], "a string, b string")
     inside = fingerprints.containment(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
     assert pair.select(inside.alias("c")).first().c > 0.98
 
 
+def plain_fingerprint(text):
+    """Distinct hashes below the limit of all runs of 16 bytes, one run at a time."""
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts = range(max(len(data) - 15, 1)) if len(data) else []
+    hashes = [int(span_hashes(data, np.array([k]), np.array([min(k + 16, len(data))]))[0]) for k in starts]
+    low = [h for h in hashes if h < 2**61]
+    return {h >> 29 for h in low} or {h >> 32 for h in sorted(hashes)[:1]}
+
+
+def test_documents_beside_their_edited_texts(spark, scratch):
+    texts = [t or "" for t in made_up_texts(8, 25)] + ["é" * 7, "日本語" * 30]
+    rows(spark, texts).repartition(4).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
+    alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for k, text in enumerate(texts):
+        after, quarter = texts[(k + 1) % len(texts)], len(text) // 4
+        edited = text[: len(text) - quarter] + after[:quarter]
+        own, others = plain_fingerprint(text), [plain_fingerprint(edited), plain_fingerprint(after)]
+        assert (got[k].n_chars, got[k].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert {int(got[k].fingerprint[i : i + 8], 16) for i in range(0, len(got[k].fingerprint), 8)} == own
+        assert [got[k].near_edited, got[k].near_next] == pytest.approx([alike(own, other) for other in others])
+
+
 class PlainModel:
     """Backoff over all n-grams of up to three words, from dictionaries; "" is the end of a text."""
 
