@@ -22,7 +22,9 @@ from hotcube.operators.results import format_result, significance_filter
 from hotcube.operators.runs import (
     RunSpec, alpha_of_runs, bin_points_per_run, counted_out, valid_runs, valid_settings, with_run_extent,
 )
+from hotcube.operators.scan import best_cylinders, without_overlaps
 from hotcube.sources.tables import grid_runs, trip_records
+from hotcube.sources.workspace import fresh_path
 
 
 def run_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,3 +240,15 @@ def cell_time_series(spark: SparkSession, folder: str) -> DataFrame:
     return grid.join(cube, ["x", "y", "t"], "left").select(
         "x", "y", "t", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
     )
+
+
+def space_time_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of unknown size and length: areas and days with far more drop-offs than usual, strongest first.
+
+    District run (104): places and days are compared with what both usually have.
+    """
+    run = _run_by_id(spark, folder, 104)
+    path = fresh_path(spark, "cube")
+    # Written, as the scan reads it several times.
+    _run_cube(spark, folder, run).write.parquet(path)
+    return without_overlaps(best_cylinders(spark.read.parquet(path), run.time.max_t + 1))

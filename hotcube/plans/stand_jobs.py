@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hotcube.functions.normal import two_sided_p
 from hotcube.operators.cube import population_moments
 from hotcube.operators.gistar import gi_star_sites as score_sites
+from hotcube.operators.permutation import permutation_p
 from hotcube.sources.tables import stand_links, taxi_stands
 
 
@@ -45,6 +46,27 @@ def stand_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy("band", F.col("zscore").desc(), "stand_id")
 
 
+def neighbourhood_permutation_p(sites: DataFrame, edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """The scores of :func:`hotcube.operators.gistar.gi_star_sites` with ``p_high`` and ``p_low`` from random deals.
+
+    Both are NULL where no neighbour has a value.
+    """
+    itself = edges.filter("id = neighbour_id").select(*by, "id").distinct().withColumn("linked", F.lit(1))
+    scored = score_sites(sites, edges, by=by).join(itself, [*by, "id"], "left").join(sites, "id")
+    linked = F.coalesce("linked", F.lit(0))
+    totals = scored.withColumns({"n_others": F.col("w_len") - linked, "others": F.col("w_sum") - linked * F.col("value")})
+    judged = permutation_p(sites, totals.select(*by, "id", "w_len", "w_sum", "z", "n_others", "others"))
+    known = F.col("w_len") > 0
+    return judged.select(*by, "id", "w_len", "w_sum", "z", *[F.when(known, F.col(p)).alias(p) for p in ("p_high", "p_low")])
+
+
+def stand_permutation_p(spark: SparkSession, folder: str) -> DataFrame:
+    """How often randomly dealt waiting anomalies would give a stand's neighbourhood so high or low a total."""
+    edges = stand_links(spark, folder).select("band", F.col("stand_id").alias("id"), "neighbour_id")
+    judged = neighbourhood_permutation_p(_sites(spark, folder), edges, by=("band",))
+    return judged.select("band", F.col("id").alias("stand_id"), "w_len", "z", "p_high", "p_low")
+
+
 def stand_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of neighbour lists per stand and band: repeats, self links, unknown stands and one-way links."""
     links = stand_links(spark, folder)

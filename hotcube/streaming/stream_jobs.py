@@ -46,7 +46,7 @@ def trip_line_stream(
     return reader.parquet(directory)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -67,7 +67,7 @@ def start_running_hotspots(lines: DataFrame, checkpoint: str, output: str) -> No
         finally:
             batch.unpersist()
 
-    _run(cube.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
+    run_to_end(cube.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
 
 
 def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_s: int = LATENESS_ALLOWANCE_S) -> None:
@@ -86,7 +86,7 @@ def start_late_cutoff(lines: DataFrame, checkpoint: str, output: str, allowance_
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish(batch, batch_id, output)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish_batch), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish_batch), checkpoint)
 
 
 def read_late_cutoff(spark: SparkSession, output: str) -> DataFrame:
@@ -137,17 +137,17 @@ def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quara
         finally:
             checked.unpersist()
 
-    _run(lines.writeStream.foreachBatch(store_batch), checkpoint)
+    run_to_end(lines.writeStream.foreachBatch(store_batch), checkpoint)
 
 
-def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return trip_line_stream(spark, folder, pattern=f"{TRIP_RECORDS}.parquet")
 
 
 def hotspots_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming hot-spot job over the feed table to completion; return the published result."""
     base = fresh_path(spark, "hotspots_stream")
-    start_running_hotspots(_feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/result")
+    start_running_hotspots(feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/result")
     return core_sorted(read_latest(spark, f"{base}/result", RESULT_SCHEMA))
 
 
@@ -158,13 +158,13 @@ def core_sorted(result: DataFrame) -> DataFrame:
 def cube_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming cell counts with a 48-hour lateness allowance, run to completion."""
     base = fresh_path(spark, "late_cutoff")
-    start_late_cutoff(_feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/result")
+    start_late_cutoff(feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/result")
     return read_late_cutoff(spark, f"{base}/result")
 
 
 def trip_points_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming validation of the feed, run to completion; return the stored points table."""
     base = fresh_path(spark, "points_stream")
-    start_points_load(_feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/points", f"{base}/quarantine")
+    start_points_load(feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/points", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/points").select(*POINT_COLUMNS)
 
