@@ -33,6 +33,8 @@ PHRASE = 5
 # share of all recurring strings, so that the list of such phrases has a million entries at most.
 CROWDED = 20_000
 CROWDED_SHARE = 1e-6
+# Tasks that the places of one crowded window are dealt to.
+_SHARES = 32
 # Size of the bitmap of phrases that occur again: 16 MB.
 _BITMAP_BITS = 27
 # Packed strings are counted together up to about this many bytes.
@@ -265,9 +267,10 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
         texts.mapInArrow(_single_windows(window, phrase, known), _SINGLE).write.parquet(path)
         single = spark.read.schema(_SINGLE).parquet(path)
         counts = single.groupBy("phrase", "own").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        # The third key makes Spark shuffle the counts anew, so that a window with very many places can be split.
-        third = F.xxhash64("phrase", "own")
-        places = single.withColumn("third", third).join(counts.withColumn("third", third), ["phrase", "own", "third"])
+        # A window may have very many places: they are dealt over several tasks, each with its own copy of the counts.
+        counts = counts.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+        share = F.pmod(F.xxhash64("key", "key2", "place"), F.lit(_SHARES)).cast("int")
+        places = single.withColumn("share", share).join(counts, ["phrase", "own", "share"])
         spans = spans.unionByName(places.select(
             "key", "key2", (F.shiftleft("place", 32) + F.col("place") + window).alias("span")
         ))
