@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is no text, and those that end a line.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<(script|style|template|noscript)\b", re.I)
+_HIDDEN_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript")} | {None: re.compile("-->")}
 _BREAKS = re.compile(
     r"</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section"
     r"|table|td|th|title|tr|ul)\b[^>]*>",
     re.I,
 )
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+_ANCHOR = re.compile(r"<a\b[^>]*", re.I)
+_TARGET = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 _CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
@@ -41,9 +44,40 @@ DERIVED = (
 _FIELDS = [column.split()[0] for column in DERIVED.split(", ")]
 
 
+def _without_hidden(page: str) -> str:
+    """The page without comments, scripts and the like; those that never end are kept.
+
+    Each end is looked for in what follows, and never again once there is none, so damaged pages take no longer.
+    """
+    parts, kept, at, endless = [], 0, 0, set()
+    while begin := _HIDDEN.search(page, at):
+        name, at = begin[1] and begin[1].lower(), begin.end()
+        end = None if name in endless else _HIDDEN_ENDS[name].search(page, at)
+        if end:
+            parts.append(page[kept : begin.start()])
+            kept = at = end.end()
+        else:
+            endless.add(name)
+    return " ".join([*parts, page[kept:]])
+
+
+def _title(page: str) -> str | None:
+    begin = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = begin and _TITLE_END.search(page, begin.end())
+    return page[begin.end() : end.start()] if end else None
+
+
+def _links(page: str) -> list[str]:
+    targets = (_TARGET.search(anchor[0]) for anchor in _ANCHOR.finditer(page))
+    return [target[1] for target in targets if target]
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line per block, without empty lines."""
-    page = _TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _without_hidden(page)
+    for tags, instead in ((_BREAKS, "\n"), (_TAG, "")):
+        last = page.rfind(">") + 1  # no tag ends after it
+        page = tags.sub(instead, page[:last]) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -185,16 +219,16 @@ def derived_records(record: bytes | None) -> list[dict[str, str]]:
         page = payload.decode(declared[1] if declared else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page)
+    title = _title(page)
     text = page_text(page)
     fields = [
         ("payloadDigest", digest),
         ("fetchStatus", status or None),
         *((f"source-{name}", value) for name, value in warc),
         *((f"http-{name}", value) for name, value in http),
-        ("title", page_text(title[1]).replace("\n", " ") or None if title else None),
+        ("title", page_text(title).replace("\n", " ") or None if title else None),
         ("textLength", str(len(text))),
-        *(("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(page))),
+        *(("outlink", html.unescape(link)) for link in dict.fromkeys(_links(page))),
     ]
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields if value is not None)
     return [

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -303,3 +304,15 @@ def test_warc_headers_and_codings_of_responses():
         metadata, conversion = derived(payload, header)
         assert metadata["problem"] == conversion["problem"] == problem and conversion["text"].startswith(text)
     assert derived(page, "Content-Encoding: made-up")[1]["problem"] == "unknown coding made-up"
+
+
+def test_damaged_pages_take_no_longer():
+    whole = "<title>A &amp; B</title><!-- no --><p>one<script>x</SCRIPT >two<br>three <b>four</b><a class=x href='/y'>five</a>"
+    assert warc.page_text(whole).split("\n") == ["A & B", "one two", "three fourfive"]
+    assert (warc._title(whole), warc._links(whole)) == ("A &amp; B", ["/y"])
+    for unclosed in ("<script>", "<!--", "<a ", "<title>", "<b", "<br"):
+        page = unclosed * (3_000_000 // len(unclosed))
+        for page in (page, page + ">", page + "<br>"):
+            began = time.perf_counter()
+            warc.page_text(page), warc._title(page), warc._links(page)
+            assert time.perf_counter() - began < 20
