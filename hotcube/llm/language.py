@@ -30,6 +30,8 @@ ORDER = 5
 TRAINING_TEXTS = 1_500
 # As a share of those: further texts that set the limits of rejection.
 CALIBRATION_SHARE = 0.25
+# Languages with fewer texts put none of them aside.
+LEAST_TEXTS = 20
 # Texts with fewer letters are never rejected: their cross-entropy says too little.
 LEAST_LETTERS = 50
 # The rejection limit lies this many times as far from the mean as the farthest 0.1% of labelled
@@ -235,7 +237,9 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TRAINING_TEXT
     if not sizes:
         return LanguageModels([])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])[F.col("lang")]
-    place = share_of(F.col("text")) * (1 + CALIBRATION_SHARE)
+    # Of a language with few texts all are learnt from; it rejects nothing.
+    few = F.col("lang").isin([lang for lang, n in sizes.items() if n < LEAST_TEXTS])
+    place = F.when(few, F.lit(0.0)).otherwise(share_of(F.col("text")) * (1 + CALIBRATION_SHARE))
     drawn = labelled.withColumn("share", F.least(share, F.lit(1.0))).withColumn("place", place)
     models = fit_models(count_ngrams(drawn.filter("place < share")))
     if not models.languages:

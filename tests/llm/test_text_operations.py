@@ -75,6 +75,8 @@ def test_language_of_new_texts(spark):
     got = rows(spark, texts).select(language.predict_language(spark, F.col("text"), models).alias("p")).collect()
     assert [r.p.lang for r in got[:5]] == ["ab", "xy", "und", "und", "und"]
     assert [r.p.rejected for r in got] == [False, False, True, True, True, True]
+    rare = spark.createDataFrame([(f"rare{k}", f"{chr(0x4E00 + k)} " * 30) for k in range(12)], "lang string, text string")
+    assert {f"rare{k}" for k in range(12)} <= set(language.learn_languages(labelled.unionByName(rare), 40).languages)
     unknown = language.learn_languages(labelled.limit(0))
     assert rows(spark, ["abc"]).select(language.predict_language(spark, F.col("text"), unknown).alias("p")).first().p.lang == "und"
 
