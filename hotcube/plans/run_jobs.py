@@ -18,7 +18,7 @@ from hotcube.operators.gistar import (
 )
 from hotcube.operators.neighbours import clipped_bounds, neighbourhood_sums
 from hotcube.operators.points import parse_points
-from hotcube.operators.results import format_result, significance_filter
+from hotcube.operators.results import format_result, significance_filter, sort_by_zscore
 from hotcube.operators.runs import (
     RunSpec, alpha_of_runs, bin_points_per_run, counted_out, valid_runs, valid_settings, with_run_extent,
 )
@@ -210,6 +210,12 @@ def dense_hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return dense_scores_per_run(spark, cube, runs)
 
 
+def dense_cold_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and times that trips avoid: the cold cells of :func:`dense_hotspots_per_run`, coldest first."""
+    cold = dense_hotspots_per_run(spark, folder).filter(F.col("zscore") < 0)
+    return sort_by_zscore(cold, descending=False, by=("run_id",))
+
+
 def run_clustering_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid run, how strongly touching cells' counts resemble each other (Moran's I).
 

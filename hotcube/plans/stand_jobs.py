@@ -46,6 +46,32 @@ def stand_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy("band", F.col("zscore").desc(), "stand_id")
 
 
+def found_by_convention(stands: DataFrame, edges: DataFrame, by: tuple[str, ...], alpha: float = 0.05) -> DataFrame:
+    """Significant sites when missing values count as 0, beside the result when they are dropped.
+
+    ``stands(id, value)`` may lack values; ``edges`` are those of :func:`hotcube.operators.gistar.gi_star_sites`.
+    ``found_by`` is ``zero``, ``dropped`` or ``both``.
+    """
+    def scored(sites: DataFrame, name: str) -> DataFrame:
+        z = F.col("z")
+        return score_sites(sites, edges, by=by).select(
+            *by, "id", F.round(z, 4).alias(f"{name}_z"), F.round(two_sided_p(z), 4).alias(f"{name}_p")
+        )
+
+    zero = scored(stands.select("id", F.coalesce("value", F.lit(0.0)).alias("value")), "zero")
+    dropped = scored(stands.filter("value IS NOT NULL"), "dropped")
+    finds = [F.coalesce((F.col(p) > 0) & (F.col(p) <= alpha), F.lit(False)) for p in ("zero_p", "dropped_p")]
+    found_by = F.when(finds[0] & finds[1], "both").when(finds[0], "zero").when(finds[1], "dropped")
+    return zero.join(dropped, [*by, "id"], "left").withColumn("found_by", found_by).filter("found_by IS NOT NULL")
+
+
+def stand_hotspots_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Stands found significant when missing waiting anomalies count as zero, when they are dropped, or both."""
+    stands = taxi_stands(spark, folder).select(F.col("stand_id").alias("id"), F.col("wait_anomaly").alias("value"))
+    edges = stand_links(spark, folder).select("band", F.col("stand_id").alias("id"), "neighbour_id")
+    return found_by_convention(stands, edges, by=("band",)).withColumnRenamed("id", "stand_id")
+
+
 def neighbourhood_permutation_p(sites: DataFrame, edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """The scores of :func:`hotcube.operators.gistar.gi_star_sites` with ``p_high`` and ``p_low`` from random deals.
 

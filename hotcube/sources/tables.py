@@ -15,6 +15,7 @@ TRIP_FILES = "trip_files"
 GRID_RUNS = "grid_runs"
 TAXI_STANDS = "taxi_stands"
 STAND_LINKS = "stand_links"
+ZONES = "zones"
 
 # Columns of a trip line as the feed stores them, in table order.
 TRIP_LINE_COLUMNS = (
@@ -52,3 +53,7 @@ def taxi_stands(spark: SparkSession, folder: str) -> DataFrame:
 
 def stand_links(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STAND_LINKS)
+
+
+def zones(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ZONES)
