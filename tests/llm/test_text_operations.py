@@ -262,6 +262,39 @@ def test_model_has_rare_words_and_ngrams_of_a_large_corpus(spark):
         assert row.lm.score == pytest.approx(model.score(texts[row.doc_id]), abs=1e-8)
 
 
+def test_model_reads_long_texts_in_strips_and_keeps_other_columns(spark):
+    """Texts longer than a strip, repeated and missing ones, beside columns with the names that the model uses."""
+    texts = made_up_texts(6, 30, words=900, vocabulary=40) + ["a " * 5000, "a " * 5000, None]
+    model = PlainModel(t for k, t in enumerate(texts) if k % 3)
+    names = ["score", "keys", "learnt", "contexts", "own_0", "a.b", "lm"]
+    documents = rows(spark, texts).select("*", *(F.struct(F.col("doc_id").alias("at")).alias(n) for n in names))
+    scored = language_model.text_scores(documents, F.col("doc_id") % 3 > 0)
+    assert scored.columns == ["doc_id", *names]
+    got = scored.collect()
+    assert len(got) == len(texts)
+    for row in got:
+        assert all(row[n].at == row.doc_id for n in names[:-1])
+        assert row.lm.score == pytest.approx(model.score(texts[row.doc_id]), rel=1e-9)
+    nothing = language_model.text_scores(rows(spark, texts).limit(0), F.lit(True))
+    assert nothing.collect() == []
+
+
+def test_scores_of_documents(spark, scratch):
+    texts = made_up_texts(7, 60)
+    rows(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    held_out = [zlib.crc32(str(k).encode()) % 7 == 2 for k in range(len(texts))]
+    model = PlainModel(t for t, out in zip(texts, held_out) if not out)
+    got = language_model.document_scores(spark, scratch).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        words = [*(texts[row.doc_id] or "").lower().split(), ""]
+        known = sum(model.counts[w,] > 0 for w in words)
+        total = sum(model.counts[w,] for w in model.after[()])
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held_out[row.doc_id], len(words), known, total)
+        base = sum(math.log10((model.counts[w,] + 1) / (total + len(model.after[()]) + 1)) for w in words)
+        assert (row.base_score, row.score) == pytest.approx((base, model.score(texts[row.doc_id])), abs=1e-8)
+
+
 def test_warc_records_of_odd_responses(spark, scratch):
     page = b"<title>T &amp; U</title><script>no()</script><p>One<b>two</b><br>three <a href='/x?a=1&amp;b=2'>l</a>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: s\r\n\r\n" + page
