@@ -47,8 +47,10 @@ END = np.uint64(0x5D1E0F0E2D5A7E11)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _PARTS = (
     "n_tokens bigint, n_known bigint, logs double, score double, n_single bigint, keys array<bigint>, "
-    "times array<bigint>, learnt_tokens bigint, learnt_words bigint, contexts binary"
+    "times array<bigint>, learnt_tokens bigint, learnt_words bigint, "
+    "contexts struct<size: bigint, keys: binary, n: binary, types: binary, mass: binary, of_word: binary>"
 )
+_CONTEXTS = pa.struct([("size", pa.int64()), *((name, pa.binary()) for name in ("keys", "n", "types", "mass", "of_word"))])
 _REQUESTS = pa.schema(
     [("pack", pa.int64()), ("bucket", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
 )
@@ -62,7 +64,8 @@ def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 def _stored(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -205,10 +208,11 @@ def _scored(pack: _Pack, replies: np.ndarray) -> pa.RecordBatch:
     types = np.bincount(model.context[arcs], minlength=size)
     mass = np.bincount(model.context[arcs], model.weight[model.shorter[arcs]], minlength=size)
     kept = asked & (types > 0)
-    contexts = pa.RecordBatch.from_arrays(
-        [pa.array(x[kept]) for x in (model.keys.view(np.int64), total, types, mass, model.order[:-1] == 1)],
-        ["key", "n", "types", "mass", "of_word"],
-    )
+    facts = total, types, mass, (model.order[:-1] == 1).astype(np.int64)
+    contexts = {
+        "size": int(kept.sum()), "keys": _squeezed(np.diff(model.keys[kept], prepend=np.uint64(0))),
+        **{name: _squeezed(x[kept]) for name, x in zip(("n", "types", "mass", "of_word"), facts, strict=True)},
+    }
     count = total[model.arcs[0]]
     only_first = [None] * (n_texts - 1)
     n_wanted = np.bincount(wanted // size, minlength=n_texts)
@@ -222,7 +226,7 @@ def _scored(pack: _Pack, replies: np.ndarray) -> pa.RecordBatch:
         "times": lists(pa.array(times.astype(np.int64)), n_wanted),
         "learnt_tokens": pa.array([int(pack.learnt.sum()), *only_first], pa.int64()),
         "learnt_words": pa.array([int((mine & (total > 0) & (model.order[:-1] == 1)).sum()), *only_first], pa.int64()),
-        "contexts": pa.array([_stored(contexts), *only_first], pa.binary()),
+        "contexts": pa.array([contexts, *only_first], _CONTEXTS),
     }
     rows = pack.rows.drop_columns(["text", "learnt"])
     return pa.RecordBatch.from_arrays([*rows.columns, *columns.values()], [*rows.schema.names, *columns])
@@ -269,6 +273,13 @@ def _exchanges_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_CLEAN_UP) if before is None else spark.conf.set(_CLEAN_UP, before)
 
 
+def _remove(written: DataFrame) -> None:
+    """Removes the files of a table that ``checkpoint`` wrote and that is no longer read."""
+    spark = written.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(written._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_scores(documents: DataFrame, learnt: Column) -> DataFrame:
     """All columns of ``documents`` but the text, with ``lm``, from a model of the texts where ``learnt`` holds.
 
@@ -318,12 +329,19 @@ def text_scores(documents: DataFrame, learnt: Column) -> DataFrame:
             for k in range(PORTIONS)
         ]
         parts = packs.groupBy("pack").cogroup(reduce(DataFrame.union, replies).groupBy("pack")).applyInArrow(score, schema).checkpoint()
+    for table in (packs, *replies):
+        _remove(table)
     total, distinct = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("learnt_tokens", "learnt_words"))).first()
     events = float(total + distinct + 1)  # one more for all unseen words, as every count is raised by one
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_restored(data.as_py()) for data in batch["contexts"])
+            for c in batch["contexts"].to_pylist():
+                n, types, mass, of_word = (_unsqueezed(c[name], c["size"]) for name in ("n", "types", "mass", "of_word"))
+                yield pa.RecordBatch.from_pydict({
+                    "key": np.cumsum(_unsqueezed(c["keys"], c["size"])).view(np.int64), "n": n.view(np.int64),
+                    "types": types.view(np.int64), "mass": mass.view(np.float64), "of_word": of_word > 0,
+                })
 
     contexts = parts.select("contexts").filter("contexts IS NOT NULL").mapInArrow(
         unpack, "key bigint, n bigint, types bigint, mass double, of_word boolean"
