@@ -31,6 +31,16 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# Letters and numbers that Unicode has had since version 17 only, as ranges of code points.  Public encoders
+# go by version 16, where they are neither.
+NEWER_LETTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F
+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Encoded pieces that a task remembers before it starts afresh.
@@ -137,11 +147,18 @@ class Splitter:
     """Splits texts by a pattern.
 
     The standard library matches faster than the one that knows Unicode's classes, so texts
-    of characters below U+0100 take the same pattern with those classes written out.
+    of characters below U+0100 take the same pattern with those classes written out.  Newer letters
+    are split as a code point without a meaning is.
     """
 
+    UNASSIGNED = 0x378
+
     def __init__(self, pattern: str):
-        self.general = regex.compile(pattern).findall
+        self.general = regex.compile(pattern)
+        self.newer = np.zeros(0x110000, dtype=bool)
+        for part in NEWER_LETTERS.split():
+            ends = [int(end, 16) for end in part.split("-")]
+            self.newer[ends[0] : ends[-1] + 1] = True
         below = "".join(map(chr, range(256)))
         for name in ("L", "N", "White_Space"):
             listed = "".join(f"\\x{ord(c):02x}" for c in regex.findall(rf"\p{{{name}}}", below))
@@ -153,12 +170,17 @@ class Splitter:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self.general(text)
+            codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+            newer = self.newer[codes]
+            if newer.any():
+                older = np.where(newer, self.UNASSIGNED, codes).astype("<u4").tobytes().decode("utf-32-le")
+                return [text[slice(*piece.span())] for piece in self.general.finditer(older)]
+            return self.general.findall(text)
         return self.latin(text)
 
 
 def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text, as an array; empty for a missing or empty text.
+    """Token ids of a text, as an array; empty for a missing or empty text.  Equal texts have equal ids.
 
     The vocabulary must hold all 256 single bytes, so that every text can be encoded.
     """

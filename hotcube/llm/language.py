@@ -4,8 +4,9 @@ One model per language is learnt from labelled texts: how likely each letter is
 letters before it, interpolated over all orders up to ``ORDER``.  The n-grams of all languages
 share sorted arrays of 64-bit hashes, with a column of log-probabilities per language, so a
 text is scored in all languages by one binary search per letter.  The language of the lowest
-cross-entropy per letter wins.  Texts that fit their best language far worse than labelled
-texts of it do are rejected.
+cross-entropy per letter wins.  Texts that fit their best language no better than texts of other
+languages do are rejected.  Of two languages that fit a text equally well the first by name wins, and
+rows that repeat a text count each.
 
 Case, digits, signs and the kind of white space do not matter.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.folds import in_fold, share_of
-from hotcube.llm.text_arrays import BLOCK_BYTES, give_back_memory, mix
+from hotcube.llm.text_arrays import BLOCK_BYTES, give_back_memory, lists, mix
 from hotcube.sources.tables import read_table
 
 ORDER = 5
@@ -34,10 +35,12 @@ CALIBRATION_SHARE = 0.25
 LEAST_TEXTS = 20
 # Texts with fewer letters are never rejected: their cross-entropy says too little.
 LEAST_LETTERS = 50
-# The rejection limit lies this many times as far from the mean as the farthest 0.1% of labelled
-# texts, and at least so many nats: letters in random order lie farther off.
+# A language's rejection limit lies halfway between the farthest 0.1% of its labelled texts and the
+# nearest 1% of other languages' texts.  It is never nearer than ``MARGIN`` times as far from the mean
+# as the former, and never farther than that or, if more, ``OPEN_MARGIN`` nats: letters in random
+# order lie beyond.
 MARGIN = 2.0
-LEAST_MARGIN = 1.5
+OPEN_MARGIN = 1.5
 # Letters that count as evidence in the score; more would put nearly every score at 1.
 EVIDENCE = 30.0
 
@@ -245,12 +248,41 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TRAINING_TEXT
     if not models.languages:
         return models
     rest = drawn.filter(f"place >= share AND place < share * {1 + CALIBRATION_SHARE}")
-    fit = rest.select("lang", predict_language(labelled.sparkSession, F.col("text"), models).alias("p"))
-    seen = fit.filter(f"p.lang = lang AND p.letters >= {LEAST_LETTERS}").groupBy("lang").agg(
-        F.avg("p.cross_entropy").alias("mean"), F.percentile_approx("p.cross_entropy", 0.999).alias("far")
-    )
-    limits = {row["lang"]: row["mean"] + max(MARGIN * (row["far"] - row["mean"]), LEAST_MARGIN) for row in seen.collect()}
-    return replace(models, limits=np.array([limits.get(lang, np.inf) for lang in models.languages]))
+    return replace(models, limits=_rejection_limits(rest, models))
+
+
+def _rejection_limits(labelled: DataFrame, models: LanguageModels) -> np.ndarray:
+    """The highest cross-entropy that a text of each language may have; infinite without labelled texts."""
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("struct<letters:bigint,entropies:array<double>>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        width = len(shared.value.languages)
+        for batch in batches:
+            parts = [shared.value.cross_entropies(part) for part in _portions(batch.to_pylist())]
+            entropies = np.concatenate([part[0].ravel() for part in parts] or [np.zeros(0)])
+            letters = np.concatenate([part[2] for part in parts] or [np.zeros(0, np.int64)])
+            columns = [pa.array(letters, pa.int64()), lists(pa.array(entropies), np.full(len(batch), width))]
+            yield pa.StructArray.from_arrays(columns, ["letters", "entropies"])
+            give_back_memory()
+
+    languages = F.array(*map(F.lit, models.languages))
+    best = F.element_at(languages, F.array_position("e.entropies", F.array_min("e.entropies")).cast("int"))
+    sure = labelled.select("lang", judge(F.col("text")).alias("e")).filter(F.col("e.letters") >= LEAST_LETTERS)
+    each = sure.filter(best == F.col("lang")).select("lang", F.posexplode("e.entropies").alias("model", "entropy"))
+    rows = each.groupBy("lang", "model").agg(
+        F.avg("entropy").alias("mean"), F.percentile_approx("entropy", F.array(F.lit(0.01), F.lit(0.999))).alias("ends")
+    ).collect()
+    limits = np.full(len(models.languages), np.inf)
+    for own in rows:
+        if own["lang"] != models.languages[own["model"]]:
+            continue
+        far = own["ends"][1]
+        near = min((row["ends"][0] for row in rows if row["model"] == own["model"] and row is not own), default=np.inf)
+        least = MARGIN * (far - own["mean"])
+        between = (far + near) / 2 - own["mean"]
+        limits[own["model"]] = own["mean"] + max(least, min(between, OPEN_MARGIN))
+    return limits
 
 
 def predict_language(spark: SparkSession, text: Column, models: LanguageModels) -> Column:

@@ -32,16 +32,52 @@ LICENSE_NAMES = {
     "mit": ["MIT License"],
 }
 
+# The wording of the BSD license with two, three or four conditions, from the first sentence to the last.
+BSD_NOTICE = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+<<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer.
+<<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution.
+<<beginOptional>><<beginOptional>>3.<<endOptional>> All advertising materials mentioning features or use of
+this software must display the following acknowledgement: This product includes software developed by
+<<var;name=organization;words=1-20>>.<<endOptional>>
+<<beginOptional>><<beginOptional>>3.<<endOptional>><<beginOptional>>4.<<endOptional>> Neither the name of
+<<var;name=holder;words=1-20>> may be used to endorse or promote products derived from this software without
+specific prior written permission.<<endOptional>>
+THIS SOFTWARE IS PROVIDED BY <<var;name=provider;words=1-20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL <<var;name=liable;words=1-20>> BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+# The wording of the MIT license after its title and copyright line.
+MIT_NOTICE = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this
+<<var;name=work;words=1-8>> to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)
+<<endOptional>>shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+<<var;name=liable;words=1-20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.
+"""
+
 # Notices that say which version of a license holds for the text.
 LICENSE_NOTICES = {
     "apache-2.0": [
         "Licensed under the Apache License<<beginOptional>>, Version<<endOptional>> 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ],
+    "bsd": [BSD_NOTICE],
     "cc-by-4.0": ["licensed under <<beginOptional>>a<<endOptional>> CC BY 4.0"],
     "cc-by-nc-4.0": ["licensed under <<beginOptional>>a<<endOptional>> CC BY-NC 4.0"],
     "gpl-2.0": [
@@ -56,8 +92,7 @@ LICENSE_NOTICES = {
     ],
     "mit-notice": [
         "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "<<var;name=work;words=1-8>> to deal in the Software without restriction",
+        MIT_NOTICE,
         "SPDX-License-Identifier: MIT",
     ],
     "all-rights-reserved": ["Copyright <<var;name=holder;words=1-12>> All rights reserved"],
@@ -97,12 +132,12 @@ class TemplateAutomaton:
                 roots.append(root)
         self.sets: dict[frozenset[int], int] = {}
         self.members: list[frozenset[int]] = []
-        self.steps: list[dict[bytes, int]] = []
-        self.default: list[int] = []
+        # By word, with None for any word that no arc names; a step not taken yet has no state.
+        self.steps: list[dict[bytes | None, int | None]] = []
         self.ends: list[tuple[tuple[str, int], ...]] = []
         self.dead = self._number(frozenset())
         self.start = self._number(self._closure(roots))
-        if self.default[self.start] != self.dead:
+        if self._after(self.start, None) != self.dead:
             raise ValueError("a template must begin with fixed wording")
 
     def _state(self) -> int:
@@ -164,31 +199,36 @@ class TemplateAutomaton:
         if states not in self.sets:
             self.sets[states] = k = len(self.members)
             self.members.append(states)
-            self.steps.append({})
-            self.default.append(k)
+            self.steps.append(dict.fromkeys([None, *(w for s in states for w in self.arcs[s])]))
             self.ends.append(tuple(sorted(self.accepts[s] for s in states if s in self.accepts)))
-            anywhere = [self.any_arc[s] for s in states if self.any_arc[s] is not None]
-            self.default[k] = self._number(self._closure(anywhere)) if states else k
-            for word in {w for s in states for w in self.arcs[s]}:
-                after = anywhere + [self.arcs[s][word] for s in states if word in self.arcs[s]]
-                self.steps[k][word] = self._number(self._closure(after))
         return self.sets[states]
 
+    def _after(self, k: int, word: bytes | None) -> int:
+        """The number of the set of states that ``word`` leads to."""
+        steps = self.steps[k]
+        if word not in steps:
+            word = None
+        if steps[word] is None:
+            after = [self.any_arc[s] for s in self.members[k] if self.any_arc[s] is not None]
+            after += [self.arcs[s][word] for s in self.members[k] if word in self.arcs[s]]
+            steps[word] = self._number(self._closure(after))
+        return steps[word]
+
     def matches(self, words: list[bytes]) -> list[tuple[str, int, int, int]]:
         """``(label, start, end, mandatory words)`` of every place where a template matches.
 
         Of the matches of one label at one start, the longest counts.
         """
         found = []
-        first, steps, default, ends, dead = self.steps[self.start], self.steps, self.default, self.ends, self.dead
+        first, ends, dead = self.steps[self.start], self.ends, self.dead
         for start in [i for i, word in enumerate(words) if word in first]:
-            state, best = first[words[start]], {}
+            state, best = self._after(self.start, words[start]), {}
             for at in range(start + 1, len(words) + 1):
                 for label, mandatory in ends[state]:
                     best[label] = (at, mandatory)
                 if at == len(words) or state == dead:
                     break
-                state = steps[state].get(words[at], default[state])
+                state = self._after(state, words[at])
             found += [(label, start, end, mandatory) for label, (end, mandatory) in sorted(best.items())]
         return found
 

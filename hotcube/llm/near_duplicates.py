@@ -152,6 +152,18 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return shared.select("u", "v", "s.*").checkpoint()
 
 
+def _with_looked_up(rows: DataFrame, few: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``few``, which has one row per key.
+
+    ``few`` comes from a group-by on the same keys, and Spark would send ``rows`` where it lies: all
+    copies of a text to one task.  The further key makes it shuffle both sides, and then adaptive
+    execution can split a crowded key.
+    """
+    spread = F.xxhash64(*keys)
+    both = rows.withColumn("spread", spread).join(few.withColumn("spread", spread), [*keys, "spread"], how)
+    return both.drop("spread")
+
+
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
     size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
@@ -166,17 +178,17 @@ def near_duplicate_groups(
     sketches = texts.select("id", shingle_sketch(F.col("text"), size).alias("s")).select("id", "s.*").checkpoint()
     same = ["n_shingles", "first_sum", "second_sum"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    members = sketches.select("id", *same).join(firsts, same, "left")
+    members = _with_looked_up(sketches.select("id", *same), firsts, *same, how="left")
     members = members.select("id", "n_shingles", F.coalesce("first", "id").alias("first")).checkpoint()
 
     distinct = members.filter("id = first AND n_shingles > 0").select("id")
     in_bands = sketches.join(distinct, "id", "left_semi").select("id", "n_shingles", F.explode("bands").alias("band"))
     sizes = in_bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    met = in_bands.join(sizes, "band").checkpoint()
+    met = _with_looked_up(in_bands, sizes, "band").checkpoint()
     reach = met.groupBy("id").agg(F.sum("n").alias("reach"))
     central = F.max_by("id", F.struct("reach", -F.col("id"))).alias("head")
     heads = met.join(reach, "id").groupBy("band").agg(central)
-    met = met.join(heads, "band").filter("id != head").checkpoint()
+    met = _with_looked_up(met, heads, "band").filter("id != head").checkpoint()
 
     compared = _compared(met.select(F.col("id").alias("u"), F.col("head").alias("v")).distinct(), texts, size)
     linked = F.col("common") * 100 >= F.col("all") * percent
@@ -204,7 +216,7 @@ def _apart(met: DataFrame, grouped: DataFrame) -> DataFrame:
     placed = met.select("band", F.explode(F.array("id", "head")).alias("id")).distinct()
     placed = placed.join(grouped, "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    return placed.join(mixed, "band", "left_semi").select("id", "label").distinct()
+    return _with_looked_up(placed, mixed, "band", how="left_semi").select("id", "label").distinct()
 
 
 def _possible_links(texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -53,6 +53,50 @@ def test_optional_and_replaceable_wording(spark):
     assert got == {0: [("x", 0, 4)], 1: [("x", 0, 6)], 2: [], 3: [], 4: [], 5: [("c", 0, 6)], 6: [], 7: []}
 
 
+def test_full_license_wording():
+    """License texts with the invented holder "Ann Example", some of them altered."""
+    automaton = license_scan.TemplateAutomaton(license_scan.LICENSE_NOTICES)
+    labels = lambda text: {m[0] for m in automaton.matches(license_scan.words_of(text.encode()))}
+    filled = {name: re.sub("<<beginOptional>>|<<endOptional>>", " ", re.sub("<<var.*?>>", "Ann Example", notice))
+              for name, notice in (("bsd", license_scan.BSD_NOTICE), ("mit-notice", license_scan.MIT_NOTICE))}
+    for name, text in filled.items():
+        assert labels(f"before {text} after") == {name}
+        for wording in ("copyright notice", "PARTICULAR PURPOSE"):
+            assert labels(text.replace(wording, wording + " except on Sundays")) == set()
+        assert labels(text[: len(text) // 2]) == set()
+    two_conditions = re.sub("(?s)All advertising.*permission\\.", "", filled["bsd"]).replace("3. 4.", "").replace("3.", "")
+    assert "advertising" not in two_conditions and labels(two_conditions.replace("1.", "*").replace("2.", "*")) == {"bsd"}
+
+
+def test_templates_of_any_length():
+    """An invented license of 5,000 words with a gap, and repeated places where it could begin."""
+    words = [f"w{k % 700}" for k in range(5000)]
+    notice = " ".join([*words[:2000], "<<var;name=who;words=1-3>>", *words[2000:]])
+    automaton = license_scan.TemplateAutomaton({"long": [notice]})
+    text = [word.encode() for word in ["w0", *words[:2000], "a", "b", *words[2000:], "w0"]]
+    assert automaton.matches(text) == [("long", 1, 5003, 5000)]
+    assert automaton.matches(text[:-2]) == []
+
+
+def test_licenses_of_documents_against_every_place(spark, scratch):
+    draw = random.Random(12)
+    parts = ["GNU", "general", "public LICENSE", "gnu-general/public license", "Apache", "apache license", "CC", "by", "cc by", "MIT", "mit\nlicense", "é"]
+    texts = [None, "", "!", *(" ".join(draw.choices(parts, k=draw.randrange(1, 40))) for _ in range(60)), "x " * 200_000 + "MIT License"]
+    rows(spark, [*texts, texts[5]]).withColumn("found", F.lit("a clashing name")).write.parquet(f"{scratch}/documents.parquet")
+    phrases = {"gpl": b"gnu general public license", "apache": b"apache license", "cc-by": b"cc by", "mit": b"mit license"}
+    got = license_scan.document_licenses(spark, scratch).collect()
+    assert len(got) == len(texts) + 1
+    for row in got:
+        words = WORD.findall(([*texts, texts[5]][row.doc_id] or "").lower().encode())
+        places = [(i, label) for label, phrase in phrases.items() for i in range(len(words))
+                  if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+
+
 def test_tokens_equal_those_of_the_public_library(spark):
     tokens = byte_pairs.read_vocabulary(byte_pairs.vocabulary_path())
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,6 +108,32 @@ def test_tokens_equal_those_of_the_public_library(spark):
         assert bytes(row.decoded).decode() == (texts[row.doc_id] or "")
 
 
+def test_every_character_is_split_as_the_public_library_does(spark):
+    tokens = byte_pairs.read_vocabulary(byte_pairs.vocabulary_path())
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    public = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks={t: k for k, t in enumerate(tokens)}, special_tokens={})
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f" {c}'t{c}1a" for c in characters[k : k + 5000]) for k in range(0, len(characters), 5000)]
+    for row in byte_pairs.encode_documents(spark, rows(spark, texts), tokens).select("doc_id", "ids").collect():
+        assert row.ids == public.encode_ordinary(texts[row.doc_id])
+
+
+def test_texts_of_an_unlearnt_language_are_rejected(spark):
+    """Invented languages that share their letters and differ in the pairs that they form."""
+    def language_of(seed):
+        draw = random.Random(seed)
+        syllables = ["".join(draw.choices("abcdefghijklmnop", k=2)) for _ in range(25)]
+        return lambda: " ".join("".join(draw.choices(syllables, k=draw.randrange(1, 4))) for _ in range(60))
+    make = {f"l{seed}": language_of(seed) for seed in range(4)}
+    labelled = [(lang, make[lang]()) for lang in ("l0", "l1", "l2") for _ in range(200)]
+    models = language.learn_languages(spark.createDataFrame(labelled, "lang string, text string"), 150)
+    new = [(lang, make[lang]()) for lang in make for _ in range(50)]
+    judged = spark.createDataFrame(new, "lang string, text string").select(
+        "lang", language.predict_language(spark, F.col("text"), models).alias("p")).collect()
+    for row in judged:
+        assert row.p.rejected == (row.lang == "l3") and (row.p.rejected or row.p.lang == row.lang)
+
+
 def test_language_of_new_texts(spark):
     draw = random.Random(1)
     make = {"ab": lambda: " ".join("".join(draw.choices("abcde", k=5)) for _ in range(30)),
