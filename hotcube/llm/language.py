@@ -34,9 +34,9 @@ CALIBRATION_SHARE = 0.25
 # Languages with fewer texts put none of them aside.
 LEAST_TEXTS = 20
 # Texts with fewer letters are never rejected: their cross-entropy says too little.
-LEAST_LETTERS = 50
-# A language's rejection limit lies halfway between the farthest 0.1% of its labelled texts and the
-# nearest 1% of other languages' texts.  It is never nearer than ``MARGIN`` times as far from the mean
+LEAST_LETTERS = 100
+# A language's rejection limit lies halfway between the farthest 1% of its labelled texts and the
+# middle one of other languages' texts.  It is never nearer than ``MARGIN`` times as far from the mean
 # as the former, and never farther than that or, if more, ``OPEN_MARGIN`` nats: letters in random
 # order lie beyond.
 MARGIN = 2.0
@@ -271,7 +271,7 @@ def _rejection_limits(labelled: DataFrame, models: LanguageModels) -> np.ndarray
     sure = labelled.select("lang", judge(F.col("text")).alias("e")).filter(F.col("e.letters") >= LEAST_LETTERS)
     each = sure.filter(best == F.col("lang")).select("lang", F.posexplode("e.entropies").alias("model", "entropy"))
     rows = each.groupBy("lang", "model").agg(
-        F.avg("entropy").alias("mean"), F.percentile_approx("entropy", F.array(F.lit(0.01), F.lit(0.999))).alias("ends")
+        F.avg("entropy").alias("mean"), F.percentile_approx("entropy", F.array(F.lit(0.5), F.lit(0.99))).alias("ends")
     ).collect()
     limits = np.full(len(models.languages), np.inf)
     for own in rows:
