@@ -17,7 +17,7 @@ from hotcube.functions.parse import parse_utc_timestamp
 from hotcube.operators.points import validated_trips
 from hotcube.plans import core
 from hotcube.sources.points_store import POINT_COLUMNS, QUARANTINE_COLUMNS
-from hotcube.sources.tables import TRIP_RECORDS
+from hotcube.sources.tables import TRIP_RECORDS, table_path
 from hotcube.sources.workspace import fresh_path
 from hotcube.specs import DEFAULT_GRID
 from hotcube.streaming.published import publish, read_latest, read_newest_rows
@@ -141,7 +141,9 @@ def start_points_load(lines: DataFrame, checkpoint: str, points_path: str, quara
 
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_line_stream(spark, folder, pattern=f"{TRIP_RECORDS}.parquet")
+    """The feed table as a stream, whether it is stored as one Parquet file or as a folder of them."""
+    # Braces make the path a pattern: a stream takes a single file only from a pattern.
+    return trip_line_stream(spark, table_path(folder, f"{{{TRIP_RECORDS}}}"))
 
 
 def hotspots_stream(spark: SparkSession, folder: str) -> DataFrame:
