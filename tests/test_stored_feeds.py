@@ -10,6 +10,7 @@ from test_jobs import make_lines
 
 @pytest.mark.parametrize("job", [
     stream_jobs.cube_late_cutoff,
+    stream_jobs.hotspots_stream,
 ])
 def test_a_feed_in_several_files_gives_the_rows_of_one_file(spark, scratch, job):
     lines = make_lines(spark, count=3000).orderBy("ingested_at", "trip_id")
