@@ -4,13 +4,14 @@ import os
 
 import pytest
 
-from hotcube.streaming import stream_jobs
+from hotcube.streaming import slice_alerts, stream_jobs
 from test_jobs import make_lines
 
 
 @pytest.mark.parametrize("job", [
     stream_jobs.cube_late_cutoff,
     stream_jobs.hotspots_stream,
+    slice_alerts.slice_close_stream,
 ])
 def test_a_feed_in_several_files_gives_the_rows_of_one_file(spark, scratch, job):
     lines = make_lines(spark, count=3000).orderBy("ingested_at", "trip_id")
