@@ -12,6 +12,7 @@ from test_jobs import make_lines
     stream_jobs.cube_late_cutoff,
     stream_jobs.hotspots_stream,
     slice_alerts.slice_close_stream,
+    stream_jobs.trip_points_stream_load,
 ])
 def test_a_feed_in_several_files_gives_the_rows_of_one_file(spark, scratch, job):
     lines = make_lines(spark, count=3000).orderBy("ingested_at", "trip_id")
