@@ -170,7 +170,7 @@ def dense_scores_per_run(spark: SparkSession, cube: DataFrame, runs: list[RunSpe
 
     def kept(cells: DataFrame) -> DataFrame:
         z = z_score(F.col("w_len"), F.col("w_sum"), F.col("n_cells"), F.col("mean"), F.col("variance"))
-        scored = with_p(cells.join(moments, "run_id").withColumn("z", z))
+        scored = with_p(cells.join(F.broadcast(moments), "run_id").withColumn("z", z))
         rounded = scored.withColumns({"zscore": F.round("z", 4), "pvalue": F.round("p", 4)})
         return significance_filter(rounded, F.col("alpha")).select(
             "run_id", "x", "y", "t", "n", "w_len", "zscore", "pvalue"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcube.operators.components import _with_least
+from hotcube.operators.neighbours import neighbourhood_sums
 from hotcube.plans import hotspot_jobs, point_jobs, report_jobs, run_jobs
 
 
@@ -48,6 +49,14 @@ def test_cube_shuffle_is_shared_by_moments_and_neighbourhoods(spark, folder):
     assert "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_cells_are_shuffled_before_they_are_repeated(spark, keep_empty):
+    cube = spark.range(500).select(F.col("id").alias("x"), (F.col("id") % 40).alias("y"), (F.col("id") % 90).alias("t"), F.lit(1).alias("n"))
+    plan = executed_plan(neighbourhood_sums(cube, keep_empty=keep_empty))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not [line for line in keys if "tx#" in line]
+
+
 def test_edges_of_a_large_centre_are_split_over_tasks(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
