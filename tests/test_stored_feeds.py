@@ -1,11 +1,12 @@
 """Streams over a feed table that is stored as a folder of Parquet files."""
 
 import os
+from datetime import timedelta
 
 import pytest
 
 from hotcube.streaming import slice_alerts, stream_jobs
-from test_jobs import make_lines
+from test_jobs import LINE_SCHEMA, ORIGIN
 
 
 @pytest.mark.parametrize("job", [
@@ -15,7 +16,11 @@ from test_jobs import make_lines
     stream_jobs.trip_points_stream_load,
 ])
 def test_a_feed_in_several_files_gives_the_rows_of_one_file(spark, scratch, job):
-    lines = make_lines(spark, count=3000).orderBy("ingested_at", "trip_id")
+    # Made up: places that do not touch, every tenth with two lines, and one line of the next day.
+    places = [k for k in range(100) for _ in range(2 if k % 10 == 0 else 1)]
+    rows = [(i, 1, ORIGIN + timedelta(hours=1), "2015-01-01 00:30:00", f"{40.5 + 0.003 * k:.4f}", "-74.0") for i, k in enumerate(places)]
+    rows.append((len(rows), 1, ORIGIN + timedelta(days=1), "2015-01-01 23:30:00", "40.5", "-74.0"))
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
     results = []
     for files in (1, 3):
         folder = os.path.join(scratch, str(files))
