@@ -138,6 +138,18 @@ def test_neighbour_pairs_are_symmetric_and_match_sums(spark):
     assert all(1 <= v[0] <= 27 for v in sums.values())
 
 
+def test_neighbours_across_the_borders_of_blocks(spark):
+    # Blocks end at multiples of 16 places and 64 slices, below 0 too.
+    rows = [(x, y, t, 1 + i) for i, (x, y, t) in enumerate(
+        (x, y, t) for x in (-17, -16, -1, 0, 15, 16, 17) for y in (-1, 0, 15, 16) for t in (-65, -64, -1, 0, 62, 63, 64, 65))]
+    cube = spark.createDataFrame(rows, "x bigint, y bigint, t bigint, n bigint")
+    want = {(a, b) for a in rows for b in rows if all(abs(i - j) <= 1 for i, j in zip(a[:3], b[:3]))}
+    pairs = [tuple(r) for r in neighbour_pairs(cube).collect()]
+    assert len(pairs) == len(want) and {(p[:4], p[4:]) for p in pairs} == want
+    sums = {(r.x, r.y, r.t): (r.w_len, r.w_sum) for r in neighbourhood_sums(cube).collect()}
+    assert sums == {a[:3]: (len(near := [b[3] for c, b in want if c == a]), sum(near)) for a in rows}
+
+
 def test_null_keys_count_in_moments_but_are_never_scored(spark):
     # A cell with unknown y counts in N and the mean but is nobody's neighbour.
     cube = spark.createDataFrame(

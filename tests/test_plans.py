@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcube.operators.components import _with_least
-from hotcube.operators.neighbours import neighbourhood_sums
+from hotcube.operators.neighbours import neighbour_pairs, neighbourhood_sums
 from hotcube.plans import hotspot_jobs, point_jobs, report_jobs, run_jobs
 
 
@@ -57,6 +57,13 @@ def test_cells_are_shuffled_before_they_are_repeated(spark, keep_empty):
     assert keys and not [line for line in keys if "tx#" in line]
 
 
+def test_pairs_of_neighbours_are_made_after_the_shuffle(spark):
+    cube = spark.range(500).select(F.col("id").alias("x"), (F.col("id") % 40).alias("y"), (F.col("id") % 90).alias("t"), F.lit(1).alias("n"))
+    plan = executed_plan(neighbour_pairs(cube))
+    assert "Join" not in plan
+    assert all("block_x#" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_edges_of_a_large_centre_are_split_over_tasks(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
