@@ -88,7 +88,11 @@ def read_by_header(
     """
     headers = _file_headers(spark, paths)
     names = F.transform("header", lambda name: F.lower(F.trim(name)))
-    headers = headers.select("*", *[F.array_position(names, c.lower()).alias(f"at_{c}") for c in columns])
+    # Found once for each file, not for each line.
+    headers = headers.select(
+        "*", F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
+        *[F.array_position(names, c.lower()).alias(f"at_{c}") for c in columns],
+    )
     for column in required:
         lacking = headers.filter(F.coalesce(F.col(f"at_{column}"), F.lit(0)) == 0).select("file_path").first()
         if lacking:
@@ -105,7 +109,7 @@ def read_by_header(
     rows = data.join(headers, "file_path").filter(~F.col("fields").eqNullSafe(F.col("header")))
     return rows.select(
         *[F.when(F.col(f"at_{c}") > 0, F.get("fields", F.col(f"at_{c}").cast("int") - 1)).alias(c) for c in columns],
-        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
+        "file_name",
     )
 
 
