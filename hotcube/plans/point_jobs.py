@@ -10,7 +10,7 @@ from hotcube.functions.binning import floor_div, slice_start
 from hotcube.functions.parse import strip_text
 from hotcube.operators.points import (
     BAD_COORDINATES, BAD_TIME, OUTSIDE_BOX, axis_cells as axis_cells_of, box_filter, cell_of_point,
-    distinct_trips, parse_points, parse_time, reject_reason, time_slices, validated_trips,
+    distinct_lines, distinct_trips, parse_points, parse_time, reject_reason, time_slices, validated_trips,
 )
 from hotcube.sources.points_store import read_points, read_quarantine, write_points_store
 from hotcube.sources.tables import trip_files, trip_records
@@ -72,7 +72,7 @@ def trip_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per trip id with all its original columns (repeated lines are exact copies)."""
-    return distinct_trips(trip_records(spark, folder))
+    return distinct_lines(trip_records(spark, folder))
 
 
 def trip_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:

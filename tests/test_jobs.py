@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hotcube.operators import points
 from hotcube.operators.components import component_labels, packed_id, touching_edges
 from hotcube.operators.results import significance_filter
 from hotcube.plans import core
@@ -356,3 +357,11 @@ def test_points_merge_resumes_after_a_stop(spark, scratch):
     expected = validated_trips(lines, DEFAULT_GRID)
     assert read_merged_points(spark, store, version).count() == expected.filter("reason IS NULL").count()
     assert read_merged_quarantine(spark, store, version).count() == expected.filter("reason IS NOT NULL").count()
+
+
+def test_lines_are_searched_for_repeats_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(points, "LINES_PER_TASK", 100)
+    lines = spark.range(4000).select((F.col("id") % 2000).alias("trip_id"), F.concat(F.lit("text "), F.col("id") % 2000).alias("raw"))
+    found = points.distinct_lines(lines)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(map(tuple, found.collect())) == [(k, f"text {k}") for k in range(2000)]
