@@ -196,7 +196,9 @@ def dense_scores_per_run(spark: SparkSession, cube: DataFrame, runs: list[RunSpe
             cells = counted_out(cells.withColumn("size", F.col(f"max_{axis}") + 1), "size", axis, ("run_id", *keys)).drop("size")
         far = clipped_bounds(cells, F.col("max_x"), F.col("max_y"), F.col("max_t")).join(wanted, ["run_id", "w_len"])
         far = far.select("run_id", "x", "y", "t", none.alias("n"), "w_len", none.alias("w_sum"))
-        result = result.unionByName(kept(far.join(near.select("run_id", "x", "y", "t"), ["run_id", "x", "y", "t"], "left_anti")))
+        # Only near cells of these classes can be among them; the others need no shuffle.
+        taken = near.join(wanted, ["run_id", "w_len"], "left_semi").select("run_id", "x", "y", "t")
+        result = result.unionByName(kept(far.join(taken, ["run_id", "x", "y", "t"], "left_anti")))
     return result.select(
         "run_id", F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
         "zscore", "pvalue", "n",
