@@ -10,8 +10,8 @@ at least ``similarity`` of all their shingles; a group is everything that links
    compared with one text only, so a large group costs no more than its size.  That one is the
    text that meets the most others in all of its buckets.
 4. Links are confirmed on the full sets, and joined into groups.
-5. Texts that met in a bucket but are still in different groups could have a link that step 3
-   passed over.  With all shingles in one order, the rarest first, linked sets share one of
+5. Texts that met in a bucket, were not compared and are still in different groups could have a
+   link that step 3 passed over.  With all shingles in one order, the rarest first, linked sets share one of
    their first shingles, and enough others can follow it in both; only such texts are compared.
    What sets texts of one kind apart comes first in that order, so few of them are.
 
@@ -35,8 +35,6 @@ from hotcube.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, ROWS = 40, 5
-# Shingles that make up more than this share of all are told apart by how common they are.
-COMMON_SHARE = 1e-6
 
 SKETCH = "struct<n_shingles:int,first_sum:bigint,second_sum:bigint,bands:array<bigint>>"
 
@@ -212,59 +210,59 @@ def _ends(links: DataFrame) -> DataFrame:
 
 
 def _apart(met: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``id, label`` of the texts in buckets that hold texts of several groups."""
-    placed = met.select("band", F.explode(F.array("id", "head")).alias("id")).distinct()
+    """``id, label`` of the texts in buckets where texts of several groups were not compared with each other.
+
+    Each text was compared with the bucket's head, so the head does not count.
+    """
+    placed = met.select("band", "id").distinct()
     placed = placed.join(grouped, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    return _with_looked_up(placed, mixed, "band", how="left_semi").select("id", "label").distinct()
+    return _of_several_labels(placed, "band").select("id", "label").distinct()
 
 
-def _possible_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of texts with different labels that share one of the shingles that linked sets must share."""
+def _of_several_labels(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` comes with more than one label."""
+    mixed = rows.groupBy(key).agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    return _with_looked_up(rows, mixed, key, how="left_semi")
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                hashes, _ = _distinct(*shingle_hashes(block.lower().words(NOT_SPACE), size))
-                values, n = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
-
-    counts = texts.select("text").mapInArrow(partial, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = counts.filter("n > 1").checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    # At most 1 / COMMON_SHARE shingles can be so common; all others count as equally rare.
-    common = counts.filter(F.col("n") > total * COMMON_SHARE).toArrow()
-    order = np.argsort(common["shingle"].to_numpy().view(np.uint64))
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (common["shingle"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order])
-    )
 
-    @F.arrow_udf("struct<n:bigint,first:array<bigint>>")
-    def first_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, often = shared.value
+def _shingles(text: Column, size: int) -> Column:
+    """The distinct shingles of a text."""
+
+    @F.arrow_udf("array<bigint>")
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts, lengths, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            parts, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block in text_blocks(batch):
                 hashes, owners = _distinct(*shingle_hashes(block.lower().words(NOT_SPACE), size))
-                rank = np.zeros(len(hashes), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    rank = np.where(known[at] == hashes, often[at], 0)
-                order = np.lexsort([hashes, rank, owners])
-                n = np.bincount(owners, minlength=len(block))
-                # Without these, fewer shingles are left than a linked text has to share.
-                first = n - (n * percent + 99) // 100 + (n > 0)
-                nth = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
-                parts.append(hashes[order[nth < np.repeat(first, n)]])
-                lengths.append(first)
-                sizes.append(n)
-            first = lists(pa.array(np.concatenate(parts).view(np.int64)), np.concatenate(lengths))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), first], ["n", "first"])
-
-    listed = texts.select("id", "label", first_shingles(F.col("text").cast("binary")).alias("s"))
-    listed = listed.select("id", "label", "s.n", F.posexplode("s.first").alias("at", "shingle"))
-    # A shingle that a single text has brings no pair.
-    listed = listed.join(counts.select("shingle"), "shingle", "left_semi")
+                parts.append(hashes)
+                lengths.append(np.bincount(owners, minlength=len(block)))
+            yield lists(pa.array(np.concatenate(parts).view(np.int64)), np.concatenate(lengths))
+
+    return listed(text.cast("binary"))
+
+
+def _first_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, label, n, at, shingle``: of each text's ``n`` shingles the rarest, one of which linked sets must share.
+
+    ``at`` is the shingle's place in the order of all.  Shingles that a single text has come first there, and
+    are left out of the result, as they bring no pair.
+    """
+    # Rows may repeat an id.
+    rows = texts.withColumn("row", F.monotonically_increasing_id())
+    own = rows.select("row", F.explode(_shingles(F.col("text"), size)).alias("shingle"))
+    often = own.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
+    ranked = _with_looked_up(own, often, "shingle", how="left")
+    in_order = F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle")))
+    ordered = ranked.groupBy("row").agg(in_order.alias("all")).withColumn("n", F.size("all"))
+    # Without these, fewer shingles are left than a linked text has to share.
+    first = F.slice("all", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    listed = ordered.select("row", "n", F.posexplode(first).alias("at", "s")).filter("s.often > 1")
+    return listed.join(rows.select("row", "id", "label"), "row").select("id", "label", "n", "at", "s.shingle")
+
+
+def _possible_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of texts with different labels that share one of the shingles that linked sets must share."""
+    listed = _of_several_labels(_first_shingles(texts, size, percent).checkpoint(), "shingle")
     other = listed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n", "at")])
     # Sets can share no more than what follows their first common shingle in both.
     most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.folds import bounded_sample, in_fold
-from hotcube.llm.text_arrays import ALPHANUMERIC, TextBlock, mix, text_blocks
+from hotcube.llm.text_arrays import ALPHANUMERIC, TextBlock, give_back_memory, mix, text_blocks
 from hotcube.sources.tables import read_table
 
 # Features fall into 2 ** FEATURE_BITS weights.
@@ -34,6 +35,8 @@ PASSES = 6
 ALPHA, BETA, L1 = 3.0, 1.0, 3.0
 # The coordinate that every text has.
 _BIAS = 0
+# What is known of all coordinates after a pass over a part.
+_STATE = "part bigint, z binary, n binary"
 
 
 def text_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -90,28 +93,44 @@ def learn_toxicity(labelled: DataFrame, passes: int = PASSES) -> ToxicityModel |
     The caller bounds the number of rows.  A missing text counts as an empty one.  None if
     there are no rows.
     """
-    spark = labelled.sparkSession
+    context = labelled.sparkSession.sparkContext
     part = F.pmod(F.xxhash64("text"), F.lit(PARTS))
-    # Written once, as every pass reads it.
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")).checkpoint()
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part"))
+    # Dealt and written once, as every pass reads them.
+    rows = rows.repartition(PARTS, "part").checkpoint()
     state = None
     for _ in range(passes):
-        learn = _part_learner(spark.sparkContext.broadcast(state))
-        states = rows.groupBy("part").applyInArrow(learn, "z binary, n binary").toArrow()
-        if not states.num_rows:
+        shared = context.broadcast(state)
+        # The mean is made by a task: the driver gets one state, whatever the number of parts.
+        mean = rows.mapInArrow(_part_learner(shared), _STATE).repartition(1).mapInArrow(_mean_state, _STATE).toArrow()
+        shared.destroy()
+        if not mean.num_rows:
             return None
-        state = tuple(
-            np.mean([np.frombuffer(part, dtype=np.float32) for part in states[c].to_pylist()], axis=0) for c in ("z", "n")
-        )
+        state = tuple(np.frombuffer(mean[c][0].as_buffer(), dtype=np.float32) for c in ("z", "n"))
     weights = _weights(*state)
     places = np.flatnonzero(weights)
-    return ToxicityModel(places, weights[places])
+    model = ToxicityModel(places, weights[places])
+    del mean, state, weights
+    give_back_memory()
+    return model
 
 
-def _part_learner(state: Broadcast) -> Callable[[pa.Table], pa.Table]:
-    """Learns from one part of the texts, going on from ``state``; returns the new state."""
+def _state_row(part: int, z: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    states = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (z, n)]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *states], ["part", "z", "n"])
 
-    def learn(table: pa.Table) -> pa.Table:
+
+def _mean_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One state, the mean of the parts' states; none without parts."""
+    states = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["part"])
+    if states:
+        yield _state_row(0, *(np.mean([np.frombuffer(row[c], dtype=np.float32) for row in states], axis=0) for c in ("z", "n")))
+
+
+def _part_learner(state: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Learns from each part of the texts by itself, going on from ``state``; returns the new states."""
+
+    def learn(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         texts = []
         for block in text_blocks(table["text"].combine_chunks()):
             feature, text = text_features(block)
@@ -123,9 +142,17 @@ def _part_learner(state: Broadcast) -> Callable[[pa.Table], pa.Table]:
         # An order that depends on the rows only, not on how they arrived.
         order = np.lexsort([toxic, mix(np.array([own.sum() for own in texts], dtype=np.uint64))])
         _learn([texts[i] for i in order], [toxic[i] for i in order], z, n)
-        return pa.table({c: pa.array([x.astype(np.float32).tobytes()], pa.binary()) for c, x in (("z", z), ("n", n))})
+        return z, n
+
+    def learn_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            table = pa.Table.from_batches(held)
+            for part in sorted(set(table["part"].to_pylist())):
+                yield _state_row(part, *learn(table.filter(pc.equal(table["part"], part))))
+        give_back_memory()
 
-    return learn
+    return learn_parts
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel | None) -> Column:

@@ -151,6 +151,14 @@ def test_language_of_new_texts(spark):
     assert rows(spark, ["abc"]).select(language.predict_language(spark, F.col("text"), unknown).alias("p")).first().p.lang == "und"
 
 
+def test_learning_toxicity_sends_one_state_a_pass(spark, monkeypatch):
+    texts = spark.createDataFrame([(f"w{k} w{k % 7}", k % 2) for k in range(60)], "text string, toxic int")
+    gathered, gather = [], type(texts).toArrow
+    monkeypatch.setattr(type(texts), "toArrow", lambda self: gathered.append(gather(self)) or gathered[-1])
+    assert toxicity.learn_toxicity(texts, passes=2)
+    assert [table.num_rows for table in gathered] == [1, 1]
+
+
 def test_toxic_words_are_learnt(spark):
     draw = random.Random(2)
     texts = [(" ".join(f"w{draw.randrange(300)}" for _ in range(30)) + " badword" * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
@@ -193,6 +201,13 @@ def test_near_duplicates_against_all_pairs(spark, size):
     assert got == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_texts_compared_already_are_not_left_over(spark):
+    """Every text was compared with its band's head; of the others only 5 and 6 are in different groups."""
+    met = spark.createDataFrame([(1, 2, 1), (2, 5, 4), (2, 6, 4), (3, 7, 1), (3, 8, 1)], "band long, id long, head long")
+    grouped = spark.createDataFrame([(7, 7), (8, 7)], "id long, label long")
+    assert sorted(tuple(r) for r in near_duplicates._apart(met, grouped).collect()) == [(5, 5), (6, 6)]
+
+
 def test_leftover_candidates_hold_every_link(spark):
     """Of all pairs of similar texts, none is missing among those that may be compared late."""
     texts = [t for t in made_up_texts(4, 40) if t and len(t.split()) > 1]
