@@ -96,8 +96,8 @@ def learn_toxicity(labelled: DataFrame, passes: int = PASSES) -> ToxicityModel |
     context = labelled.sparkSession.sparkContext
     part = F.pmod(F.xxhash64("text"), F.lit(PARTS))
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part"))
-    # Dealt and written once, as every pass reads them.
-    rows = rows.repartition(PARTS, "part").checkpoint()
+    # Dealt and written once, as every pass reads them; each part is a partition of its own.
+    rows = rows.repartitionById(PARTS, F.col("part").cast("int")).checkpoint()
     state = None
     for _ in range(passes):
         shared = context.broadcast(state)
