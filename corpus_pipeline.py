@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm.benchmark_overlap import benchmark_matches, is_contaminated
-from hotcube.llm.byte_pairs import decode, encode, read_vocabulary, vocabulary_path
+from hotcube.llm.byte_pairs import encode_and_decode, read_vocabulary, vocabulary_path
 from hotcube.llm.folds import in_fold
 from hotcube.llm.language import learn_languages, predict_language
 from hotcube.llm.near_duplicates import near_duplicate_groups
@@ -55,8 +55,8 @@ def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> Data
     The ids are decoded again: should they ever not give back their text, the job fails.
     """
     tokens = read_vocabulary(vocabulary_path())
-    encoded = documents.select("doc_id", "text", encode(spark, F.col("text"), tokens).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode(spark, F.col("ids"), tokens))
+    encoded = documents.select("doc_id", "text", encode_and_decode(spark, F.col("text"), tokens).alias("e"))
+    decoded = encoded.select("doc_id", "text", "e.*")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     wrong = F.raise_error(F.concat(F.lit("the token ids of this document do not give back its text: "), F.col("doc_id").cast("string")))
     checked = decoded.select("doc_id", F.when(same, F.col("ids")).otherwise(wrong.cast("array<int>")).alias("ids"))

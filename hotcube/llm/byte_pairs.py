@@ -12,7 +12,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -45,6 +45,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Encoded pieces that a task remembers before it starts afresh.
 REMEMBERED_PIECES = 150_000
+# Texts that a task encodes before it hands over their ids.
+TEXTS_AT_ONCE = 500
 _MASK = (1 << 64) - 1
 
 
@@ -179,26 +181,47 @@ class Splitter:
         return self.latin(text)
 
 
+def _encoder(tokens: list[bytes]) -> PieceEncoder:
+    """The vocabulary must hold all 256 single bytes, so that every text can be encoded."""
+    if len({t for t in tokens if len(t) == 1}) < 256:
+        raise ValueError("the vocabulary lacks single bytes")
+    return PieceEncoder(PerfectHash(tokens))
+
+
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Fewer texts at a time, as their pieces, ids and bytes take several times their room."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+            give_back_memory()
+
+
+def _ids_of(texts: pa.Array, pieces: PieceEncoder, split: Splitter) -> pa.ListArray:
+    ids, ends = array("i"), [0]
+    for value in texts:
+        ids.extend(chain.from_iterable(map(pieces.__getitem__, split(value.as_py() or ""))))
+        ends.append(len(ids))
+    return lists(pa.array(np.frombuffer(ids, dtype=np.int32)), np.diff(ends))
+
+
+def _bytes_of(ids: pa.ListArray, token: Callable[[int], bytes]) -> pa.Array:
+    values = ids.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+
+
 def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text, as an array; empty for a missing or empty text.  Equal texts have equal ids.
 
     The vocabulary must hold all 256 single bytes, so that every text can be encoded.
     """
-    if len({t for t in tokens if len(t) == 1}) < 256:
-        raise ValueError("the vocabulary lacks single bytes")
-    encoder = spark.sparkContext.broadcast(PieceEncoder(PerfectHash(tokens)))
+    encoder = spark.sparkContext.broadcast(_encoder(tokens))
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = encoder.value
         split = Splitter(pattern)
-        for batch in batches:
-            ids, ends = array("i"), [0]
-            for value in batch:
-                ids.extend(chain.from_iterable(map(pieces.__getitem__, split(value.as_py() or ""))))
-                ends.append(len(ids))
-            yield lists(pa.array(np.frombuffer(ids, dtype=np.int32)), np.diff(ends))
-            give_back_memory()
+        for texts in _portions(batches):
+            yield _ids_of(texts, encoder.value, split)
 
     return ids_of(text)
 
@@ -214,15 +237,30 @@ def decode(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = dict(enumerate(vocabulary.value)).__getitem__
         for batch in batches:
-            values = batch.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            yield pa.array(
-                [b"".join(map(token, values[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)], pa.binary()
-            )
+            yield _bytes_of(batch, token)
 
     return bytes_of(ids)
 
 
+def encode_and_decode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` as :func:`encode` gives them, and ``decoded``, the bytes that :func:`decode` makes of these ids.
+
+    Spark runs the two functions in a Python worker each, at the same time; this one needs a single worker.
+    """
+    encoder = spark.sparkContext.broadcast(_encoder(tokens))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, split = encoder.value, Splitter(pattern)
+        token = {rank: token for token, rank in pieces.ranks.items()}.__getitem__
+        for texts in _portions(batches):
+            ids = _ids_of(texts, pieces, split)
+            yield pa.StructArray.from_arrays([ids, _bytes_of(ids, token)], ["ids", "decoded"])
+            del ids
+
+    return both(text)
+
+
 def vocabulary_path() -> str:
     """The rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -230,8 +268,7 @@ def vocabulary_path() -> str:
 
 def encode_documents(spark: SparkSession, documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``doc_id``, the token ids of each text, and the text's bytes decoded from them."""
-    ids = documents.select("doc_id", encode(spark, F.col("text"), tokens).alias("ids"))
-    return ids.select("doc_id", "ids", decode(spark, F.col("ids"), tokens).alias("decoded"))
+    return documents.select("doc_id", encode_and_decode(spark, F.col("text"), tokens).alias("e")).select("doc_id", "e.*")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

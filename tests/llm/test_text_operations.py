@@ -108,6 +108,16 @@ def test_tokens_equal_those_of_the_public_library(spark):
         assert bytes(row.decoded).decode() == (texts[row.doc_id] or "")
 
 
+def test_encoding_and_decoding_share_one_python_worker(spark):
+    tokens = byte_pairs.read_vocabulary(byte_pairs.vocabulary_path())
+    texts = rows(spark, [None, "", *[f"text {k} naïve 日本語" for k in range(1200)]]).coalesce(1)
+    together = byte_pairs.encode_documents(spark, texts, tokens)
+    assert together._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    ids = texts.select("doc_id", byte_pairs.encode(spark, F.col("text"), tokens).alias("ids"))
+    apart = ids.select("doc_id", "ids", byte_pairs.decode(spark, F.col("ids"), tokens).alias("decoded"))
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+
 def test_every_character_is_split_as_the_public_library_does(spark):
     tokens = byte_pairs.read_vocabulary(byte_pairs.vocabulary_path())
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
