dense_hotspots_per_run: count the lines once for moments, near cells and far cells

Symptom: dense_hotspots_per_run shuffled 704 MB and read 831 MB of shuffled data for 0.11 GB of trip lines, and scanned the lines three times.
Evidence: counts per cell were shuffled once for a job that looked up which far cells pass, and twice more for the result, where all near cells were also gathered a second time only to leave them out of the far cells.
Fix: the passing classes are found inside the same plan, so its parts share one shuffle of the counts. Near cells are gathered again only for runs that have passing far cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3526 -> 2298 s, shuffle 5.83 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.34 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 13307 -> 7321 s, shuffle 31.57 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 1.99 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3473 -> 2368 s, shuffle 5.93 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.34 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -177,28 +177,30 @@ def dense_scores_per_run(spark: SparkSession, cube: DataFrame, runs: list[RunSpe
         )
 
     none = F.lit(0).cast("bigint")
-    near = inside(neighbourhood_sums(cube, keep_empty=True, by=("run_id",)))
-    near = clipped_bounds(near, F.col("max_x"), F.col("max_y"), F.col("max_t")).select(
-        "run_id", "x", "y", "t", F.coalesce("n", none).alias("n"), "w_len", "w_sum"
-    )
-    result = kept(near)
+
+    def near(occupied: DataFrame) -> DataFrame:
+        cells = inside(neighbourhood_sums(occupied, keep_empty=True, by=("run_id",)))
+        return clipped_bounds(cells, F.col("max_x"), F.col("max_y"), F.col("max_t")).select(
+            "run_id", "x", "y", "t", F.coalesce("n", none).alias("n"), "w_len", "w_sum"
+        )
 
     # Far cells: n = 0 and w_sum = 0, so each (run, volume class) has one score.
     class_rows = [(r.run_id, v) for r in runs for v in far_volume_classes(*r.extent)]
     classes = spark.createDataFrame(class_rows, "run_id bigint, w_len bigint").select(
         "run_id", *(F.lit(None).cast("bigint").alias(c) for c in ("x", "y", "t")), none.alias("n"), "w_len", none.alias("w_sum")
     )
-    passing = [(r.run_id, r.w_len) for r in kept(classes).select("run_id", "w_len").collect()]
-    if passing:
-        wanted = F.broadcast(spark.createDataFrame(passing, "run_id bigint, w_len bigint"))
-        cells = settings.join(wanted.select("run_id").distinct(), "run_id")
-        for axis, keys in (("t", ()), ("y", ("t",)), ("x", ("t", "y"))):
-            cells = counted_out(cells.withColumn("size", F.col(f"max_{axis}") + 1), "size", axis, ("run_id", *keys)).drop("size")
-        far = clipped_bounds(cells, F.col("max_x"), F.col("max_y"), F.col("max_t")).join(wanted, ["run_id", "w_len"])
-        far = far.select("run_id", "x", "y", "t", none.alias("n"), "w_len", none.alias("w_sum"))
-        # Only near cells of these classes can be among them; the others need no shuffle.
-        taken = near.join(wanted, ["run_id", "w_len"], "left_semi").select("run_id", "x", "y", "t")
-        result = result.unionByName(kept(far.join(taken, ["run_id", "x", "y", "t"], "left_anti")))
+    passing = F.broadcast(kept(classes).select("run_id", "w_len"))
+    passing_runs = F.broadcast(passing.select("run_id").distinct())
+    cells = settings.join(passing_runs, "run_id")
+    for axis, keys in (("t", ()), ("y", ("t",)), ("x", ("t", "y"))):
+        cells = counted_out(cells.withColumn("size", F.col(f"max_{axis}") + 1), "size", axis, ("run_id", *keys)).drop("size")
+    far = clipped_bounds(cells, F.col("max_x"), F.col("max_y"), F.col("max_t")).join(passing, ["run_id", "w_len"])
+    # Only near cells of these runs and classes can be among them; the others need no shuffle.  An anti join would not read
+    # their counts, and Spark would count the lines again without them instead of reusing the shuffle of the cube.
+    taken = near(cube.join(passing_runs, "run_id")).join(passing, ["run_id", "w_len"]).select("run_id", "x", "y", "t", F.col("n").alias("taken"))
+    far = far.join(taken, ["run_id", "x", "y", "t"], "left").filter(F.col("taken").isNull())
+    far = far.select("run_id", "x", "y", "t", none.alias("n"), "w_len", none.alias("w_sum"))
+    result = kept(near(cube)).unionByName(kept(far))
     return result.select(
         "run_id", F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), F.col("t").alias("time_step"),
         "zscore", "pvalue", "n",

@@ -82,6 +82,11 @@ def test_dense_scores_of_many_runs_equal_those_of_one(spark):
     assert got == want
     assert {(run, 0, 0, 0) for run in (0, 1)} <= {r[:4] for r in got}
 
+    # Cells without a full key or of an unknown run change nothing; without runs there are no rows.
+    odd = spark.createDataFrame([(None, 1, 1, 1, 9), (0, None, 1, 1, 9), (0, 1, None, 1, 9), (1, 1, 1, None, 9), (7, 1, 1, 1, 9)], cube.schema)
+    assert {tuple(r) for r in dense_scores_per_run(spark, cube.union(odd), runs).collect()} == want
+    assert dense_scores_per_run(spark, cube, []).collect() == []
+
 
 def test_equal_sites_have_no_score(spark):
     sites = spark.createDataFrame([(k, 0.1) for k in range(7)], "id bigint, value double")

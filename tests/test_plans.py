@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcube.operators.components import _with_least
+from hotcube.operators.cube import space_time_cube
 from hotcube.operators.neighbours import neighbour_pairs, neighbourhood_sums
+from hotcube.operators.runs import RunSpec
 from hotcube.plans import hotspot_jobs, point_jobs, report_jobs, run_jobs
+from hotcube.specs import GridSpec, TimeSpec
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,21 @@ def test_cube_shuffle_is_shared_by_moments_and_neighbourhoods(spark, folder):
     assert "ReusedExchange" in plan
 
 
+def final_plan(df) -> str:
+    return executed_plan(df).partition("== Initial Plan ==")[0]
+
+
+def test_dense_scores_count_lines_once(spark):
+    # Only the last slices are occupied, so that cells far from any occupied one are significant too.
+    cell = F.col("id") % 324
+    binned = spark.range(1620).select(
+        F.lit(1).cast("bigint").alias("run_id"), (cell % 9).alias("x"), F.floor(cell / 9 % 9).alias("y"), F.floor(5 + cell / 81).alias("t"))
+    run = RunSpec(1, "r", GridSpec(0.0, 8.5, 0.0, 8.5, 1.0), TimeSpec(0, 1000, 8500), 0.2)
+    found = run_jobs.dense_scores_per_run(spark, space_time_cube(binned, keys=("run_id", "x", "y", "t")), [run])
+    assert found.filter("time_step < 4").count() > 0
+    assert len(re.findall(r"\bRange \(", final_plan(found))) == 1
+
+
 @pytest.mark.parametrize("keep_empty", [False, True])
 def test_cells_are_shuffled_before_they_are_repeated(spark, keep_empty):
     cube = spark.range(500).select(F.col("id").alias("x"), (F.col("id") % 40).alias("y"), (F.col("id") % 90).alias("t"), F.lit(1).alias("n"))
