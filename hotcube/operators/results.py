dense_cold_spots: score the cells once for the final order

Symptom: dense_cold_spots shuffled 100 MB and read 144 MB of shuffled data for 0.01 GB of trip lines, to return 169 rows.
Evidence: a global order runs its input twice, first to find the ranges of its tasks; the input was the whole scoring, so two stages of 325 tasks read the same cells and scored them.
Fix: the few cold rows are shuffled by their key before they are ordered, so only these are read twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4211 -> 2156 s, shuffle 5.83 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.33 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 17834 -> 7593 s, shuffle 31.57 -> 12.91 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 1.98 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 4371 -> 2091 s, shuffle 5.94 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.33 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -43,6 +43,15 @@ def sort_by_zscore(result: DataFrame, descending: bool = True, by: tuple[str, ..
     return result.orderBy(*[F.col(c).asc() for c in by], z, "cell_x", "cell_y", "time_step")
 
 
+def gathered(result: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The kept rows of a result, shuffled by ``keys`` (a row's key) before a global order.
+
+    Spark runs the input of a global order twice, first to find ranges for its tasks.  With this
+    shuffle in between, only the kept rows are read twice, and cells are scored once.
+    """
+    return result.repartition(*keys)
+
+
 def top_k(result: DataFrame, k: int = 50) -> DataFrame:
     """The first ``k`` rows of the z order, with their 1-based ``rank``.
 

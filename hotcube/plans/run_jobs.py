@@ -18,7 +18,7 @@ from hotcube.operators.gistar import (
 )
 from hotcube.operators.neighbours import clipped_bounds, neighbourhood_sums
 from hotcube.operators.points import parse_points
-from hotcube.operators.results import format_result, significance_filter, sort_by_zscore
+from hotcube.operators.results import format_result, gathered, significance_filter, sort_by_zscore
 from hotcube.operators.runs import (
     RunSpec, alpha_of_runs, bin_points_per_run, counted_out, valid_runs, valid_settings, with_run_extent,
 )
@@ -26,6 +26,9 @@ from hotcube.operators.scan import best_cylinders, without_overlaps
 from hotcube.sources.tables import grid_runs, trip_records
 from hotcube.sources.workspace import fresh_path
 
+# What names a row of the results of all runs.
+_CELL = ("run_id", "cell_x", "cell_y", "time_step")
+
 
 def run_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every settings row with its first failing check and, when valid, its grid and axis sizes."""
@@ -217,7 +220,7 @@ def dense_hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def dense_cold_spots(spark: SparkSession, folder: str) -> DataFrame:
     """Places and times that trips avoid: the cold cells of :func:`dense_hotspots_per_run`, coldest first."""
     cold = dense_hotspots_per_run(spark, folder).filter(F.col("zscore") < 0)
-    return sort_by_zscore(cold, descending=False, by=("run_id",))
+    return sort_by_zscore(gathered(cold, _CELL), descending=False, by=("run_id",))
 
 
 def run_clustering_strength(spark: SparkSession, folder: str) -> DataFrame:

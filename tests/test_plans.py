@@ -67,6 +67,14 @@ def test_dense_scores_count_lines_once(spark):
     assert len(re.findall(r"\bRange \(", final_plan(found))) == 1
 
 
+@pytest.mark.parametrize("job", [run_jobs.dense_cold_spots])
+def test_cells_are_scored_once_for_an_order(spark, folder, job):
+    # The input of a range exchange runs twice: it must be the shuffled result, not the scores.
+    nodes = [line for line in final_plan(job(spark, folder)).splitlines() if re.search(r"Exchange|Window|Aggregate|Join", line)]
+    order = next(k for k, line in enumerate(nodes) if "Exchange rangepartitioning(run_id" in line)
+    assert "Exchange hashpartitioning(run_id" in nodes[order + 1] and "cell_x" in nodes[order + 1]
+
+
 @pytest.mark.parametrize("keep_empty", [False, True])
 def test_cells_are_shuffled_before_they_are_repeated(spark, keep_empty):
     cube = spark.range(500).select(F.col("id").alias("x"), (F.col("id") % 40).alias("y"), (F.col("id") % 90).alias("t"), F.lit(1).alias("n"))
