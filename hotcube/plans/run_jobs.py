hotspots_per_run: score the cells once for the final order

Symptom: hotspots_per_run read 696 MB of shuffled data for 0.11 GB of trip lines, twice what it had written.
Evidence: a global order runs its input twice, first to find the ranges of its tasks; the input was the window over all cells, so two stages read the same 11,163,707 rows and scored them.
Fix: the significant cells are shuffled by their key before they are ordered, so only these are read twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1725 -> 1197 s, shuffle 2.85 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 6899 -> 4676 s, shuffle 14.16 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1739 -> 1212 s, shuffle 2.90 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -95,7 +95,7 @@ def hotspots_per_run(spark: SparkSession, folder: str) -> DataFrame:
     runs = _runs(spark, folder)
     result = format_result(_scored_per_run(spark, folder, runs), keep=("run_id",))
     kept = significance_filter(result, alpha_of_runs(runs))
-    return kept.orderBy("run_id", F.col("zscore").desc(), "cell_x", "cell_y", "time_step")
+    return sort_by_zscore(gathered(kept, _CELL), by=("run_id",))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_dense_scores_count_lines_once(spark):
     assert len(re.findall(r"\bRange \(", final_plan(found))) == 1
 
 
-@pytest.mark.parametrize("job", [run_jobs.dense_cold_spots])
+@pytest.mark.parametrize("job", [run_jobs.hotspots_per_run, run_jobs.dense_cold_spots])
 def test_cells_are_scored_once_for_an_order(spark, folder, job):
     # The input of a range exchange runs twice: it must be the shuffled result, not the scores.
     nodes = [line for line in final_plan(job(spark, folder)).splitlines() if re.search(r"Exchange|Window|Aggregate|Join", line)]
